@@ -25,7 +25,7 @@ RANK = "_rank"
 TIE = "_tie"
 
 
-def _ranked_struct(df: DataFrame, key: str, time_col: str):
+def version_rank_struct(df: DataFrame, key: str, time_col: str):
     cols = df.columns
     return F.struct(
         instant_micros(F.col(time_col)).alias(RANK),
@@ -40,7 +40,7 @@ def latest_per_key(df: DataFrame, key: str = "order_id", time_col: str = "order_
     NULL and unparsable times rank below every instant. Columns and their order are kept.
     """
     cols = df.columns
-    won = df.groupBy(key).agg(F.max(_ranked_struct(df, key, time_col)).alias("_w"))
+    won = df.groupBy(key).agg(F.max(version_rank_struct(df, key, time_col)).alias("_w"))
     return won.select(F.col(key), *[F.col(f"_w.{c}").alias(c) for c in cols if c != key]).select(*cols)
 
 

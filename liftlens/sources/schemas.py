@@ -86,3 +86,9 @@ ARCHIVE_SCHEMA = T.StructType(
         T.StructField("content", T.BinaryType(), True),
     ]
 )
+
+PARSED_FEED_SCHEMA = T.StructType(FEED_SCHEMA.fields[:3] + ORDER_SCHEMA.fields)
+
+QUARANTINE_SCHEMA = T.StructType(
+    FEED_SCHEMA.fields + [T.StructField("reason", T.StringType(), True)]
+)
