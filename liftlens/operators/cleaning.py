@@ -9,8 +9,9 @@ Latest-per-key is an aggregation, not a window: ``max`` over a struct whose firs
 is the instant picks the winner, and Spark combines partial maxima on the map side before
 the shuffle. A hot key (say, the NULL order id holding a third of all rows) therefore
 reaches the reducer as one row per map task instead of as a third of the data in one
-sort. Ties on the instant are broken by a hash of the whole row and then by every column,
-so the kept row never depends on row order or partitioning, and the job is idempotent.
+sort. Ties on the instant are broken by the remaining columns in column order (greatest
+wins, NULL lowest), so the kept row never depends on row order or partitioning, and the
+job is idempotent.
 """
 
 from __future__ import annotations
@@ -22,14 +23,17 @@ from liftlens.functions.time import instant_micros
 from liftlens.sources.schemas import CLEAN_ORDER_COLUMNS
 
 RANK = "_rank"
-TIE = "_tie"
 
 
 def version_rank_struct(df: DataFrame, key: str, time_col: str):
+    """Struct ordering the versions of one key: by instant, then by every other column.
+
+    Structs compare field by field with NULL lowest, so ``max`` of this struct is the row
+    with the latest instant, ties going to the greatest remaining columns in column order.
+    """
     cols = df.columns
     return F.struct(
         instant_micros(F.col(time_col)).alias(RANK),
-        F.xxhash64(*[F.col(c) for c in cols]).alias(TIE),
         *[F.col(c) for c in cols if c != key],
     )
 
