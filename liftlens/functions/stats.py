@@ -40,7 +40,7 @@ def student_t_two_sided_p(t: Column, dof: Column) -> Column:
     ).cast("double")
     finite = t.isNotNull() & d.isNotNull() & (d >= 1) & ~F.isnan(t)
     p = F.when(finite & (F.abs(t) == F.lit(float("inf"))), F.lit(0.0)).when(finite, beta)
-    return F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0))
+    return F.when(p.isNotNull(), F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
 
 
 def pooled_t_columns(
