@@ -81,17 +81,26 @@ def drop_missing(df: DataFrame, col: str = "customer_id") -> DataFrame:
     return df.filter(F.col(col).isNotNull())
 
 
+# The columns jobs on order activity need: weeks, customers and order counts.
+ACTIVITY_COLUMNS = ("customer_id", "order_created_at", "order_id")
+
+
 def clean_orders(
     order_log: DataFrame,
     extra_columns: tuple[str, ...] = (),
     key: str = "order_id",
     customer_col: str = "customer_id",
+    columns: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Latest version of each order after dropping rows without a customer.
 
-    Returns the six readout columns, plus any ``extra_columns`` carried along whole.
+    Returns the six readout columns, plus any ``extra_columns`` carried along whole. A job
+    that needs fewer columns passes ``columns`` (for example :data:`ACTIVITY_COLUMNS`):
+    the projection then reaches the Parquet scan, and wide text such as the item lists is
+    never read or shuffled. Among versions tied on the instant, any one is kept.
     """
-    cols = CLEAN_ORDER_COLUMNS + [c for c in extra_columns if c not in CLEAN_ORDER_COLUMNS]
+    base = list(columns) if columns is not None else CLEAN_ORDER_COLUMNS
+    cols = base + [c for c in extra_columns if c not in base]
     return latest_per_key(drop_missing(order_log, customer_col).select(*cols), key=key)
 
 

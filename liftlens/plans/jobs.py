@@ -52,12 +52,17 @@ def _clean(spark, d, extra=()):
     return cleaning.clean_orders(_log(spark, d), extra_columns=extra)
 
 
+def _activity_orders(spark, d):
+    """Clean orders with only the columns activity jobs read."""
+    return cleaning.clean_orders(_log(spark, d), columns=cleaning.ACTIVITY_COLUMNS)
+
+
 def _assignments(spark, d):
     return scan_archive_rows(_archives(spark, d))
 
 
 def _segments(spark, d):
-    return lifecycle.lifecycle_segments(_clean(spark, d))
+    return lifecycle.lifecycle_segments(_activity_orders(spark, d))
 
 
 def _metrics(spark, d):
@@ -176,22 +181,22 @@ def item_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per ordering customer per week, to one decimal."""
-    return lifecycle.weekly_frequency(_clean(spark, data_dir))
+    return lifecycle.weekly_frequency(_activity_orders(spark, data_dir))
 
 
 def approx_weekly_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly orders per customer from mergeable distinct-count sketches."""
-    return lifecycle.approx_weekly_frequency(_clean(spark, data_dir))
+    return lifecycle.approx_weekly_frequency(_activity_orders(spark, data_dir))
 
 
 def weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders per customer and week."""
-    return lifecycle.weekly_activity(_clean(spark, data_dir))
+    return lifecycle.weekly_activity(_activity_orders(spark, data_dir))
 
 
 def activity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous active week, its count and the gap, per customer week."""
-    return lifecycle.activity_gaps(lifecycle.weekly_activity(_clean(spark, data_dir)))
+    return lifecycle.activity_gaps(lifecycle.weekly_activity(_activity_orders(spark, data_dir)))
 
 
 def lifecycle_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,12 +213,12 @@ def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = _clean(spark, data_dir)
+    orders = cleaning.clean_orders(_log(spark, data_dir), columns=(*cleaning.ACTIVITY_COLUMNS, "order_total_amount"))
     return analysis.customer_lifetime_summary(orders, lifecycle.lifecycle_segments(orders))
 
 
 def churn_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.churn_watchlist(lifecycle.weekly_activity(_clean(spark, data_dir)))
+    return analysis.churn_watchlist(lifecycle.weekly_activity(_activity_orders(spark, data_dir)))
 
 
 def stratified_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,18 +227,18 @@ def stratified_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_retention_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.weekly_retention_by_arm(
-        lifecycle.weekly_activity(_clean(spark, data_dir)), _assignments(spark, data_dir)
+        lifecycle.weekly_activity(_activity_orders(spark, data_dir)), _assignments(spark, data_dir)
     )
 
 
 def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.cohort_retention_matrix(
-        lifecycle.weekly_activity(_clean(spark, data_dir)), _assignments(spark, data_dir)
+        lifecycle.weekly_activity(_activity_orders(spark, data_dir)), _assignments(spark, data_dir)
     )
 
 
 def assignment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.assignment_balance(_assignments(spark, data_dir), _clean(spark, data_dir))
+    return analysis.assignment_balance(_assignments(spark, data_dir), _activity_orders(spark, data_dir))
 
 
 # --- items and joins --------------------------------------------------------------------
@@ -253,7 +258,7 @@ def join_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_arm(spark: SparkSession, data_dir: str) -> DataFrame:
-    joined = attach_arm(_clean(spark, data_dir), _assignments(spark, data_dir))
+    joined = attach_arm(_activity_orders(spark, data_dir), _assignments(spark, data_dir))
     return joined.select("order_id", "customer_id", "is_target")
 
 
