@@ -83,7 +83,11 @@ def weekly_frequency(orders: DataFrame) -> DataFrame:
     exactly one customer week and the weekly counts are sums over the customer-week
     activity table. The ratio is rounded exactly in integers: floor((20 a + b) / (2 b)) / 10.
     """
-    activity = weekly_activity(orders)
+    return weekly_frequency_of_activity(weekly_activity(orders))
+
+
+def weekly_frequency_of_activity(activity: DataFrame) -> DataFrame:
+    """:func:`weekly_frequency` from a customer-week activity table."""
     per_week = activity.groupBy("week").agg(
         F.sum("orders_by_week").alias("n_orders"),
         F.count("customer_id").alias("n_customers"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlens.operators.enrich import enrich_orders
-from liftlens.operators.lifecycle import lifecycle_segments, weekly_activity, weekly_frequency
+from liftlens.operators.lifecycle import lifecycle_segments, weekly_activity, weekly_frequency_of_activity
 from liftlens.operators.metrics import customer_metrics
 from liftlens.plans.readout import distinct_rows, readout_from_metrics
 from liftlens.sources.archives import scan_archive_rows
@@ -62,9 +62,10 @@ def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_orders(spark, out)
 
 
-def _derived(spark: SparkSession, data_dir: str, name: str, derive) -> DataFrame:
+def _derived(spark: SparkSession, data_dir: str, name: str, per_customer, summarize=None) -> DataFrame:
     out = stream_dir(spark, name, data_dir)
-    return run_derived(spark, log_stream(spark, data_dir), feed_stream(spark, data_dir), out, derive, name)
+    return run_derived(spark, log_stream(spark, data_dir), feed_stream(spark, data_dir), out,
+                       per_customer, name, summarize=summarize)
 
 
 def stream_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,8 @@ def stream_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_weekly_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _derived(spark, data_dir, "weekly_frequency", weekly_frequency)
+    """Weekly frequency recomputed after each batch from the maintained activity table."""
+    return _derived(spark, data_dir, "weekly_frequency", weekly_activity, summarize=weekly_frequency_of_activity)
 
 
 def stream_lifecycle_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,10 +85,10 @@ def _metrics_of(spark: SparkSession, data_dir: str):
     assignments = scan_archive_rows(read_source(spark, data_dir, "assignment_archives"))
     merchants = distinct_rows(read_source(spark, data_dir, "merchants"))
 
-    def derive(orders: DataFrame) -> DataFrame:
+    def per_customer(orders: DataFrame) -> DataFrame:
         return customer_metrics(enrich_orders(orders, lifecycle_segments(orders), assignments, merchants))
 
-    return derive
+    return per_customer
 
 
 def stream_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,5 +96,6 @@ def stream_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
-    metrics = _metrics_of(spark, data_dir)
-    return _derived(spark, data_dir, "experiment_readout", lambda orders: readout_from_metrics(metrics(orders)).coalesce(1))
+    """The readout recomputed after each batch from the maintained customer metrics."""
+    return _derived(spark, data_dir, "experiment_readout", _metrics_of(spark, data_dir),
+                    summarize=lambda metrics: readout_from_metrics(metrics).coalesce(1))

@@ -15,8 +15,13 @@ Two streaming queries, each with its own checkpoint:
   emits only the orders whose current version changed; they are appended to the update
   table, and the current order table is the latest row per order over all updates.
 
-Derived tables (weekly activity, lifecycle segments, customer metrics, the readout) are
-rewritten from the current order table after each upsert batch.
+Derived tables are maintained per customer. Weekly activity, lifecycle segments and
+customer metrics depend only on one customer's own orders, so after each upsert batch
+only the customers it touches are recomputed: the customers of the changed orders and
+every earlier customer of those orders (an order can move between customers). Their rows
+replace theirs in the previous version of the table; all other rows are carried over
+without a shuffle. Figures over all customers (weekly frequency, the readout) are then
+computed from the maintained customer-grain table, never from the order history.
 """
 
 from __future__ import annotations
@@ -28,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlens.operators.cleaning import version_rank_struct, drop_missing, latest_per_key
+from liftlens.operators.joins import broadcast_if_small
 from liftlens.session import work_path
 from liftlens.sources.feed import parse_feed, split_feed
 from liftlens.sources.schemas import CLEAN_ORDER_COLUMNS, FEED_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
@@ -44,9 +50,14 @@ def read_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
     return reader.parquet(folder)
 
 
+# Version of the folder layout the streaming jobs keep their state and tables in. It is
+# part of every job folder's name, so a job never resumes state written in another layout.
+STATE_LAYOUT = 2
+
+
 def stream_dir(spark: SparkSession, name: str, *inputs: str) -> str:
     """Stable work folder of a streaming job over given inputs, so a rerun resumes it."""
-    tag = hashlib.sha1("|".join(inputs).encode()).hexdigest()[:12]
+    tag = hashlib.sha1("|".join([f"layout={STATE_LAYOUT}", *inputs]).encode()).hexdigest()[:12]
     return work_path(spark, "streams", f"{name}-{tag}")
 
 
@@ -95,9 +106,13 @@ def run_order_upsert(
     log: DataFrame,
     feed: DataFrame,
     out_dir: str,
-    on_update: Callable[[DataFrame, int], None] | None = None,
+    on_update: Callable[[SparkSession, str, int], None] | None = None,
 ) -> str:
-    """Keep the order table current; call ``on_update(current, batch_id)`` after each batch."""
+    """Keep the order table current.
+
+    Each batch appends the orders whose current version changed to ``updates/batch=N``;
+    ``on_update(spark, updates_dir, N)`` then runs with that batch already written.
+    """
     candidates = drop_missing(upsert_candidates(log, feed))
     latest = candidates.groupBy("order_id").agg(F.max(version_rank_struct(candidates, "order_id", "order_created_at")).alias("_w"))
     changed = latest.select("order_id", *[F.col(f"_w.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"])
@@ -106,25 +121,57 @@ def run_order_upsert(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.select(*ORDER_COLUMNS).write.mode("overwrite").parquet(f"{updates_dir}/batch={batch_id}")
         if on_update is not None:
-            on_update(current_orders(batch.sparkSession, out_dir), batch_id)
+            on_update(batch.sparkSession, updates_dir, batch_id)
 
     _run(changed.writeStream.outputMode("update").foreachBatch(write_batch), f"{out_dir}/_checkpoints/upsert")
     return updates_dir
 
 
-def latest_batch_path(spark: SparkSession, folder: str) -> str | None:
-    """Path of the highest ``batch=N`` partition under ``folder``, or None."""
+def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the ``batch=N`` partitions under ``folder``, ascending."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return None
+        return []
     ids = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("batch="):
             ids.append(int(name.split("=", 1)[1]))
-    return f"{folder}/batch={max(ids)}" if ids else None
+    return sorted(ids)
+
+
+def latest_batch_path(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
+    """Path of the highest ``batch=N`` partition under ``folder`` (with N < ``before``
+    when given), or None."""
+    ids = [i for i in _batch_ids(spark, folder) if before is None or i < before]
+    return f"{folder}/batch={ids[-1]}" if ids else None
+
+
+def _same_order(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows of ``left`` whose ``order_id`` occurs in ``right`` (NULL ids match NULL)."""
+    ids = broadcast_if_small(right.select(F.col("order_id").alias("_id")).distinct())
+    return left.join(ids, left["order_id"].eqNullSafe(ids["_id"]), "left_semi")
+
+
+def affected_customers(updates: DataFrame, changes: DataFrame) -> DataFrame:
+    """Customers whose orders a batch changed: the customers of the changed versions and
+    of every earlier version of the same orders."""
+    earlier = _same_order(updates.select("order_id", "customer_id"), changes)
+    return earlier.select("customer_id").unionByName(changes.select("customer_id")).distinct()
+
+
+def current_orders_of(updates: DataFrame, customers: DataFrame) -> DataFrame:
+    """Current version of every order that currently belongs to one of ``customers``.
+
+    All versions of any order ever held by those customers compete, so an order that has
+    since moved to another customer is left out rather than shown in its old version.
+    """
+    keys = broadcast_if_small(customers.select(F.col("customer_id").alias("_c")).distinct())
+    touched = updates.join(keys, updates["customer_id"] == keys["_c"], "left_semi")
+    current = latest_per_key(_same_order(updates, touched))
+    return current.join(keys, current["customer_id"] == keys["_c"], "left_semi")
 
 
 def run_derived(
@@ -132,21 +179,47 @@ def run_derived(
     log: DataFrame,
     feed: DataFrame,
     out_dir: str,
-    derive: Callable[[DataFrame], DataFrame],
+    per_customer: Callable[[DataFrame], DataFrame],
     name: str,
+    summarize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Upsert the feed and rewrite ``derive(current clean orders)`` after every batch.
-
-    Each batch writes a new version ``derived/<name>/batch=N`` (a replayed batch rewrites
-    its own version); readers take the highest version.
+    """Upsert the feed and keep ``per_customer(current clean orders)`` up to date.
+
+    ``per_customer`` must return rows keyed by ``customer_id`` that depend only on that
+    customer's orders. After batch N the table version ``derived/<name>/batch=N`` holds
+    the previous version's rows of untouched customers plus the recomputed rows of the
+    touched ones; with ``summarize`` a summary of that version is written beside it as
+    ``derived/<name>_summary/batch=N``. A replayed batch rewrites its own versions from
+    the version before it. Returns the latest summary, or the latest table version.
     """
     folder = f"{out_dir}/derived/{name}"
-
-    def refresh(current: DataFrame, batch_id: int) -> None:
-        derive(current.select(*CLEAN_ORDER_COLUMNS)).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    summary_folder = f"{out_dir}/derived/{name}_summary"
+
+    def refresh(session: SparkSession, updates_dir: str, batch_id: int) -> None:
+        history = session.read.schema(ORDER_SCHEMA).parquet(updates_dir)
+        updates = history.filter(F.col("batch") <= batch_id).select(*ORDER_COLUMNS)
+        changes = history.filter(F.col("batch") == batch_id).select(*ORDER_COLUMNS)
+        touched = affected_customers(updates, changes)
+        fresh = per_customer(current_orders_of(updates, touched).select(*CLEAN_ORDER_COLUMNS))
+        previous = latest_batch_path(session, folder, before=batch_id)
+        if previous is not None:
+            keys = broadcast_if_small(touched.select(F.col("customer_id").alias("_c")))
+            old = session.read.parquet(previous)
+            kept = old.join(keys, old["customer_id"].eqNullSafe(keys["_c"]), "left_anti")
+            fresh = kept.unionByName(fresh.select(*old.columns))
+        path = f"{folder}/batch={batch_id}"
+        fresh.write.mode("overwrite").parquet(path)
+        if summarize is not None:
+            summarize(session.read.parquet(path)).write.mode("overwrite").parquet(f"{summary_folder}/batch={batch_id}")
 
     run_order_upsert(log, feed, out_dir, on_update=refresh)
-    latest = latest_batch_path(spark, folder)
-    if latest is None:
+    ids = _batch_ids(spark, folder)
+    if not ids:
         raise RuntimeError(f"no version of {name} was written under {folder}")
-    return spark.read.parquet(latest)
+    table = spark.read.parquet(f"{folder}/batch={ids[-1]}")
+    if summarize is None:
+        return table
+    if ids[-1] in _batch_ids(spark, summary_folder):
+        return spark.read.parquet(f"{summary_folder}/batch={ids[-1]}")
+    return summarize(table)
+
