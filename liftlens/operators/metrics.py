@@ -10,7 +10,9 @@ its distinct non-null orders:
 * ``freq_low_price_range`` / ``freq_high_price_range`` = distinct orders at bands 1-3 / 4-5
 
 Sums run over rows, so an order repeated by the joins counts again in sums but once in
-counts. Instead of four distinct aggregates (which Spark plans with an ``Expand`` that
+counts. Amounts and item totals are summed as ``decimal(38, 12)`` (each double taken at
+its shortest decimal text), so the sums are exact, the ratios are rounded on their exact
+value, and no result depends on the order in which partitions are added up. Instead of four distinct aggregates (which Spark plans with an ``Expand`` that
 multiplies every row), the metrics are computed in two partial aggregations: per order,
 then per customer. Both combine on the map side before their shuffles.
 """
@@ -36,14 +38,18 @@ LOW_BANDS = (1, 2, 3)
 HIGH_BANDS = (4, 5)
 
 
+# Exact type of summed amounts and item totals.
+EXACT = "decimal(38,12)"
+
+
 def order_level(enriched: DataFrame, by: list[str], arm_col: str = "is_target",
                 low_bands=LOW_BANDS, high_bands=HIGH_BANDS) -> DataFrame:
     """First phase: one row per group key and order id with row sums and band flags."""
     band = int_text(F.col("price_range"))
     keys = [*by, arm_col, "customer_id", "order_id"]
     return enriched.groupBy(*keys).agg(
-        F.sum("order_total_amount").alias("_amount"),
-        F.sum("items_tt").alias("_items"),
+        F.sum(F.col("order_total_amount").cast(EXACT)).alias("_amount"),
+        F.sum(F.col("items_tt").cast(EXACT)).alias("_items"),
         F.max(band.isin(*low_bands)).alias("_low"),
         F.max(band.isin(*high_bands)).alias("_high"),
     )
@@ -59,16 +65,20 @@ def metrics_from_orders(orders: DataFrame, by: list[str], arm_col: str = "is_tar
         F.sum(F.when(has_order & F.coalesce(F.col("_low"), F.lit(False)), 1).otherwise(0)).alias("freq_low_price_range"),
         F.sum(F.when(has_order & F.coalesce(F.col("_high"), F.lit(False)), 1).otherwise(0)).alias("freq_high_price_range"),
     )
-    n_customers = F.when(F.col("customer_id").isNotNull(), F.lit(1.0))
-    d = F.col("freq").cast("double")
+    n_customers = F.when(F.col("customer_id").isNotNull(), F.lit(1).cast("decimal(20,0)"))
+    d = F.when(F.col("freq") > 0, F.col("freq").cast("decimal(20,0)"))
+
+    def ratio(num: str, den):
+        return half_up(F.try_divide(F.col(num), den), scale).cast("double")
+
     return agg.select(
         *by,
         arm_col,
         "customer_id",
-        half_up(F.try_divide(F.col("_a"), n_customers), scale).alias("gmv_per_user"),
-        half_up(F.try_divide(F.col("_a"), F.when(d > 0, d)), scale).alias("aov"),
+        ratio("_a", n_customers).alias("gmv_per_user"),
+        ratio("_a", d).alias("aov"),
         F.col("freq").cast("bigint").alias("freq"),
-        half_up(F.try_divide(F.col("_i"), F.when(d > 0, d)), scale).alias("items_per_order"),
+        ratio("_i", d).alias("items_per_order"),
         F.col("freq_low_price_range").cast("bigint").alias("freq_low_price_range"),
         F.col("freq_high_price_range").cast("bigint").alias("freq_high_price_range"),
     )

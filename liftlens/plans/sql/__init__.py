@@ -7,7 +7,10 @@ loading, so every file spells the order-time rules the same way:
 * ``INSTANT_US(col)`` - microseconds since the epoch of ISO-8601 order-time text, NULL
   when the text gives no instant (the same rules as :mod:`liftlens.functions.time`);
 * ``WEEK_OF(col)``    - the UTC Monday date of an instant in microseconds;
-* ``QUANTITY(col)``   - the usable top-level ``quantity`` of one JSON item element.
+* ``QUANTITY(col)``   - the usable top-level ``quantity`` of one JSON item element;
+* ``EXACT(col)``      - a double as ``DECIMAL(38, 12)`` taken at its shortest decimal text;
+* ``RATIO5(a, b)``    - ``a / b`` for an exact decimal ``a`` and a count ``b``, rounded half
+  away from zero to 5 decimals in integer arithmetic, as a double; NULL when ``b`` is 0.
 * ``-- include: name`` on its own line - the common table expressions of ``_name.sql``.
 """
 
@@ -45,11 +48,24 @@ def _quantity(col: str) -> str:
     )
 
 
+def _exact(col: str) -> str:
+    return f"CAST(CAST({col} AS VARCHAR) AS DECIMAL(38, 12))"
+
+
+def _ratio5(a: str, b: str) -> str:
+    n = f"CAST({a} * 1000000000000 AS HUGEINT)"
+    d = f"(CAST({b} AS HUGEINT) * 10000000)"
+    q = f"((2 * abs({n}) + {d}) // (2 * {d}))"
+    return f"(CASE WHEN {b} > 0 THEN sign({n}) * {q} / 100000.0 END)"
+
+
 def _expand(sql: str) -> str:
     sql = re.sub(r"^-- include: (\w+)\s*$", lambda m: (_HERE / f"_{m.group(1)}.sql").read_text(), sql, flags=re.M)
     sql = re.sub(r"INSTANT_US\((\w+)\)", lambda m: _instant(m.group(1)), sql)
     sql = re.sub(r"WEEK_OF\((\w+)\)", lambda m: _week(m.group(1)), sql)
     sql = re.sub(r"QUANTITY\((\w+)\)", lambda m: _quantity(m.group(1)), sql)
+    sql = re.sub(r"EXACT\((\w+)\)", lambda m: _exact(m.group(1)), sql)
+    sql = re.sub(r"RATIO5\((\w+), (\w+)\)", lambda m: _ratio5(m.group(1), m.group(2)), sql)
     return sql
 
 
