@@ -82,3 +82,52 @@ def test_swapping_arms_negates_t_and_keeps_p(spark):
     b = t_test(spark.createDataFrame(swapped, schema).selectExpr("seg", "is_target", "'m' metric", "value"), by=["seg"]).first()
     assert a["t_statistic"] == pytest.approx(-b["t_statistic"])
     assert a["p_value"] == pytest.approx(b["p_value"])
+
+
+def _brute_force_readout(metrics):
+    """Per segment and metric, the pooled t-test computed row by row in Python."""
+    from liftlens.operators.metrics import METRICS
+
+    groups = {}
+    for row in metrics:
+        for m in METRICS:
+            v = row[m]
+            if v is None or v != v or row["is_target"] not in ("target", "control"):
+                groups.setdefault((row["customer_categorization"], m), {"target": [], "control": []})
+                continue
+            groups.setdefault((row["customer_categorization"], m), {"target": [], "control": []})[row["is_target"]].append(float(v))
+    out = {}
+    for key, arms in groups.items():
+        x1, x0 = arms["target"], arms["control"]
+        n1, n0 = len(x1), len(x0)
+        m1 = sum(x1) / n1 if n1 else None
+        m0 = sum(x0) / n0 if n0 else None
+        t = p = dof = None
+        if n1 and n0:
+            dof = n1 + n0 - 2
+            if dof >= 1:
+                s2 = (sum((v - m1) ** 2 for v in x1) + sum((v - m0) ** 2 for v in x0)) / dof
+                if s2 > 0:
+                    t = (m1 - m0) / math.sqrt(s2 * (1 / n1 + 1 / n0))
+                    p = _series_p(t, dof)
+        out[key] = (n1, n0, m1, m0, t, dof, p)
+    return out
+
+
+def test_readout_matches_brute_force_on_real_metrics(spark, sf001):
+    from liftlens.plans import jobs
+
+    metrics = jobs.customer_metrics_job(spark, sf001).collect()
+    want = _brute_force_readout(metrics)
+    got = {(r["customer_categorization"], r["metric"]): r for r in jobs.experiment_readout(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for key, (n1, n0, m1, m0, t, dof, p) in want.items():
+        r = got[key]
+        assert (r["n_target"], r["n_control"], r["dof"]) == (n1, n0, dof), key
+        for name, value in [("mean_target", m1), ("mean_control", m0), ("t_statistic", t)]:
+            assert (r[name] is None) == (value is None), (key, name)
+            if value is not None:
+                assert r[name] == pytest.approx(value, rel=1e-9, abs=1e-9), (key, name)
+        if p is not None:
+            assert r["p_value"] == pytest.approx(p, abs=1e-9), key
+            assert r["is_lift"] is (p <= 0.05 and t > 0), key
