@@ -13,7 +13,7 @@ item_totals AS (
 ),
 enriched AS (
     SELECT c.customer_id, c.items, c.merchant_id, c.order_created_at, c.order_id, c.order_total_amount,
-        s.customer_categorization, a.is_target, t.items_tt, m.price_range
+        s.customer_categorization, a.is_target, t.items_tt, m.price_range, c.week, c.instant_us
     FROM clean_weeks AS c
     LEFT JOIN segments AS s ON s.customer_id = c.customer_id AND s.week = c.week
     LEFT JOIN arm_rows AS a ON a.customer_id = c.customer_id

@@ -1,4 +1,5 @@
-"""Enriched orders and customer metrics compared with DuckDB SQL that states them.
+"""Jobs over enriched orders, customer metrics and assignments compared with DuckDB SQL
+that states their results.
 
 DuckDB cannot unpack the assignment archives, so the customer-to-arm rows found by the
 archive scan (tested on its own in test_archives.py) are handed to it as a view.
@@ -12,12 +13,27 @@ import pytest
 from liftlens.plans import jobs
 from liftlens.plans.sql import reference_sql
 
-CASES = [("enriched_orders", "enriched_order_rows"), ("customer_metrics_job", "segment_arm_customer_metrics")]
+# Job name -> SQL file stating its result.
+CASES = [
+    ("enriched_orders", "enriched_order_rows"),
+    ("customer_metrics_job", "segment_arm_customer_metrics"),
+    ("join_arm", "clean_order_arms"),
+    ("price_band_mix_by_arm", "band_orders_by_segment_arm"),
+    ("merchant_arm_totals", "merchant_arm_order_totals"),
+    ("weekly_segment_arm_totals", "week_segment_arm_totals"),
+    ("cap_exceedances", "customers_above_view_caps"),
+    ("cohort_slice", "customers_within_view_caps"),
+    ("assignment_balance", "label_order_counts"),
+    ("referential_gaps", "clean_order_lookup_gaps"),
+    ("assignment_conflicts", "ambiguous_assignments"),
+]
 
 
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
