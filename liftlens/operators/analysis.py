@@ -183,7 +183,8 @@ def stratified_assignment(segments: DataFrame, seed: int = 20250303, buckets: in
     computed without a per-segment sort: customers fall into hash buckets, bucket sizes
     give each bucket's offset (a table of at most segments x ``buckets`` rows), and a
     window ranks customers only inside their (segment, bucket). A segment holding most
-    customers is therefore still spread over ``buckets`` window partitions.
+    customers is therefore still spread over ``buckets`` window partitions. The offsets
+    (at most segments x ``buckets`` rows) are broadcast to the customers.
     """
     last = latest_week(segments)
     current = segments.filter(F.col("week") == last).select("customer_id", "customer_categorization").distinct()
@@ -196,7 +197,7 @@ def stratified_assignment(segments: DataFrame, seed: int = 20250303, buckets: in
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(ow), F.lit(0)))
     local = Window.partitionBy("customer_categorization", "_b").orderBy("_h", "customer_id")
     ranked = join_null_safe(keyed, offsets.select("customer_categorization", "_b", "_offset"),
-                            ["customer_categorization", "_b"])
+                            ["customer_categorization", "_b"], broadcast_right=True)
     ranked = ranked.withColumn("_rank", F.col("_offset") + F.row_number().over(local) - 1)
     arm = F.when(F.pmod(F.col("_rank"), F.lit(2)) == 0, F.lit(arms[0])).otherwise(F.lit(arms[1]))
     return ranked.select("customer_id", "customer_categorization", arm.alias("is_target"))
@@ -220,7 +221,9 @@ def cumulative_weekly_readout(enriched_with_week: DataFrame, weeks: DataFrame) -
     Order-level sums are rolled up per customer week first, then each customer week is
     expanded to every as-of week from its own week to the latest one (a generator, bounded
     by the number of weeks), kept only where that week occurs in ``weeks``, and the
-    metrics are re-aggregated per as-of week. Only customer-week rows are multiplied.
+    metrics are re-aggregated per as-of week. Only customer-week rows are multiplied. The
+    week list (one row per calendar week with orders) is broadcast: joined as a shuffle,
+    every as-of week's rows would meet in one task.
     """
     by = ["customer_categorization"]
     orders = order_level(enriched_with_week.filter(F.col("week").isNotNull()), [*by, "week"])
@@ -228,7 +231,7 @@ def cumulative_weekly_readout(enriched_with_week: DataFrame, weeks: DataFrame) -
     last = latest_week(week_list, "as_of_week")
     expanded = orders.withColumn(
         "as_of_week", F.explode(F.sequence(F.col("week"), last, F.expr("INTERVAL 7 DAYS")))
-    ).join(week_list, "as_of_week")
+    ).join(F.broadcast(week_list), "as_of_week")
     metrics = metrics_from_orders(expanded, ["as_of_week", *by])
     return segmented_t_test(metrics, ["as_of_week", *by])
 

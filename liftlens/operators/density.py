@@ -11,7 +11,10 @@ no curve.
 
 Exact curves group equal values first (weight = multiplicity), then expand each
 distinct value against the grid with a generator and sum per grid point; partial
-aggregation keeps the shuffle at one row per group, point and task. The approximate
+aggregation keeps the shuffle at one row per group, point and task. The per-group
+moments (one row per group) are broadcast to the values, so a group holding most of the
+values is never gathered into one task; callers whose number of groups grows with the
+data pass ``few_groups=False`` and leave the join to Spark's planner. The approximate
 variant bins values linearly onto a grid of spacing h / 16 before the kernel sum, so its
 cost is bounded by the number of non-empty bins rather than by n.
 """
@@ -42,9 +45,10 @@ def group_moments(samples: DataFrame, groups: list[str], value: str) -> DataFram
     )
 
 
-def _curve(weighted: DataFrame, stats: DataFrame, groups: list[str], points: int, cut: float) -> DataFrame:
+def _curve(weighted: DataFrame, stats: DataFrame, groups: list[str], points: int, cut: float,
+           few_groups: bool) -> DataFrame:
     """Kernel sums of weighted support points (``_v``, ``_w``) on each group's grid."""
-    joined = join_null_safe(weighted, stats, groups)
+    joined = join_null_safe(weighted, stats, groups, broadcast_right=few_groups)
     span = F.col("_hi") - F.col("_lo") + F.lit(2.0 * cut) * F.col("_h")
     x = F.col("_lo") - F.lit(cut) * F.col("_h") + F.col("point").cast("double") * span / F.lit(float(points - 1))
     expanded = joined.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).withColumn("x", x)
@@ -58,7 +62,7 @@ def _curve(weighted: DataFrame, stats: DataFrame, groups: list[str], points: int
 
 
 def kernel_density(samples: DataFrame, groups: list[str], value: str,
-                   points: int = 200, cut: float = 3.0) -> DataFrame:
+                   points: int = 200, cut: float = 3.0, few_groups: bool = True) -> DataFrame:
     """Exact Gaussian KDE curve (``points`` grid points) of ``value`` for each group."""
     stats = group_moments(samples, groups, value)
     v = F.col(value)
@@ -68,11 +72,12 @@ def kernel_density(samples: DataFrame, groups: list[str], value: str,
         .agg(F.count(F.lit(1)).cast("double").alias("_w"))
         .withColumnRenamed(value, "_v")
     )
-    return _curve(weighted, stats, groups, points, cut)
+    return _curve(weighted, stats, groups, points, cut, few_groups)
 
 
 def approx_kernel_density(samples: DataFrame, groups: list[str], value: str,
-                          points: int = 200, cut: float = 3.0, bins_per_bandwidth: int = 16) -> DataFrame:
+                          points: int = 200, cut: float = 3.0, bins_per_bandwidth: int = 16,
+                          few_groups: bool = True) -> DataFrame:
     """Gaussian KDE from linearly binned values (bin width h / ``bins_per_bandwidth``).
 
     Same groups, grid and bandwidth as :func:`kernel_density`. Linear binning moves each
@@ -82,7 +87,7 @@ def approx_kernel_density(samples: DataFrame, groups: list[str], value: str,
     stats = group_moments(samples, groups, value)
     v = F.col(value)
     vals = join_null_safe(samples.filter(v.isNotNull() & ~F.isnan(v)).select(*groups, value),
-                          stats.select(*groups, "_lo", "_h"), groups)
+                          stats.select(*groups, "_lo", "_h"), groups, broadcast_right=few_groups)
     delta = F.col("_h") / F.lit(float(bins_per_bandwidth))
     pos = (F.col(value) - F.col("_lo")) / delta
     j = F.floor(pos).cast("bigint")
@@ -101,4 +106,4 @@ def approx_kernel_density(samples: DataFrame, groups: list[str], value: str,
         *groups, "_w",
         (F.col("_lo0") + F.col("bin").cast("double") * F.col("_h0") / F.lit(float(bins_per_bandwidth))).alias("_v"),
     )
-    return _curve(weighted, stats, groups, points, cut)
+    return _curve(weighted, stats, groups, points, cut, few_groups)

@@ -38,10 +38,18 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return cond
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` treating NULL keys as equal, keeping one copy of each key column."""
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
+                   broadcast_right: bool = False) -> DataFrame:
+    """Join on ``keys`` treating NULL keys as equal, keeping one copy of each key column.
+
+    ``broadcast_right`` is for a right side with a known small bound on its rows (one row
+    per group of a few groups): every task then joins locally, so a key holding most of
+    the left side is never gathered into one task.
+    """
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                      *[c for c in right.columns if c not in keys])
+    if broadcast_right:
+        r = F.broadcast(r)
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(r[f"_r_{k}"])

@@ -32,3 +32,28 @@ def test_every_window_has_a_partition_key(spark, sf0001):
         for line in plan.splitlines():
             if "Window [" in line and "WindowGroupLimit" not in line:
                 assert "], [" in line and not line.rstrip().endswith("[], [")
+
+
+
+def test_per_group_tables_are_broadcast_not_shuffled_by_group(spark, sf0001):
+    # With automatic broadcasts off, only explicit ones remain. A shuffle join keyed on a
+    # few group columns would gather a hot group into one task, so none may exist.
+    group_keys = ("customer_categorization", "as_of_week", "_b#")
+    saved = {k: spark.conf.get(k, None) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                                  "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    try:
+        for k in saved:
+            spark.conf.set(k, "-1")
+        for job in (jobs.kernel_density, jobs.density_all_groups, jobs.approx_kernel_density_job,
+                    jobs.cumulative_weekly_readout, jobs.stratified_assignment):
+            plan = _plan(job(spark, sf0001))
+            for line in plan.splitlines():
+                if "SortMergeJoin" in line or "ShuffledHashJoin" in line:
+                    keys = line[line.index("Join") :].split("]")[0]
+                    assert not any(g in keys for g in group_keys), (job.__name__, line.strip())
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
