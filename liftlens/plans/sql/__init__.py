@@ -69,7 +69,7 @@ def _expand(sql: str) -> str:
     return sql
 
 
-def reference_sql(name: str) -> str:
+def load_sql(name: str) -> str:
     """The expanded DuckDB SQL of ``<name>.sql``."""
     return _expand((_HERE / f"{name}.sql").read_text())
 

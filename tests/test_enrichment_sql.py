@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from liftlens.plans import jobs
-from liftlens.plans.sql import reference_sql
+from liftlens.plans.sql import load_sql
 
 # Job name -> SQL file stating its result.
 CASES = [
@@ -57,7 +57,7 @@ def tables(request, spark, data_root):
 @pytest.mark.parametrize("job,sql", CASES)
 def test_job_matches_sql(spark, tables, job, sql):
     folder, con = tables
-    expected = _sorted(con.sql(reference_sql(sql)).fetchall())
+    expected = _sorted(con.sql(load_sql(sql)).fetchall())
     got = _sorted(tuple(r) for r in getattr(jobs, job)(spark, folder).collect())
     assert len(got) == len(expected)
     assert got == expected

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from liftlens.operators.metrics import METRICS
 from liftlens.plans import jobs
-from liftlens.plans.sql import reference_sql
+from liftlens.plans.sql import load_sql
 from test_ttest import _brute_force_readout
 
 ISO = re.compile(r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$")
@@ -132,7 +132,7 @@ def test_whole_period_t_test_matches_brute_force(spark, sf001, data_root):
     for t in ["order_log", "merchants"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
     con.register("assignments", jobs.scan_assignment_archives(spark, sf001).toPandas())
-    cur = con.sql(reference_sql("whole_period_customer_metrics"))
+    cur = con.sql(load_sql("whole_period_customer_metrics"))
     names = cur.columns
     rows = [dict(zip(names, r), customer_categorization="all") for r in cur.fetchall()]
     want = _brute_force_readout(rows)
