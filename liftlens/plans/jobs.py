@@ -75,6 +75,18 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """An intermediate that a job reads more than once, written once to the shared work
+    folder and returned as read back.
+
+    Without it every reference would rerun the plan behind it (for the customer metrics:
+    the order deduplication, the lifecycle window, the archive scan and four joins), and a
+    scalar subquery cannot even share the other references' shuffles. The written table
+    also cuts the lineage, so a lost executor recomputes from it, not from the raw log.
+    """
+    return write_table(df, fresh_work_path(df.sparkSession, f"stage-{name}"))
+
+
 # --- sources ----------------------------------------------------------------------------
 
 def scan_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,16 +230,17 @@ def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.churn_watchlist(lifecycle.weekly_activity(_activity_orders(spark, data_dir)))
+    return analysis.churn_watchlist(staged(lifecycle.weekly_activity(_activity_orders(spark, data_dir)), "activity"))
 
 
 def stratified_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.stratified_assignment(_segments(spark, data_dir))
+    return analysis.stratified_assignment(staged(_segments(spark, data_dir), "segments"))
 
 
 def weekly_retention_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.weekly_retention_by_arm(
-        lifecycle.weekly_activity(_activity_orders(spark, data_dir)), _assignments(spark, data_dir)
+        staged(lifecycle.weekly_activity(_activity_orders(spark, data_dir)), "activity"),
+        _assignments(spark, data_dir),
     )
 
 
@@ -332,7 +345,7 @@ def t_test_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_weekly_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = _clean(spark, data_dir)
-    segments = lifecycle.lifecycle_segments(orders)
+    segments = staged(lifecycle.lifecycle_segments(orders), "segments")
     _, _, assignments, merch = readout.prepared_inputs(_log(spark, data_dir), _archives(spark, data_dir),
                                                        _merchants(spark, data_dir))
     enriched = enrich_orders(orders, segments, assignments, merch, keep_week=True)
@@ -368,20 +381,20 @@ def cohort_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readout.cohort_density(_metrics(spark, data_dir))
+    return readout.cohort_density(staged(_metrics(spark, data_dir), "metrics"))
 
 
 def approx_kernel_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_kernel_density(readout.cohort_slice(_metrics(spark, data_dir)),
+    return approx_kernel_density(readout.cohort_slice(staged(_metrics(spark, data_dir), "metrics")),
                                  ["customer_categorization", "is_target"], "gmv_per_user")
 
 
 def distribution_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readout.distribution_comparison(_metrics(spark, data_dir))
+    return readout.distribution_comparison(staged(_metrics(spark, data_dir), "metrics"))
 
 
 def density_all_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readout.density_all_groups(_metrics(spark, data_dir))
+    return readout.density_all_groups(staged(_metrics(spark, data_dir), "metrics"))
 
 
 # --- the order feed ---------------------------------------------------------------------
