@@ -50,9 +50,10 @@ def read_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
     return reader.parquet(folder)
 
 
-# Version of the folder layout the streaming jobs keep their state and tables in. It is
-# part of every job folder's name, so a job never resumes state written in another layout.
-STATE_LAYOUT = 2
+# Version of the state and tables the streaming jobs keep. It is part of every job
+# folder's name, so a job never resumes state written by another version; it is raised
+# whenever the folder layout or the content of a derived table changes.
+STATE_LAYOUT = 3
 
 
 def stream_dir(spark: SparkSession, name: str, *inputs: str) -> str:
