@@ -97,7 +97,10 @@ def clean_orders(
     Returns the six readout columns, plus any ``extra_columns`` carried along whole. A job
     that needs fewer columns passes ``columns`` (for example :data:`ACTIVITY_COLUMNS`):
     the projection then reaches the Parquet scan, and wide text such as the item lists is
-    never read or shuffled. Among versions tied on the instant, any one is kept.
+    never read or shuffled. Versions tied on the instant go to the greatest remaining
+    selected columns, customer first; so with fewer columns the kept version may differ
+    from the full cleaning's only in columns the job did not select (both keep the same
+    instant and customer).
     """
     base = list(columns) if columns is not None else CLEAN_ORDER_COLUMNS
     cols = base + [c for c in extra_columns if c not in base]
