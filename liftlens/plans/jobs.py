@@ -225,7 +225,9 @@ def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = cleaning.clean_orders(_log(spark, data_dir), columns=(*cleaning.ACTIVITY_COLUMNS, "order_total_amount"))
+    # The amount must come from the version the full cleaning keeps, so ties on the
+    # instant are broken over all readout columns, item list included.
+    orders = _clean(spark, data_dir)
     return analysis.customer_lifetime_summary(orders, lifecycle.lifecycle_segments(orders))
 
 

@@ -90,3 +90,29 @@ def test_order_quarantine_gives_the_first_failing_check(spark):
     ])
     got = {r["order_total_amount"]: r["reason"] for r in order_quarantine(raw).collect()}
     assert got == {1.0: "missing_customer", 2.0: "missing_order_id", 3.0: "bad_timestamp"}
+
+
+def test_jobs_on_narrow_columns_keep_the_versions_the_full_cleaning_keeps(spark, scratch):
+    """Two versions of one order at the same instant and customer: the job amounts and
+    counts must follow the version the full cleaning keeps (ties broken by item list)."""
+    from liftlens.plans import jobs
+
+    # Made-up order versions for the test; the second has the greater item list but the
+    # smaller amount and a zone written differently for the same instant.
+    rows = [
+        ("o1", "c1", "m1", "2025-03-04T10:00:00.000Z", 90.0, '[{"quantity":1}]'),
+        ("o1", "c1", "m1", "2025-03-04T07:00:00.000-03:00", 10.0, '[{"quantity":2}]'),
+        ("o2", "c1", "m1", "2025-03-11T10:00:00Z", 5.0, None),
+    ]
+    df = spark.createDataFrame(
+        rows, "order_id string, customer_id string, merchant_id string, order_created_at string, "
+              "order_total_amount double, items string")
+    log = spark.createDataFrame([], ORDER_SCHEMA).unionByName(df, allowMissingColumns=True)
+    log.coalesce(1).write.parquet(f"{scratch}/order_log.parquet")
+
+    kept = {r["order_id"]: r for r in jobs.clean_orders(spark, scratch).collect()}
+    assert kept["o1"]["order_total_amount"] == 10.0
+    profile = jobs.customer_lifetime_summary(spark, scratch).collect()
+    assert [(r["customer_id"], r["n_orders"], r["gmv"]) for r in profile] == [("c1", 2, 15.0)]
+    weeks = sorted((str(r["week"]), r["orders_by_week"]) for r in jobs.weekly_activity(spark, scratch).collect())
+    assert weeks == [("2025-03-03", 1), ("2025-03-10", 1)]
