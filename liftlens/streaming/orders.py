@@ -143,6 +143,24 @@ def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
     return sorted(ids)
 
 
+def _drop_versions(spark: SparkSession, folders: list[str], batch_ids: list[int]) -> None:
+    """Delete ``batch=N`` versions this run wrote and no replay can need any more.
+
+    A replayed batch N rebuilds from the version before it, so only versions at or below
+    N - 2 are dropped, and only those written by the same run of the job.
+    """
+    if not batch_ids:
+        return
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for folder in folders:
+        for i in batch_ids:
+            path = jvm.org.apache.hadoop.fs.Path(f"{folder}/batch={i}")
+            fs = path.getFileSystem(conf)
+            if fs.exists(path):
+                fs.delete(path, True)
+
+
 def latest_batch_path(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
     """Path of the highest ``batch=N`` partition under ``folder`` (with N < ``before``
     when given), or None."""
@@ -191,10 +209,12 @@ def run_derived(
     the previous version's rows of untouched customers plus the recomputed rows of the
     touched ones; with ``summarize`` a summary of that version is written beside it as
     ``derived/<name>_summary/batch=N``. A replayed batch rewrites its own versions from
-    the version before it. Returns the latest summary, or the latest table version.
+    the version before it, so the two latest versions are kept and older ones written in
+    the same run are deleted. Returns the latest summary, or the latest table version.
     """
     folder = f"{out_dir}/derived/{name}"
     summary_folder = f"{out_dir}/derived/{name}_summary"
+    written: list[int] = []
 
     def refresh(session: SparkSession, updates_dir: str, batch_id: int) -> None:
         history = session.read.schema(ORDER_SCHEMA).parquet(updates_dir)
@@ -212,6 +232,9 @@ def run_derived(
         fresh.write.mode("overwrite").parquet(path)
         if summarize is not None:
             summarize(session.read.parquet(path)).write.mode("overwrite").parquet(f"{summary_folder}/batch={batch_id}")
+        written.append(batch_id)
+        _drop_versions(session, [folder, summary_folder], [i for i in written if i <= batch_id - 2])
+        written[:] = [i for i in written if i > batch_id - 2]
 
     run_order_upsert(log, feed, out_dir, on_update=refresh)
     ids = _batch_ids(spark, folder)

@@ -115,3 +115,5 @@ def test_incremental_tables_match_a_full_recompute(spark, sf0001, scratch):
             got = run_derived(spark, log_s, feed_s, f"{scratch}/{name}", per_customer, name, summarize=summarize)
             assert len(os.listdir(f"{scratch}/{name}/updates")) >= 4, name
             assert _same(got.select(*want.columns), want), name
+            versions = [v for v in os.listdir(f"{scratch}/{name}/derived/{name}") if v.startswith("batch=")]
+            assert 1 <= len(versions) <= 2, (name, versions)
