@@ -13,9 +13,18 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
+# The white-space characters stripped from text: space, tab, LF, vertical tab, form feed
+# and CR (the ASCII set of the regular-expression class \s).
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_ws(col: Column) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, CR, LF, and so on)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (spaces, tabs, CR, LF, and so on).
+
+    A character-set trim on Spark's UTF-8 strings, with no regular expression and no
+    conversion to Java strings, so it stays cheap on long text such as item lists.
+    """
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def is_decimal_text(col: Column) -> Column:
