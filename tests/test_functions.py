@@ -74,7 +74,7 @@ def test_int_text_reads_trimmed_integers_only(spark):
 def test_strip_ws_removes_ascii_white_space_only(spark):
     from liftlens.functions.text import strip_ws
 
-    texts = [" \t\n\u000b\f\r 12 \r\n", "  7 ", "", None, "a b"]
+    texts = [" \t\n\u000b\f\r 12 \r\n", "\u00a07\u00a0", "", None, "a b"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(strip_ws(F.col("t"))).collect()]
-    assert got == ["12", "  7 ", "", None, "a b"]
+    assert got == ["12", "\u00a07\u00a0", "", None, "a b"]
