@@ -9,6 +9,7 @@ from liftlens.functions.time import instant_micros, instant_ts, week_start, week
 from liftlens.functions.items import (
     element_quantity,
     item_elements,
+    item_quantities,
     items_total,
     items_status,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "weeks_between",
     "element_quantity",
     "item_elements",
+    "item_quantities",
     "items_total",
     "items_status",
     "half_up",

@@ -1,8 +1,15 @@
 """Item lists: the ``items`` column holds a JSON array of item objects as text.
 
-Only the top-level ``quantity`` of each element counts. Add-ons nested inside an
-element carry their own quantities, which are not read. A quantity is usable when it is
-a JSON number or text holding a decimal number.
+Only the top-level ``quantity`` of each element that is a JSON object counts. Add-ons
+nested inside an element carry their own quantities, which are not read. A quantity is
+usable when it is a JSON number or text holding a decimal number.
+
+The list is parsed once, wrapped in ``[ ... ]`` into Spark's variant type: Spark's JSON
+readers stop after the first value, and the wrapper makes trailing text malformed, so the
+text must be exactly one JSON array. Variant elements keep their JSON type, so a string
+element whose text looks like an object is not taken for one. Objects with a repeated
+key fail the variant parse; only for those rows the list is read as element texts
+instead (evaluated lazily, so other rows pay nothing for it).
 """
 
 from __future__ import annotations
@@ -25,8 +32,54 @@ def element_quantity(element: Column) -> Column:
     return F.when(is_object & is_decimal_text(raw), raw.try_cast("double"))
 
 
+_NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+
+
+def _variant_type(v: Column) -> Column:
+    return F.call_function("schema_of_variant", v)
+
+
+def _variant_quantity(element: Column) -> Column:
+    """Top-level ``quantity`` of one variant element as a double, as in :func:`element_quantity`.
+
+    The path ``$.quantity`` only exists on objects, so other elements (strings included)
+    give NULL without inspecting their structure; only the quantity value's own type is
+    read.
+    """
+    q = F.call_function("try_variant_get", element, F.lit("$.quantity"), F.lit("variant"))
+    kind = _variant_type(q)
+    text = strip_ws(F.call_function("try_variant_get", q, F.lit("$"), F.lit("string")))
+    return (
+        F.when(kind.rlike(_NUMERIC_VARIANT), F.call_function("try_variant_get", q, F.lit("$"), F.lit("double")))
+        .when((kind == "STRING") & is_decimal_text(text), text.try_cast("double"))
+    )
+
+
+def _wrapped(items: Column, schema: str) -> Column:
+    return F.from_json(F.concat(F.lit("["), items, F.lit("]")), schema)
+
+
+def item_quantities(items: Column) -> Column:
+    """Quantity of every top-level element in order (NULL where unusable); NULL when the
+    text is not exactly one JSON array."""
+    outer = _wrapped(items, "array<variant>")
+    elements = F.call_function("try_variant_get", F.element_at(outer, 1), F.lit("$"), F.lit("array<variant>"))
+    typed = F.transform(elements, _variant_quantity)
+    is_array = (F.size(outer) == 1) & elements.isNotNull()
+    # The fallback's parse is referenced once (its only value, if it has exactly one), so
+    # it is not hoisted out of the branch and runs only where the variant parse failed.
+    only = F.aggregate(
+        _wrapped(items, "array<string>"),
+        F.struct(F.lit(0).alias("n"), F.lit(None).cast("string").alias("v")),
+        lambda acc, x: F.struct((acc["n"] + 1).alias("n"), x.alias("v")),
+        lambda acc: F.when(acc["n"] == 1, acc["v"]),
+    )
+    loose = F.transform(item_elements(only), element_quantity)
+    return F.when(outer.isNotNull(), F.when(is_array, typed)).otherwise(loose)
+
+
 def _quantities(items: Column) -> Column:
-    return F.filter(F.transform(item_elements(items), element_quantity), lambda q: q.isNotNull())
+    return F.filter(item_quantities(items), lambda q: q.isNotNull())
 
 
 def items_total(items: Column) -> Column:
@@ -40,7 +93,7 @@ def items_total(items: Column) -> Column:
 
 def items_status(items: Column) -> Column:
     """Why an item list is or is not usable: null, not_array, empty, no_quantity or ok."""
-    elements = item_elements(items)
+    elements = item_quantities(items)
     return (
         F.when(items.isNull(), F.lit("null"))
         .when(elements.isNull(), F.lit("not_array"))

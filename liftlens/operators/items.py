@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftlens.functions.items import element_quantity, item_elements, items_status, items_total
+from liftlens.functions.items import item_quantities, items_status, items_total
 
 
 def exploded_items(orders: DataFrame) -> DataFrame:
     """One row per top-level element of each order's items array, position from 0."""
     return orders.select(
-        "order_id", F.posexplode(item_elements(F.col("items"))).alias("position", "_element")
-    ).select("order_id", F.col("position").cast("int"), element_quantity(F.col("_element")).alias("quantity"))
+        "order_id", F.posexplode(item_quantities(F.col("items"))).alias("position", "quantity")
+    ).select("order_id", F.col("position").cast("int"), "quantity")
 
 
 def item_totals(exploded: DataFrame) -> DataFrame:

@@ -78,3 +78,20 @@ def test_strip_ws_removes_ascii_white_space_only(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(strip_ws(F.col("t"))).collect()]
     assert got == ["12", "\u00a07\u00a0", "", None, "a b"]
+
+
+def test_item_lists_must_be_one_json_array_of_objects(spark):
+    # Made-up item lists: a string element holding object text, trailing text, two
+    # arrays, a repeated key and mixed element types.
+    cases = [
+        ('["{\\"quantity\\":3}", {"quantity": 2}]', 2.0, "ok"),
+        ('[{"quantity": 2}] junk', None, "not_array"),
+        ('[{"quantity": 1}] [2]', None, "not_array"),
+        ('[{"quantity": 1}], [{"quantity": 2}]', None, "not_array"),
+        ('"[{\\"quantity\\": 1}]"', None, "not_array"),
+        ('[{"quantity": 1, "quantity": 5}]', 1.0, "ok"),
+        ('[ {"quantity": " 4 "}, 7, null, {"quantity": true}, {"quantity": 1.5e1} ]', 19.0, "ok"),
+    ]
+    df = spark.createDataFrame([(c[0],) for c in cases], "items string")
+    got = df.select(items_total(F.col("items")).alias("t"), items_status(F.col("items")).alias("s")).collect()
+    assert [(r["t"], r["s"]) for r in got] == [(c[1], c[2]) for c in cases]
