@@ -113,7 +113,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: st
     changes = F.lit([m for m in range(1 << BLOCK_BITS) if m.bit_count() <= CHANGED_BITS]).cast("array<bigint>")
     filed = items.select("fingerprint", F.explode(_blocks(F.col("fingerprint"))).alias("block")).distinct()
     filed = filed.select("fingerprint", F.explode(changes).alias("change"), "block").select("fingerprint", F.col("block").bitwiseXOR(F.col("change")).alias("block"))
-    met = prints.select("print", F.explode(_blocks(F.col("print"))).alias("block")).join(filed, "block")
+    # Filing makes thousands of rows of each item, which size estimates do not see: no broadcast.
+    met = prints.select("print", F.explode(_blocks(F.col("print"))).alias("block")).join(filed.hint("merge"), "block")
     distance = sum(F.bit_count(F.get("print", F.lit(k)).bitwiseXOR(F.get("fingerprint", F.lit(k)))) for k in (0, 1))
     near = met.select("print", "fingerprint", distance.alias("distance")).filter(F.col("distance") <= RADIUS).distinct()
 
