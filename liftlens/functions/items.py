@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from liftlens.functions.json import END, marked
 from liftlens.functions.text import is_decimal_text, strip_ws
 
 
@@ -56,23 +57,24 @@ def _variant_quantity(element: Column) -> Column:
 
 
 def _wrapped(items: Column, schema: str) -> Column:
-    return F.from_json(F.concat(F.lit("["), items, F.lit("]")), schema)
+    return F.from_json(marked(items), schema)
 
 
 def item_quantities(items: Column) -> Column:
     """Quantity of every top-level element in order (NULL where unusable); NULL when the
     text is not exactly one JSON array."""
     outer = _wrapped(items, "array<variant>")
-    elements = F.call_function("try_variant_get", F.element_at(outer, 1), F.lit("$"), F.lit("array<variant>"))
+    elements = F.call_function("try_variant_get", F.get(outer, F.lit(0)), F.lit("$"), F.lit("array<variant>"))
     typed = F.transform(elements, _variant_quantity)
-    is_array = (F.size(outer) == 1) & elements.isNotNull()
-    # The fallback's parse is referenced once (its only value, if it has exactly one), so
+    end = F.call_function("try_variant_get", F.get(outer, F.lit(1)), F.lit("$"), F.lit("string"))
+    is_array = (F.size(outer) == 2) & (end == END) & elements.isNotNull()
+    # The fallback's parse is referenced once (its value, if only the marker follows), so
     # it is not hoisted out of the branch and runs only where the variant parse failed.
     only = F.aggregate(
         _wrapped(items, "array<string>"),
-        F.struct(F.lit(0).alias("n"), F.lit(None).cast("string").alias("v")),
-        lambda acc, x: F.struct((acc["n"] + 1).alias("n"), x.alias("v")),
-        lambda acc: F.when(acc["n"] == 1, acc["v"]),
+        F.struct(F.lit(0).alias("n"), F.lit(None).cast("string").alias("v"), F.lit(None).cast("string").alias("end")),
+        lambda acc, x: F.struct((acc["n"] + 1).alias("n"), F.when(acc["n"] == 0, x).otherwise(acc["v"]).alias("v"), x.alias("end")),
+        lambda acc: F.when((acc["n"] == 2) & (acc["end"] == END), acc["v"]),
     )
     loose = F.transform(item_elements(only), element_quantity)
     return F.when(outer.isNotNull(), F.when(is_array, typed)).otherwise(loose)

@@ -43,6 +43,23 @@ def student_t_two_sided_p(t: Column, dof: Column) -> Column:
     return F.when(p.isNotNull(), F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
 
 
+def student_t_quantile(share: float, dof: Column) -> Column:
+    """The value below which ``share`` (above 0.5) of Student's t distribution lies, by
+    halving the interval that holds it; NULL below one degree of freedom."""
+    most = 1.0
+    while 2 * (1 - share) * most < 1:  # the tail is heaviest with one degree of freedom
+        most *= 2
+
+    def halve(at: Column, _: Column) -> Column:
+        middle = (at["low"] + at["high"]) / 2
+        above = student_t_two_sided_p(middle, dof) < 2 * (1 - share)
+        return F.struct(F.when(above, at["low"]).otherwise(middle).alias("low"), F.when(above, middle).otherwise(at["high"]).alias("high"))
+
+    start = F.struct(F.lit(0.0).alias("low"), F.lit(most).alias("high"))
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(60)), start, halve, lambda at: (at["low"] + at["high"]) / 2)
+    return F.when(dof >= 1, found)
+
+
 def pooled_t_columns(
     n1: Column,
     n0: Column,

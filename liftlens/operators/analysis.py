@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from liftlens.functions.time import instant_micros
 from liftlens.functions.text import int_text
 from liftlens.operators.joins import join_null_safe
-from liftlens.operators.metrics import metrics_from_orders, order_level
+from liftlens.operators.metrics import add_up_sums, customer_sums, metrics_from_sums, order_level
 from liftlens.operators.ttest import segmented_t_test
 
 ARMS = ("target", "control")
@@ -218,21 +218,18 @@ def feed_arrival_delays(parsed_feed: DataFrame, late_seconds: int = 86_400) -> D
 def cumulative_weekly_readout(enriched_with_week: DataFrame, weeks: DataFrame) -> DataFrame:
     """The segmented t-test as of the end of each week W in ``weeks``.
 
-    Order-level sums are rolled up per customer week first, then each customer week is
-    expanded to every as-of week from its own week to the latest one (a generator, bounded
-    by the number of weeks), kept only where that week occurs in ``weeks``, and the
-    metrics are re-aggregated per as-of week. Only customer-week rows are multiplied. The
-    week list (one row per calendar week with orders) is broadcast: joined as a shuffle,
-    every as-of week's rows would meet in one task.
+    Orders are rolled up to customer weeks first; each customer week is then copied to its
+    own and every later week of ``weeks`` (one per calendar week with orders, held in one
+    array), and the sums are added up per as-of week. However old an order's date is, it
+    is copied only to weeks that have orders.
     """
     by = ["customer_categorization"]
     orders = order_level(enriched_with_week.filter(F.col("week").isNotNull()), [*by, "week"])
-    week_list = weeks.filter(F.col("week").isNotNull()).select(F.col("week").alias("as_of_week")).distinct()
-    last = latest_week(week_list, "as_of_week")
-    expanded = orders.withColumn(
-        "as_of_week", F.explode(F.sequence(F.col("week"), last, F.expr("INTERVAL 7 DAYS")))
-    ).join(F.broadcast(week_list), "as_of_week")
-    metrics = metrics_from_orders(expanded, ["as_of_week", *by])
+    by_week = customer_sums(orders, [*by, "week"])
+    all_weeks = weeks.filter(F.col("week").isNotNull()).agg(F.collect_set("week")).scalar()
+    expanded = by_week.withColumn("_weeks", all_weeks).withColumn(
+        "as_of_week", F.explode(F.filter("_weeks", lambda w: w >= F.col("week"))))
+    metrics = metrics_from_sums(add_up_sums(expanded, ["as_of_week", *by]), ["as_of_week", *by])
     return segmented_t_test(metrics, ["as_of_week", *by])
 
 

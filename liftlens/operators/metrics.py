@@ -19,7 +19,7 @@ then per customer. Both combine on the map side before their shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftlens.functions.stats import half_up
@@ -38,8 +38,21 @@ LOW_BANDS = (1, 2, 3)
 HIGH_BANDS = (4, 5)
 
 
-# Exact type of summed amounts and item totals.
+# Exact type of summed amounts and item totals, and the size up to which values use it.
 EXACT = "decimal(38,12)"
+EXACT_BELOW = 1e20
+
+
+def _sums(value: Column, name: str) -> list[Column]:
+    """Exact sum of ``value``, its plain double sum, and whether a value was too large for the
+    exact one."""
+    fits = F.abs(value) < EXACT_BELOW
+    return [F.sum(F.when(fits, value.cast(EXACT))).alias(name), F.sum(value.cast("double")).alias(f"{name}_double"),
+            F.max(~fits).alias(f"{name}_wide")]
+
+
+def _resummed(name: str, new: str) -> list[Column]:
+    return [F.sum(name).alias(new), F.sum(f"{name}_double").alias(f"{new}_double"), F.max(f"{name}_wide").alias(f"{new}_wide")]
 
 
 def order_level(enriched: DataFrame, by: list[str], arm_col: str = "is_target",
@@ -48,28 +61,46 @@ def order_level(enriched: DataFrame, by: list[str], arm_col: str = "is_target",
     band = int_text(F.col("price_range"))
     keys = [*by, arm_col, "customer_id", "order_id"]
     return enriched.groupBy(*keys).agg(
-        F.sum(F.col("order_total_amount").cast(EXACT)).alias("_amount"),
-        F.sum(F.col("items_tt").cast(EXACT)).alias("_items"),
+        *_sums(F.col("order_total_amount"), "_amount"),
+        *_sums(F.col("items_tt"), "_items"),
         F.max(band.isin(*low_bands)).alias("_low"),
         F.max(band.isin(*high_bands)).alias("_high"),
     )
 
 
-def metrics_from_orders(orders: DataFrame, by: list[str], arm_col: str = "is_target", scale: int = 5) -> DataFrame:
-    """Second phase: the six metrics per group key and customer from order-level rows."""
+def customer_sums(orders: DataFrame, by: list[str], arm_col: str = "is_target") -> DataFrame:
+    """Sums and order counts per group key and customer from order-level rows."""
     has_order = F.col("order_id").isNotNull()
-    agg = orders.groupBy(*by, arm_col, "customer_id").agg(
-        F.sum("_amount").alias("_a"),
+    return orders.groupBy(*by, arm_col, "customer_id").agg(
+        *_resummed("_amount", "_a"),
         F.count("order_id").alias("freq"),
-        F.sum("_items").alias("_i"),
+        *_resummed("_items", "_i"),
         F.sum(F.when(has_order & F.coalesce(F.col("_low"), F.lit(False)), 1).otherwise(0)).alias("freq_low_price_range"),
         F.sum(F.when(has_order & F.coalesce(F.col("_high"), F.lit(False)), 1).otherwise(0)).alias("freq_high_price_range"),
     )
+
+
+def add_up_sums(sums: DataFrame, by: list[str], arm_col: str = "is_target") -> DataFrame:
+    """Customer sums of parts that share no order, such as weeks, added up per group key."""
+    counts = ["freq", "freq_low_price_range", "freq_high_price_range"]
+    return sums.groupBy(*by, arm_col, "customer_id").agg(
+        *_resummed("_a", "_a"), *_resummed("_i", "_i"), *[F.sum(c).alias(c) for c in counts])
+
+
+def metrics_from_orders(orders: DataFrame, by: list[str], arm_col: str = "is_target", scale: int = 5) -> DataFrame:
+    """Second phase: the six metrics per group key and customer from order-level rows."""
+    return metrics_from_sums(customer_sums(orders, by, arm_col), by, arm_col, scale)
+
+
+def metrics_from_sums(agg: DataFrame, by: list[str], arm_col: str = "is_target", scale: int = 5) -> DataFrame:
+    """The six metrics from customer sums. Sums are exact unless a value of 1e20 or more takes
+    part, whose customers get double sums instead."""
     n_customers = F.when(F.col("customer_id").isNotNull(), F.lit(1).cast("decimal(20,0)"))
     d = F.when(F.col("freq") > 0, F.col("freq").cast("decimal(20,0)"))
 
     def ratio(num: str, den):
-        return half_up(F.try_divide(F.col(num), den), scale).cast("double")
+        exact = half_up(F.try_divide(F.col(num), den), scale).cast("double")
+        return F.when(F.col(f"{num}_wide"), half_up(F.col(f"{num}_double") / den.cast("double"), scale)).otherwise(exact)
 
     return agg.select(
         *by,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlens.functions.text import strip_ws
-from liftlens.operators import analysis, cleaning, items, lifecycle, quality
+from liftlens.operators import analysis, cleaning, inference, items, lifecycle, quality
 from liftlens.operators.density import approx_kernel_density
 from liftlens.operators.enrich import (
     attach_arm,
@@ -339,6 +339,30 @@ def t_test_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return _t_test_by(spark, data_dir, "delivery_address_state", "state")
 
 
+def _long_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics_long(_metrics(spark, data_dir))
+
+
+def welch_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readout with the unequal-variance test beside the pooled one."""
+    return inference.welch_t_test(staged(_long_metrics(spark, data_dir), "metrics"))
+
+
+def adjusted_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readout with p-values adjusted for the number of tests."""
+    return inference.adjust_p_values(readout.readout_from_metrics(_metrics(spark, data_dir)))
+
+
+def lift_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relative lifts with their 95% confidence intervals."""
+    return inference.lift_confidence_intervals(_long_metrics(spark, data_dir))
+
+
+def minimum_detectable_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest lift each segment's arms could show at 80% power."""
+    return inference.minimum_detectable_effect(_long_metrics(spark, data_dir))
+
+
 def t_test_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched = readout.enriched_orders(_log(spark, data_dir), _archives(spark, data_dir), _merchants(spark, data_dir))
     metrics = customer_metrics(enriched.withColumn("_all", F.lit(0)), by=["_all"])

@@ -55,6 +55,14 @@ def _member_reader(columns: list[str], encoding: str, batch_rows: int, inventory
             lines = [ln[:-1] if ln.endswith("\r") else ln for ln in text.split("\n")]
             return lines[1:]
 
+        # The csv module ends a row at any carriage return, so those within a line are
+        # set aside while it parses. Latin-1 text never holds the character that stands in.
+        inner_cr = "\ue00d"
+
+        def text_lines(text):
+            for ln in text.split("\n"):
+                yield ln.removesuffix("\r").replace("\r", inner_cr) + "\n"
+
         for pdf in batches:
             out = []
             for path, content in zip(pdf["path"], pdf["content"]):
@@ -77,7 +85,7 @@ def _member_reader(columns: list[str], encoding: str, batch_rows: int, inventory
                                  n_lines if kind == "csv" else None)
                             )
                         elif kind == "csv":
-                            reader = csv.reader(io.StringIO(text, newline=""))
+                            reader = csv.reader(text_lines(text))
                             header = [h.strip().lstrip("\ufeff") for h in next(reader, [])]
                             index = {h: i for i, h in reversed(list(enumerate(header)))}
                             picks = [index.get(c) for c in columns]
@@ -86,7 +94,7 @@ def _member_reader(columns: list[str], encoding: str, batch_rows: int, inventory
                                     continue
                                 out.append(
                                     tuple(
-                                        (record[i] if i is not None and i < len(record)
+                                        (record[i].replace(inner_cr, "\r") if i is not None and i < len(record)
                                          and record[i] != "" else None)
                                         for i in picks
                                     )

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftlens.functions.json import END, marked
 from liftlens.functions.text import is_decimal_text, strip_ws
 from liftlens.sources.schemas import ORDER_FIELDS
 
@@ -26,7 +27,7 @@ FEED_KEYS = ["feed_file", "line_no", "arrived_at"]
 
 
 def _wrapped(line: Column) -> Column:
-    return F.call_function("try_parse_json", F.concat(F.lit("["), strip_ws(line), F.lit("]")))
+    return F.call_function("try_parse_json", marked(strip_ws(line)))
 
 
 def _field(doc: Column, name: str) -> Column:
@@ -68,7 +69,8 @@ def with_parsed_line(feed: DataFrame, line_col: str = "line") -> DataFrame:
     trimmed = strip_ws(line)
     doc = _wrapped(line)
     elements = F.call_function("try_variant_get", doc, F.lit("$"), F.lit("array<variant>"))
-    single_object = trimmed.startswith("{") & (F.size(elements) == 1)
+    end = F.call_function("try_variant_get", doc, F.lit("$[1]"), F.lit("string"))
+    single_object = trimmed.startswith("{") & (F.size(elements) == 2) & (end == END)
     order_id = _string_field(doc, "order_id")
     reason = (
         F.when(line.isNull() | (trimmed == ""), F.lit("blank"))

@@ -4,7 +4,9 @@ lines, the order log as the table's starting content.
 Each job keeps its progress in a checkpoint under the session's shared checkpoint folder
 (one stable folder per job and input folder), runs until every available line is
 processed, and returns its final table. Running a job again resumes from its checkpoint:
-lines already processed are not applied twice, and new lines are picked up.
+lines already processed are not applied twice, and new files are picked up. A table that is
+a single file is processed afresh once it has been replaced, and so are the metrics jobs when
+merchants or assignments change.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from liftlens.operators.metrics import customer_metrics
 from liftlens.plans.readout import distinct_rows, readout_from_metrics
 from liftlens.sources.archives import scan_archive_rows
 from liftlens.sources.schemas import FEED_SCHEMA, ORDER_SCHEMA, PARSED_FEED_SCHEMA, QUARANTINE_SCHEMA
-from liftlens.sources.tables import read_source
+from liftlens.sources.tables import is_folder, read_source, source_path, table_version
 from liftlens.streaming.orders import (
     current_orders,
     read_batches,
@@ -29,17 +31,41 @@ from liftlens.streaming.orders import (
 )
 
 
+# Tables that the metrics jobs read whole beside the stream.
+LOOKED_UP = ("merchants", "assignment_archives")
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed table as a stream: its folder of Parquet files, or its single file, which
+    Spark can only stream by name from the folder around it."""
+    path = source_path(data_dir, name)
+    if is_folder(spark, path):
+        return read_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+    return read_stream(spark, data_dir, schema, glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger)
+
+
 def feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return read_stream(spark, data_dir, FEED_SCHEMA, glob="order_feed.parquet",
-                       max_files_per_trigger=max_files_per_trigger)
+    return table_stream(spark, data_dir, "order_feed", FEED_SCHEMA, max_files_per_trigger)
 
 
 def log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream(spark, data_dir, ORDER_SCHEMA, glob="order_log.parquet")
+    return table_stream(spark, data_dir, "order_log", ORDER_SCHEMA)
+
+
+def job_dir(spark: SparkSession, data_dir: str, name: str, streamed: tuple[str, ...], looked_up: tuple[str, ...] = ()) -> str:
+    """The work folder of a job over ``data_dir``.
+
+    A folder that gains files keeps its job folder, so only the new files are processed. A
+    streamed table that is a single file, or a looked-up table, can only change by being
+    replaced; its version is part of the name, so the job then starts afresh.
+    """
+    fixed = [t for t in streamed if not is_folder(spark, source_path(data_dir, t))]
+    versions = [table_version(spark, source_path(data_dir, t)) for t in (*fixed, *looked_up)]
+    return stream_dir(spark, name, data_dir, *versions)
 
 
 def _ingest(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    return run_feed_ingest(feed_stream(spark, data_dir), stream_dir(spark, name, data_dir))
+    return run_feed_ingest(feed_stream(spark, data_dir), job_dir(spark, data_dir, name, ("order_feed",)))
 
 
 def stream_scan_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,14 +82,14 @@ def stream_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table kept current by upserting each valid feed line by order id."""
-    out = stream_dir(spark, "order_upsert", data_dir)
+    out = job_dir(spark, data_dir, "order_upsert", ("order_log", "order_feed"))
     run_feed_ingest(feed_stream(spark, data_dir), out)
     run_order_upsert(log_stream(spark, data_dir), feed_stream(spark, data_dir), out)
     return current_orders(spark, out)
 
 
-def _derived(spark: SparkSession, data_dir: str, name: str, per_customer, summarize=None) -> DataFrame:
-    out = stream_dir(spark, name, data_dir)
+def _derived(spark: SparkSession, data_dir: str, name: str, per_customer, summarize=None, looked_up: tuple[str, ...] = ()) -> DataFrame:
+    out = job_dir(spark, data_dir, name, ("order_log", "order_feed"), looked_up)
     return run_derived(spark, log_stream(spark, data_dir), feed_stream(spark, data_dir), out,
                        per_customer, name, summarize=summarize)
 
@@ -92,10 +118,10 @@ def _metrics_of(spark: SparkSession, data_dir: str):
 
 
 def stream_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _derived(spark, data_dir, "customer_metrics", _metrics_of(spark, data_dir))
+    return _derived(spark, data_dir, "customer_metrics", _metrics_of(spark, data_dir), looked_up=LOOKED_UP)
 
 
 def stream_experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readout recomputed after each batch from the maintained customer metrics."""
     return _derived(spark, data_dir, "experiment_readout", _metrics_of(spark, data_dir),
-                    summarize=lambda metrics: readout_from_metrics(metrics).coalesce(1))
+                    summarize=lambda metrics: readout_from_metrics(metrics).coalesce(1), looked_up=LOOKED_UP)

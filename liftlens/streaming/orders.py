@@ -37,6 +37,7 @@ from liftlens.operators.joins import broadcast_if_small
 from liftlens.session import work_path
 from liftlens.sources.feed import parse_feed, split_feed
 from liftlens.sources.schemas import CLEAN_ORDER_COLUMNS, FEED_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
+from liftlens.sources.tables import path_exists
 
 
 def read_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
@@ -53,7 +54,7 @@ def read_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
 # Version of the state and tables the streaming jobs keep. It is part of every job
 # folder's name, so a job never resumes state written by another version; it is raised
 # whenever the folder layout or the content of a derived table changes.
-STATE_LAYOUT = 4
+STATE_LAYOUT = 5
 
 
 def stream_dir(spark: SparkSession, name: str, *inputs: str) -> str:
@@ -76,20 +77,22 @@ def run_feed_ingest(feed: DataFrame, out_dir: str) -> tuple[str, str]:
     parsed_dir, quarantine_dir = f"{out_dir}/parsed", f"{out_dir}/quarantine"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # both outputs read it
         valid, bad = split_feed(batch)
         valid.write.mode("overwrite").parquet(f"{parsed_dir}/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
+        batch.unpersist()
 
     _run(feed.writeStream.foreachBatch(write_batch), f"{out_dir}/_checkpoints/ingest")
     return parsed_dir, quarantine_dir
 
 
 def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Union of all batch partitions of a table written by a streaming job."""
-    try:
-        return spark.read.schema(schema).parquet(folder).select(*[f.name for f in schema.fields])
-    except Exception:
+    """Union of all batch partitions of a table written by a streaming job; empty before the
+    first batch."""
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder).select(*[f.name for f in schema.fields])
 
 
 def upsert_candidates(log: DataFrame, feed: DataFrame) -> DataFrame:
