@@ -15,6 +15,23 @@ from liftlens.session import fresh_work_path
 BATCH_BYTES = 8 << 20
 
 
+class WordMemory(dict):
+    """What an operator remembers of frequent words in a Python worker.
+
+    Spark reuses a worker for later jobs. ``ready`` empties the memory of the operator that
+    ran there before, so a chain of operators never holds more than one.
+    """
+
+    _active: WordMemory | None = None
+
+    def ready(self) -> WordMemory:
+        if WordMemory._active is not self:
+            if WordMemory._active is not None:
+                WordMemory._active.clear()
+            WordMemory._active = self
+        return self
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and return the table read back.
 

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftlens.llm.common import map_texts, stage, utf8
+from liftlens.llm.common import WordMemory, map_texts, stage, utf8
 from liftlens.llm.components import connected_components, join_skewed
 from liftlens.operators.joins import broadcast_if_small
 
@@ -33,13 +33,13 @@ REGISTERS = BANDS * BAND_REGISTERS
 BASE, RATE, TOP = 1.001, 20.0, 65534
 SURELY_UNLIKE = 0.4
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 1 << 21
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 _random = np.random.default_rng(2024)
 _FACTORS = _random.integers(1, 1 << 31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _random.integers(0, 1 << 32, REGISTERS, dtype=np.uint32)
 
 
-class _WordHashes(dict):
+class _WordHashes(WordMemory):
     def __missing__(self, word: bytes) -> int:
         code = xxhash.xxh3_64_intdigest(word)
         if len(self) < CACHED_WORDS:
@@ -54,7 +54,7 @@ def shingles(text: bytes, size: int) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct runs of ``size`` words, A-Z lower-cased, words
     split at ASCII white space. A shorter text is one shingle, one without words has none."""
     words = text.lower().split()
-    codes = np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
+    codes = np.fromiter(map(_WORDS.ready().__getitem__, words), np.uint64, len(words))
     if not words:
         return codes
     length = min(size, len(words))

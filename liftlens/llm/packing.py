@@ -29,7 +29,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import PreTokenizer
 
-from liftlens.llm.common import small_batches
+from liftlens.llm.common import WordMemory, small_batches
 
 CAPACITY = 4096
 PIECE = 1024
@@ -94,7 +94,7 @@ class _Letters(dict):
         return self[letter]
 
 
-class TokenBytes(dict):
+class TokenBytes(WordMemory):
     """Word between white space -> its token ids as little-endian 32-bit bytes.
 
     Words keep their ids from text to text, so only new ones meet the tokenizer. If the
@@ -123,7 +123,7 @@ class TokenBytes(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text. No token spans a space or a line break."""
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        return b"".join(map(self.ready().__getitem__, text.replace("\n", " ").split(" ")))
 
 
 _TOKENS: dict[int, TokenBytes] = {}

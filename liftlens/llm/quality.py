@@ -1,11 +1,10 @@
 """Quality scores from a support vector machine on naive Bayes features.
 
 A text is described by which n-grams it holds: its words, and runs of one to three word
-shapes (``Aa`` for a capitalised
-word, ``A!``, ``a#``, ...), with repeats of one word marked. Each indicator
-is scaled by its log-count ratio between good and bad texts, then a linear hinge-loss model
-is fitted by dual coordinate descent. A logistic curve fitted on texts that the model was
-not trained on turns its margin into a score from 0 to 1.
+shapes (``Aa`` for a capitalised word, ``A!``, ``a#``, ...), with repeats of one word marked.
+Each indicator is scaled by its log-count ratio between good and bad texts, then a linear
+hinge-loss model is fitted by dual coordinate descent. A logistic curve fitted on texts that
+the model was not trained on turns its margin into a score from 0 to 1.
 """
 
 from __future__ import annotations
@@ -18,17 +17,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftlens.llm.common import map_texts, utf8
+from liftlens.llm.common import WordMemory, map_texts, utf8
 
 FEATURES = 1 << 18
 MAX_TRAINING_ROWS = 8000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 #: Lower case and characters beyond ASCII become "a", upper case "A", digits "9".
 _KINDS = bytes(65 if 65 <= c <= 90 else 57 if 48 <= c <= 57 else 97 if 97 <= c <= 122 or c >= 128 else c for c in range(256))
 _RUN = re.compile(rb"(.)\1+")
 
 
-class _Codes(dict):
+class _Codes(WordMemory):
     """word -> (hash of the word) << 32 | hash of its shape, kept for frequent reuse."""
 
     def __missing__(self, word: bytes) -> int:
@@ -50,7 +49,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
 def indicators(text: bytes) -> np.ndarray:
     """Numbers of the distinct n-grams of a text; an empty text has only the constant 0."""
     words = text.split()
-    codes = np.fromiter(map(_CODES.__getitem__, words), np.uint64, len(words))
+    codes = np.fromiter(map(_CODES.ready().__getitem__, words), np.uint64, len(words))
     word, shape = codes >> np.uint64(32), codes & np.uint64(0xFFFFFFFF)
     same = np.zeros(len(words), np.uint64)
     same[1:] = word[1:] == word[:-1]
