@@ -54,6 +54,16 @@ def test_groups_equal_brute_force(spark, monkeypatch, size, percent):
     assert got == brute_force(rows, size, percent)
 
 
+def test_copies_among_many_texts_that_share_a_passage(spark):
+    """The smallest text of many buckets shares only the passage with the copies filed there."""
+    rng = random.Random(8)
+    passage = [f"p{k}" for k in range(60)]
+    rows = [(k, " ".join(passage + [f"w{rng.randrange(10 ** 6)}" for _ in range(45)])) for k in range(800)]
+    rows += [(10_000 + k, f"{rows[-1 - k][1]} end{k}") for k in range(0, 20)]
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {d: c for d, c in got.items() if c != d} == {10_000 + k: 799 - k for k in range(20)}
+
+
 def test_landed_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.collect()]
