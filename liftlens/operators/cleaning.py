@@ -9,8 +9,8 @@ Latest-per-key is an aggregation, not a window: ``max`` over a struct whose firs
 is the instant picks the winner, and Spark combines partial maxima on the map side before
 the shuffle. A hot key (say, the NULL order id holding a third of all rows) therefore
 reaches the reducer as one row per map task instead of as a third of the data in one
-sort. Ties on the instant are broken by the remaining columns in column order (greatest
-wins, NULL lowest), so the kept row never depends on row order or partitioning, and the
+sort. Ties on the instant are broken by the remaining columns in a fixed order (greatest
+wins, NULL lowest; item lists after the narrow columns), so the kept row never depends on row order or partitioning, and the
 job is idempotent.
 """
 
@@ -24,14 +24,19 @@ from liftlens.sources.schemas import CLEAN_ORDER_COLUMNS
 
 RANK = "_rank"
 
+# Versions of one instant are ranked by these columns in turn, then by any others. A job that
+# selects only the first few still keeps the version that the full cleaning keeps.
+TIE_BREAK = ("customer_id", "order_created_at", "merchant_id", "order_total_amount", "items")
+
 
 def version_rank_struct(df: DataFrame, key: str, time_col: str):
     """Struct ordering the versions of one key: by instant, then by every other column.
 
     Structs compare field by field with NULL lowest, so ``max`` of this struct is the row
-    with the latest instant, ties going to the greatest remaining columns in column order.
+    with the latest instant, ties going to the greatest values of ``TIE_BREAK`` and then of
+    the other columns in column order.
     """
-    cols = df.columns
+    cols = sorted(df.columns, key=lambda c: TIE_BREAK.index(c) if c in TIE_BREAK else len(TIE_BREAK))
     return F.struct(
         instant_micros(F.col(time_col)).alias(RANK),
         *[F.col(c) for c in cols if c != key],
@@ -81,8 +86,11 @@ def drop_missing(df: DataFrame, col: str = "customer_id") -> DataFrame:
     return df.filter(F.col(col).isNotNull())
 
 
-# The columns jobs on order activity need: weeks, customers and order counts.
-ACTIVITY_COLUMNS = ("customer_id", "order_created_at", "order_id")
+# What jobs on order activity need (weeks, customers and order counts), those that also place
+# orders at a restaurant, and those that also add up amounts. None reads the item lists.
+ACTIVITY_COLUMNS = (*TIE_BREAK[:2], "order_id")
+MERCHANT_COLUMNS = (*TIE_BREAK[:3], "order_id")
+AMOUNT_COLUMNS = (*TIE_BREAK[:4], "order_id")
 
 
 def clean_orders(
@@ -97,10 +105,8 @@ def clean_orders(
     Returns the six readout columns, plus any ``extra_columns`` carried along whole. A job
     that needs fewer columns passes ``columns`` (for example :data:`ACTIVITY_COLUMNS`):
     the projection then reaches the Parquet scan, and wide text such as the item lists is
-    never read or shuffled. Versions tied on the instant go to the greatest remaining
-    selected columns, customer first; so with fewer columns the kept version may differ
-    from the full cleaning's only in columns the job did not select (both keep the same
-    instant and customer).
+    never read or shuffled. Versions tied on the instant go to the greatest columns in the
+    order of :data:`TIE_BREAK`.
     """
     base = list(columns) if columns is not None else CLEAN_ORDER_COLUMNS
     cols = base + [c for c in extra_columns if c not in base]

@@ -47,16 +47,6 @@ def attach_arm(orders: DataFrame, assignments: DataFrame, max_broadcast_bytes: i
     return orders.join(ab, orders["customer_id"] == ab["_ab_customer"], "left").drop("_ab_customer")
 
 
-def attach_item_totals_join(orders: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add ``items_tt`` by joining per-order totals back on ``order_id``.
-
-    A NULL order id matches nothing. :func:`liftlens.operators.items.with_items_total`
-    gives the same column without the shuffle when order ids are unique.
-    """
-    t = totals.select(F.col("order_id").alias("_t_order"), "items_tt")
-    return orders.join(t, orders["order_id"] == t["_t_order"], "left").drop("_t_order")
-
-
 def attach_merchant(orders: DataFrame, merchants: DataFrame, max_broadcast_bytes: int = 64 << 20) -> DataFrame:
     """Add ``price_range`` of every distinct merchant row with ``id == merchant_id``.
 
@@ -74,8 +64,11 @@ def enrich_orders(
     merchants: DataFrame,
     keep_week: bool = False,
 ) -> DataFrame:
-    """Cleaned orders with segment, arm, item total and price band attached."""
-    with_items = with_items_total(orders)
+    """Cleaned orders with segment, arm, item total and price band attached.
+
+    Orders cleaned without their item lists get a null item total.
+    """
+    with_items = with_items_total(orders) if "items" in orders.columns else orders.withColumn("items_tt", F.lit(None).cast("double"))
     seg = attach_segment(with_items, segments, keep_week=keep_week)
     armed = attach_arm(seg, assignments)
     enriched = attach_merchant(armed, merchants)

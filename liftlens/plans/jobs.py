@@ -17,7 +17,6 @@ from liftlens.operators import analysis, cleaning, inference, items, lifecycle,
 from liftlens.operators.density import approx_kernel_density
 from liftlens.operators.enrich import (
     attach_arm,
-    attach_item_totals_join,
     attach_merchant,
     attach_segment,
     enrich_orders,
@@ -69,6 +68,10 @@ def _metrics(spark, d):
     return readout.customer_metrics_of(_log(spark, d), _archives(spark, d), _merchants(spark, d))
 
 
+def _gmv(spark, d):
+    return readout.gmv_per_user_of(_log(spark, d), _archives(spark, d), _merchants(spark, d))
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at a new ``path`` and return the table read back."""
     df.write.mode("errorifexists").parquet(path)
@@ -225,9 +228,7 @@ def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The amount must come from the version the full cleaning keeps, so ties on the
-    # instant are broken over all readout columns, item list included.
-    orders = _clean(spark, data_dir)
+    orders = cleaning.clean_orders(_log(spark, data_dir), columns=cleaning.AMOUNT_COLUMNS)
     return analysis.customer_lifetime_summary(orders, lifecycle.lifecycle_segments(orders))
 
 
@@ -267,7 +268,7 @@ def item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = _clean(spark, data_dir)
+    orders = _activity_orders(spark, data_dir)
     joined = attach_segment(orders, lifecycle.lifecycle_segments(orders), keep_week=True)
     return joined.select("order_id", "customer_id", "week", "customer_categorization")
 
@@ -278,14 +279,12 @@ def join_arm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = _clean(spark, data_dir)
-    return attach_item_totals_join(orders, items.item_totals(items.exploded_items(orders))).select(
-        "order_id", "items_tt"
-    )
+    return items.with_items_total(_clean(spark, data_dir)).select("order_id", "items_tt")
 
 
 def join_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
-    joined = attach_merchant(_clean(spark, data_dir), readout.distinct_rows(_merchants(spark, data_dir)))
+    orders = cleaning.clean_orders(_log(spark, data_dir), columns=cleaning.MERCHANT_COLUMNS)
+    joined = attach_merchant(orders, readout.distinct_rows(_merchants(spark, data_dir)))
     return joined.select("order_id", "merchant_id", "price_range")
 
 
@@ -318,7 +317,7 @@ def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def result_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    result = readout.readout_from_metrics(_metrics(spark, data_dir))
+    result = segmented_t_test(_gmv(spark, data_dir), metric_names=["gmv_per_user"])
     return lookup_results(result, [("new", "gmv_per_user"), ("active", "gmv_per_user")]).select(
         "customer_categorization", "metric", "mean_target", "mean_control", "t_statistic", "p_value"
     )
@@ -393,7 +392,7 @@ def weekly_segment_arm_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cap_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.cap_exceedances(_metrics(spark, data_dir))
+    return analysis.cap_exceedances(_gmv(spark, data_dir))
 
 
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,20 +402,20 @@ def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- distributions ----------------------------------------------------------------------
 
 def cohort_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readout.cohort_slice(_metrics(spark, data_dir))
+    return readout.cohort_slice(_gmv(spark, data_dir))
 
 
 def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readout.cohort_density(staged(_metrics(spark, data_dir), "metrics"))
+    return readout.cohort_density(staged(_gmv(spark, data_dir), "gmv"))
 
 
 def approx_kernel_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_kernel_density(readout.cohort_slice(staged(_metrics(spark, data_dir), "metrics")),
+    return approx_kernel_density(readout.cohort_slice(staged(_gmv(spark, data_dir), "gmv")),
                                  ["customer_categorization", "is_target"], "gmv_per_user")
 
 
 def distribution_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readout.distribution_comparison(staged(_metrics(spark, data_dir), "metrics"))
+    return readout.distribution_comparison(staged(_gmv(spark, data_dir), "gmv"))
 
 
 def density_all_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftlens.operators.cleaning import clean_orders
+from liftlens.operators.cleaning import AMOUNT_COLUMNS, clean_orders
 from liftlens.operators.density import approx_kernel_density, kernel_density
 from liftlens.operators.enrich import enrich_orders
 from liftlens.operators.lifecycle import lifecycle_segments
@@ -49,6 +49,13 @@ def customer_metrics_of(order_log: DataFrame, archives: DataFrame, merchants: Da
     return customer_metrics(enriched_orders(order_log, archives, merchants))
 
 
+def gmv_per_user_of(order_log: DataFrame, archives: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The customer metrics' ``gmv_per_user`` alone, without reading the item lists."""
+    orders = clean_orders(order_log, columns=AMOUNT_COLUMNS)
+    enriched = enrich_orders(orders, lifecycle_segments(orders), scan_archive_rows(archives), distinct_rows(merchants))
+    return customer_metrics(enriched).select("customer_categorization", "is_target", "customer_id", "gmv_per_user")
+
+
 def readout_from_metrics(metrics: DataFrame, alpha: float = 0.05) -> DataFrame:
     return flag_lift(segmented_t_test(metrics), alpha)
 
@@ -77,7 +84,7 @@ def cohort_density(metrics: DataFrame, approximate: bool = False, views=DISTRIBU
 
 def distribution_comparison(metrics: DataFrame, views=DISTRIBUTION_VIEWS) -> DataFrame:
     """Capped density curves per arm beside the uncapped readout for GMV per user."""
-    readout = readout_from_metrics(metrics)
+    readout = segmented_t_test(metrics, metric_names=["gmv_per_user"])
     lookups = lookup_results(readout, [(seg, "gmv_per_user") for seg, _ in views]).select(
         F.col("customer_categorization").alias("_seg"),
         "mean_target", "mean_control", "t_statistic", "p_value",

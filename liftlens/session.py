@@ -58,20 +58,9 @@ def fresh_work_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local file-system calls."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path
-
-
 __all__ = [
     "build_session",
     "checkpoint_root",
     "work_path",
     "fresh_work_path",
-    "local_path",
-    "is_local_path",
 ]

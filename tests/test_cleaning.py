@@ -94,7 +94,8 @@ def test_order_quarantine_gives_the_first_failing_check(spark):
 
 def test_jobs_on_narrow_columns_keep_the_versions_the_full_cleaning_keeps(spark, scratch):
     """Two versions of one order at the same instant and customer: the job amounts and
-    counts must follow the version the full cleaning keeps (ties broken by item list)."""
+    counts must follow the version the full cleaning keeps (ties broken by the time text
+    before the item list)."""
     from liftlens.plans import jobs
 
     # Made-up order versions for the test; the second has the greater item list but the
@@ -111,8 +112,8 @@ def test_jobs_on_narrow_columns_keep_the_versions_the_full_cleaning_keeps(spark,
     log.coalesce(1).write.parquet(f"{scratch}/order_log.parquet")
 
     kept = {r["order_id"]: r for r in jobs.clean_orders(spark, scratch).collect()}
-    assert kept["o1"]["order_total_amount"] == 10.0
+    assert kept["o1"]["order_total_amount"] == 90.0
     profile = jobs.customer_lifetime_summary(spark, scratch).collect()
-    assert [(r["customer_id"], r["n_orders"], r["gmv"]) for r in profile] == [("c1", 2, 15.0)]
+    assert [(r["customer_id"], r["n_orders"], r["gmv"]) for r in profile] == [("c1", 2, 95.0)]
     weeks = sorted((str(r["week"]), r["orders_by_week"]) for r in jobs.weekly_activity(spark, scratch).collect())
     assert weeks == [("2025-03-03", 1), ("2025-03-10", 1)]

@@ -57,3 +57,9 @@ def test_per_group_tables_are_broadcast_not_shuffled_by_group(spark, sf0001):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_jobs_without_item_metrics_do_not_read_item_lists(spark, sf0001):
+    for job in (jobs.join_merchant, jobs.join_segment, jobs.customer_lifetime_summary, jobs.result_lookup,
+                jobs.cohort_slice, jobs.cap_exceedances):
+        assert "items:string" not in _plan(job(spark, sf0001)), job.__name__
