@@ -61,7 +61,7 @@ def matches(text: str) -> Iterator[tuple[Span, bool]]:
     for span in _emails(text):
         yield span, True
     for m in _IP.finditer(text):
-        yield ("ip", *m.span()), all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))
+        yield ("ip", *m.span()), all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))
     for m in _CARD.finditer(text):
         digits = re.sub("[ -]", "", m[0]) if m.end() - m.start() < 64 else ""
         yield ("card", *m.span()), 13 <= len(digits) <= 19 and luhn(digits)

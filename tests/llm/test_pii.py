@@ -33,6 +33,7 @@ def test_rules_equal_plain_patterns(spark, sf001):
 def test_long_runs_stay_fast():
     for text in ("9" * 200_000, "a" * 200_000 + "@", "1 " * 100_000, "@" * 50_000, "a." * 50_000 + "1"):
         pii.base_spans(text)
+    assert pii.base_spans("0" * 5000 + "1.2.3.4") == [("ip", 0, 5007)]
 
 
 def test_viterbi_equals_brute_force():
