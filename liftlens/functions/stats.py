@@ -43,6 +43,12 @@ def student_t_two_sided_p(t: Column, dof: Column) -> Column:
     return F.when(p.isNotNull(), F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
 
 
+def normal_two_sided_p(z: Column) -> Column:
+    """Two-sided p-value of a standard normal ``z``; NULL in, NULL out."""
+    tail = F.call_function("reflect", F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), F.abs(z) / F.sqrt(F.lit(2.0)))
+    return F.when(z.isNotNull(), tail.cast("double"))
+
+
 def student_t_quantile(share: float, dof: Column) -> Column:
     """The value below which ``share`` (above 0.5) of Student's t distribution lies, by
     halving the interval that holds it; NULL below one degree of freedom."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlens.functions.text import strip_ws
-from liftlens.operators import analysis, cleaning, inference, items, lifecycle, quality
+from liftlens.operators import analysis, cleaning, cohorts, inference, items, lifecycle, quality
 from liftlens.operators.density import approx_kernel_density
 from liftlens.operators.enrich import (
     attach_arm,
@@ -253,6 +253,18 @@ def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retention_curve_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the coupon brings customers back: a test for each week after the first."""
+    activity = staged(lifecycle.weekly_activity(_activity_orders(spark, data_dir)), "activity")
+    return cohorts.retention_curve_test(activity, _assignments(spark, data_dir))
+
+
+def loyalty_offer_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when each active customer usually orders, to aim loyalty discounts."""
+    orders = cleaning.clean_orders(_log(spark, data_dir), columns=(*cleaning.MERCHANT_COLUMNS, "merchant_timezone"))
+    return cohorts.loyalty_offer_targets(orders, _segments(spark, data_dir))
+
+
 def assignment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.assignment_balance(_assignments(spark, data_dir), _activity_orders(spark, data_dir))
 
@@ -377,6 +389,13 @@ def cumulative_weekly_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.cumulative_weekly_readout(enriched, segments)
 
 
+def readout_by_first_week_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readout by first week of the customers, to tell novelty from lasting effects."""
+    enriched = readout.enriched_orders(_log(spark, data_dir), _archives(spark, data_dir),
+                                       _merchants(spark, data_dir), keep_week=True)
+    return cohorts.first_week_readout(enriched, lifecycle.weekly_activity(_activity_orders(spark, data_dir)))
+
+
 def price_band_mix_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.price_band_mix_by_arm(enriched_orders(spark, data_dir))
 

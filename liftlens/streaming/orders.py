@@ -54,7 +54,7 @@ def read_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
 # Version of the state and tables the streaming jobs keep. It is part of every job
 # folder's name, so a job never resumes state written by another version; it is raised
 # whenever the folder layout or the content of a derived table changes.
-STATE_LAYOUT = 5
+STATE_LAYOUT = 6
 
 
 def stream_dir(spark: SparkSession, name: str, *inputs: str) -> str:
