@@ -8,7 +8,7 @@ its shuffle output inside the same query.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlens.operators.cleaning import AMOUNT_COLUMNS, clean_orders
@@ -18,6 +18,7 @@ from liftlens.operators.lifecycle import lifecycle_segments
 from liftlens.operators.metrics import customer_metrics, metrics_long
 from liftlens.operators.ttest import flag_lift, lookup_results, segmented_t_test
 from liftlens.sources.archives import scan_archive_rows
+from liftlens.sources.files import load_datasets, register_views
 
 # The two distribution views of the readout: segment and GMV-per-user cap.
 DISTRIBUTION_VIEWS = (("new", 100.0), ("active", 500.0))
@@ -29,13 +30,18 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def assignment_rows(assignments: DataFrame) -> DataFrame:
+    """Distinct (customer, arm) rows from archives, or from rows that are already unpacked."""
+    return scan_archive_rows(assignments) if "content" in assignments.columns else distinct_rows(assignments)
+
+
 def prepared_inputs(order_log: DataFrame, archives: DataFrame, merchants: DataFrame,
                     extra_columns: tuple[str, ...] = ()):
     """Cleaned orders, lifecycle segments, assignments and distinct merchants."""
     orders = clean_orders(order_log, extra_columns=extra_columns)
     segments = lifecycle_segments(orders.select("customer_id", "items", "merchant_id",
                                                 "order_created_at", "order_id", "order_total_amount"))
-    assignments = scan_archive_rows(archives)
+    assignments = assignment_rows(archives)
     return orders, segments, assignments, distinct_rows(merchants)
 
 
@@ -52,7 +58,7 @@ def customer_metrics_of(order_log: DataFrame, archives: DataFrame, merchants: Da
 def gmv_per_user_of(order_log: DataFrame, archives: DataFrame, merchants: DataFrame) -> DataFrame:
     """The customer metrics' ``gmv_per_user`` alone, without reading the item lists."""
     orders = clean_orders(order_log, columns=AMOUNT_COLUMNS)
-    enriched = enrich_orders(orders, lifecycle_segments(orders), scan_archive_rows(archives), distinct_rows(merchants))
+    enriched = enrich_orders(orders, lifecycle_segments(orders), assignment_rows(archives), distinct_rows(merchants))
     return customer_metrics(enriched).select("customer_categorization", "is_target", "customer_id", "gmv_per_user")
 
 
@@ -66,6 +72,17 @@ def experiment_readout(order_log: DataFrame, archives: DataFrame, merchants: Dat
     return readout_from_metrics(customer_metrics_of(order_log, archives, merchants), alpha)
 
 
+def readout_of_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The readout straight from the export files ``order``, ``restaurant``, ``consumer`` and
+    ``ab_test_ref``, in any format that their suffixes name.
+
+    Registers them as views of those names, ``order`` cleaned.
+    """
+    tables = load_datasets(spark, paths)
+    register_views({**tables, "order": clean_orders(tables["order"])})
+    return experiment_readout(tables["order"], tables["ab_test_ref"], tables["restaurant"])
+
+
 def cohort_slice(metrics: DataFrame, views=DISTRIBUTION_VIEWS, arms=ARMS) -> DataFrame:
     """GMV per user of each view's segment and arm at or below the view's cap."""
     cond = None

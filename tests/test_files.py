@@ -74,3 +74,18 @@ def test_exports_read_back_as_the_landed_rows(spark, exports):
 
     arms = {tuple(r) for r in spark.table("ab_test_ref").collect()}
     assert arms == {tuple(r) for r in jobs.scan_assignment_archives(spark, str(src)).collect()}
+
+
+def test_readout_from_export_files_equals_that_of_the_landed_tables(spark, exports):
+    from liftlens.plans import readout
+
+    src, paths = exports
+    got = readout.readout_of_exports(spark, paths)
+    assert spark.table("order").count() == spark.table("order").select("order_id").distinct().count()
+    content = _rows(src / "assignment_archives.parquet", ["path"])[0]["path"]
+    log, archives, merchants = (spark.read.parquet(str(src / f"{t}.parquet")) for t in ("order_log", "assignment_archives", "merchants"))
+    want = readout.experiment_readout(log, archives.filter(archives.path == content), merchants)
+    key = lambda r: (str(r["customer_categorization"]), r["metric"])
+    for a, b in zip(sorted(got.collect(), key=key), sorted(want.collect(), key=key), strict=True):
+        assert key(a) == key(b) and (a.n_target, a.n_control, a.is_lift) == (b.n_target, b.n_control, b.is_lift)
+        assert (a.mean_target, a.mean_control, a.p_value) == pytest.approx((b.mean_target, b.mean_control, b.p_value), rel=1e-9)

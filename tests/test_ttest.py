@@ -131,3 +131,52 @@ def test_readout_matches_brute_force_on_real_metrics(spark, sf001):
         if p is not None:
             assert r["p_value"] == pytest.approx(p, abs=1e-9), key
             assert r["is_lift"] is (p <= 0.05 and t > 0), key
+
+
+def test_arm_summary_matches_brute_force(spark, sf001):
+    from statistics import mean, stdev
+
+    from liftlens.plans import jobs
+
+    values = {}
+    for r in jobs.customer_metrics_long(spark, sf001).collect():
+        own = values.setdefault((r.customer_categorization, r.metric), {"target": [], "control": []})
+        if r.value is not None and r.is_target in own:
+            own[r.is_target].append(r.value)
+    got = {(r.customer_categorization, r.metric): r for r in jobs.arm_summary(spark, sf001).collect()}
+    assert set(got) == set(values)
+    for key, own in values.items():
+        for arm, v in own.items():
+            assert got[key][f"n_{arm}"] == len(v)
+            assert got[key][f"mean_{arm}"] == (pytest.approx(mean(v), rel=1e-9) if v else None)
+            assert got[key][f"sd_{arm}"] == (pytest.approx(stdev(v), rel=1e-9, abs=1e-9) if len(v) > 1 else None)
+
+
+@pytest.mark.parametrize(("job", "column", "out"), [("t_test_by_platform", "origin_platform", "platform"),
+                                                    ("t_test_by_state", "delivery_address_state", "state")])
+def test_t_tests_by_order_attribute_match_brute_force(spark, sf001, job, column, out):
+    from liftlens.plans import jobs, readout
+
+    tables = [spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("order_log", "assignment_archives", "merchants")]
+    groups = {}
+    for r in readout.enriched_orders(*tables, extra_columns=(column,)).collect():
+        name = r[column] if r[column] is None else r[column].strip().upper()
+        groups.setdefault((name, r.is_target, r.customer_id), []).append(r)
+    metrics = []
+    for (name, arm, _), rows in groups.items():
+        ids = {r.order_id for r in rows} - {None}
+        amounts = [r.order_total_amount for r in rows if r.order_total_amount is not None]
+        items = [r.items_tt for r in rows if r.items_tt is not None]
+        low = {r.order_id for r in rows if r.order_id is not None and r.price_range in ("1", "2", "3")}
+        high = {r.order_id for r in rows if r.order_id is not None and r.price_range in ("4", "5")}
+        metrics.append({"customer_categorization": name, "is_target": arm, "gmv_per_user": sum(amounts) if amounts else None,
+                        "aov": sum(amounts) / len(ids) if amounts and ids else None, "freq": len(ids),
+                        "items_per_order": sum(items) / len(ids) if items and ids else None,
+                        "freq_low_price_range": len(low), "freq_high_price_range": len(high)})
+    want = _brute_force_readout(metrics)
+    got = {(r[out], r.metric): r for r in getattr(jobs, job)(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for key, (n1, n0, m1, m0, t, dof, _) in want.items():
+        assert (got[key].n_target, got[key].n_control, got[key].dof) == (n1, n0, dof), key
+        assert (got[key].mean_target, got[key].mean_control) == pytest.approx((m1, m0), abs=1e-5), key
+        assert got[key].t_statistic == (None if t is None else pytest.approx(t, rel=1e-4, abs=1e-4)), key
