@@ -28,6 +28,7 @@ class WordMemory(dict):
         if WordMemory._active is not self:
             if WordMemory._active is not None:
                 WordMemory._active.clear()
+                pa.default_memory_pool().release_unused()
             WordMemory._active = self
         return self
 
