@@ -6,7 +6,9 @@
 2. Texts with equal sets form a class; only its smallest id goes on.
 3. Bands of five registers file similar classes in common buckets. Each class is compared
    with the smallest of its bucket: a joint likelihood over all registers estimates their
-   similarity, and classes that are not clearly unlike end in one family.
+   similarity, and classes that are not clearly unlike end in one family. The classes of a
+   bucket that its smallest one does not closely resemble are compared with each other, so
+   that copies meet however many half-similar texts share their buckets.
 4. Within each family the intersections of all whole sets are counted exactly, large
    families in blocks over many tasks. Only a spanning forest of the links leaves a task.
 
@@ -16,7 +18,7 @@ Two sets at a similarity of 0.85 miss every common band with a chance below 1 in
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,9 @@ BANDS, BAND_REGISTERS = 30, 5
 REGISTERS = BANDS * BAND_REGISTERS
 BASE, RATE, TOP = 1.001, 20.0, 65534
 SURELY_UNLIKE = 0.4
+#: Sketches misjudge a similarity by more than this with a chance below 1 in 100 million.
+ERROR = 0.25
+BLOCK_SKETCHES = 2048
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 1 << 21
 CACHED_WORDS = 300_000
 _random = np.random.default_rng(2024)
@@ -104,30 +109,89 @@ def sketch(docs: DataFrame, id_column: str, text_column: str, size: int) -> Data
 
 
 def bucket_pairs(classes: DataFrame) -> DataFrame:
-    """Distinct pairs of each class with the smallest one of any of its buckets."""
+    """Each class with the smallest one of any of its buckets (``hub``) and the ``keys`` of the
+    buckets that this one leads."""
     width = 2 * BAND_REGISTERS
     keys = F.array(*[F.xxhash64(F.lit(k), F.substring("sketch", k * width + 1, width)) for k in range(BANDS)])
     filed = classes.select("rep", F.explode(keys).alias("key"))
     hubs = filed.groupBy("key").agg(F.min("rep").alias("hub"), F.max("rep").alias("other")).filter("hub <> other").drop("other")
-    return join_skewed(filed, hubs, "key").filter("rep <> hub").select("rep", "hub").distinct()
+    return join_skewed(filed, hubs, "key").filter("rep <> hub").groupBy("rep", "hub").agg(F.collect_list("key").alias("keys"))
 
 
-def likely_pairs(pairs: DataFrame, classes: DataFrame, least: float = SURELY_UNLIKE) -> DataFrame:
-    """The pairs whose sketches put their similarity at ``least`` or more, as edges."""
+def estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``pairs`` with the similarity that their sketches suggest (``alike``)."""
     own = classes.select("rep", "sketch", "n_shingles")
     hub = classes.select(F.col("rep").alias("hub"), F.col("sketch").alias("hub_sketch"), F.col("n_shingles").alias("hub_n"))
     joined = join_skewed(join_skewed(pairs, hub, "hub"), own, "rep")
-    schema = pairs.select(F.col("rep").alias("a"), F.col("hub").alias("b")).schema
+    schema = pairs.select("rep", "hub", "keys", F.lit(0.0).alias("alike")).schema
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("sketch", "hub_sketch"))
                 n, m = (batch.column(c).to_numpy() for c in ("n_shingles", "hub_n"))
-                likely = pa.array(similarity(a, b, n, m) >= least)
-                yield pa.RecordBatch.from_arrays([batch.column("rep"), batch.column("hub")], names=["a", "b"]).filter(likely)
+                kept = [batch.column(c) for c in ("rep", "hub", "keys")]
+                yield pa.RecordBatch.from_arrays([*kept, pa.array(similarity(a, b, n, m))], names=["rep", "hub", "keys", "alike"])
 
-    return joined.select("rep", "hub", "sketch", "hub_sketch", "n_shingles", "hub_n").mapInArrow(keep, schema)
+    return joined.select("rep", "hub", "keys", "sketch", "hub_sketch", "n_shingles", "hub_n").mapInArrow(judge, schema)
+
+
+def agreeing(sketches: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """A spanning forest of the pairs that agree in a share of ``least`` of their registers."""
+    forest, new = [], np.arange(len(sketches))
+    while len(new) > 1:
+        open_, new, rest = [new[0]], new[1:], sketches[new[1:]]
+        while open_ and len(new):
+            x = open_.pop()
+            near = np.count_nonzero(rest == sketches[x], axis=1) >= least * REGISTERS
+            if near.any():
+                forest += [(int(x), int(y)) for y in new[near]]
+                open_ += list(new[near])
+                new, rest = new[~near], rest[~near]
+    return forest
+
+
+def in_block_pairs(rows: DataFrame, whole: str, groups: int) -> DataFrame:
+    """``rows`` dealt to tasks (``task_group``, ``low``, ``high``) so that any two with the same
+    ``whole`` meet. Small wholes share a task; a ``block`` of a large one, which has several
+    ``blocks``, meets each other block in one."""
+    other = F.explode(F.when(F.col("blocks") > 1, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(F.lit(0).cast("long"))))
+    group = F.when(F.col("blocks") > 1, F.xxhash64(whole)).otherwise(F.pmod(F.xxhash64(whole), F.lit(groups)))
+    return rows.select("*", other.alias("other")).select(
+        *[c for c in rows.columns if c not in ("block", "blocks")],
+        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), group.alias("task_group"))
+
+
+def links_by_whole(table: pa.Table, id_column: str, whole: str, content: str, link: Callable[[list[bytes]], list[tuple[int, int]]]) -> pa.Table:
+    """The edges that ``link`` finds among the contents of each whole, as ids ``a`` and ``b``."""
+    ids, wholes, contents = (table.column(c).to_pylist() for c in (id_column, whole, content))
+    members: dict = {}
+    for i, w in enumerate(wholes):
+        members.setdefault(w, []).append(i)
+    pairs = [(ids[rows[x]], ids[rows[y]]) for rows in members.values() for x, y in link([contents[i] for i in rows])]
+    kind = table.schema.field(id_column).type
+    return pa.table({"a": pa.array([x for x, _ in pairs], kind), "b": pa.array([y for _, y in pairs], kind)})
+
+
+def links_among_rest(met: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Edges that connect likely copies among the classes of a bucket that its smallest one
+    does not closely resemble.
+
+    A class that it does resemble needs no more: copies of that class are still similar
+    enough to the smallest one to be in its family.
+    """
+    settled = SURELY_UNLIKE + 1 - percent / 100 + ERROR
+    rest = met.filter(F.col("alike") < settled).select("rep", F.explode("keys").alias("key"))
+    blocks = rest.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key", F.ceil(F.col("n") / BLOCK_SKETCHES).alias("blocks"))
+    dealt = stage(join_skewed(rest, blocks, "key").select("rep", "key", "blocks", F.pmod(F.xxhash64("rep", F.lit(1)), F.col("blocks")).alias("block")), "bucket-rest")
+    groups = max(1, dealt.count() // (4 * BLOCK_SKETCHES))
+    placed = in_block_pairs(join_skewed(dealt, classes.select("rep", "sketch"), "rep"), "key", groups)
+    schema = placed.select(F.col("rep").alias("a"), F.col("rep").alias("b")).schema
+
+    def link(sketches: list[bytes]) -> list[tuple[int, int]]:
+        return agreeing(np.frombuffer(b"".join(sketches), np.uint16).reshape(-1, REGISTERS), percent / 100 - ERROR)
+
+    return placed.groupBy("task_group", "low", "high").applyInArrow(lambda table: links_by_whole(table, "rep", "key", "sketch", link), schema)
 
 
 def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -174,26 +238,13 @@ def exact_links(docs: DataFrame, families: DataFrame, classes: DataFrame, size:
     groups = max(1, dealt.count() // 256)
     texts = docs.join(broadcast_if_small(dealt.withColumnRenamed("doc_id", "_id")), F.col("doc_id") == F.col("_id")).drop("_id")
     sets = map_texts(texts, "text", lambda batch: {"hashes": [shingles(t, size).tobytes() for t in batch]}, "hashes binary")
-    # Small families share a task; a block of a large one meets each other block in one.
-    other = F.explode(F.when(F.col("blocks") > 1, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(F.lit(0).cast("long"))))
-    placed = sets.select("*", other.alias("other")).select(
-        "doc_id", "component", "hashes", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        F.when(F.col("blocks") > 1, F.xxhash64("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(groups))).alias("family_group"))
+    placed = in_block_pairs(sets, "component", groups)
     schema = placed.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).schema
 
-    def compare(table: pa.Table) -> pa.Table:
-        ids, family, hashes = (table.column(c).to_pylist() for c in ("doc_id", "component", "hashes"))
-        by_family: dict = {}
-        for i, f in enumerate(family):
-            by_family.setdefault(f, []).append(i)
-        pairs = []
-        for rows in by_family.values():
-            found = linked([np.frombuffer(hashes[i], np.uint64) for i in rows], percent)
-            pairs += [(ids[rows[x]], ids[rows[y]]) for x, y in found]
-        kind = table.schema.field("doc_id").type
-        return pa.table({"a": pa.array([x for x, _ in pairs], kind), "b": pa.array([y for _, y in pairs], kind)})
+    def link(hashes: list[bytes]) -> list[tuple[int, int]]:
+        return linked([np.frombuffer(h, np.uint64) for h in hashes], percent)
 
-    return placed.groupBy("family_group", "low", "high").applyInArrow(compare, schema)
+    return placed.groupBy("task_group", "low", "high").applyInArrow(lambda table: links_by_whole(table, "doc_id", "component", "hashes", link), schema)
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -209,7 +260,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     usable = sketches.filter("n_shingles > 0 and doc_id is not null")
     classes = stage(usable.groupBy("set_digest").agg(
         F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "classes")
-    families = connected_components(likely_pairs(bucket_pairs(classes), classes))
+    met = stage(estimated(bucket_pairs(classes), classes), "bucket-pairs")
+    likely = met.filter(F.col("alike") >= SURELY_UNLIKE).select(F.col("rep").alias("a"), F.col("hub").alias("b"))
+    families = connected_components(likely.unionByName(links_among_rest(met, classes, percent)))
     named = docs.select(F.col(id_column).alias("doc_id"), utf8(text_column).alias("text"))
     links = connected_components(exact_links(named, families, classes, size, percent))
     heads = classes.select("set_digest", "rep").join(

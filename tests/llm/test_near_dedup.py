@@ -64,6 +64,17 @@ def test_copies_among_many_texts_that_share_a_passage(spark):
     assert {d: c for d, c in got.items() if c != d} == {10_000 + k: 799 - k for k in range(20)}
 
 
+def test_copies_whose_buckets_are_led_by_other_texts(spark):
+    """For each band, a text with a smaller id holds just the words that fill the band."""
+    words = [f"w{k}" for k in range(400)]
+    filling = np.array([near_dedup.registers(near_dedup.shingles(w.encode(), 1)) for w in words]).argmax(axis=0)
+    rows = [(k, " ".join(words[w] for w in sorted(set(band)))) for k, band in enumerate(filling.reshape(near_dedup.BANDS, -1))]
+    rows += [(100, " ".join(words)), (101, " ".join(words[30:])), (102, " ".join(words[:350] + ["new"]))]
+    got = {tuple(r) for r in near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=1).collect()}
+    assert got == brute_force(rows, 1, 80)
+    assert {r[2] for r in got if r[0] >= 100} == {100}
+
+
 def test_landed_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.collect()]
