@@ -7,8 +7,9 @@
 2. Each window gets a 128-bit SimHash. Items are filed under each 16-bit block of their own
    fingerprint with up to three bits changed: two fingerprints that differ in at most 31
    bits agree so in at least one of eight blocks.
-3. Candidates are verified on the shingles themselves: weighted Jaccard similarity, in which
-   a shingle that several items share weighs less.
+3. Candidates are verified on the shingles themselves by the larger of two Jaccard
+   similarities: the plain one, and one in which a shingle that several items share weighs
+   less and a shingle foreign to the item weighs as much as the item's average one.
 
 Passages at a similarity of exactly 0.8 stay within the radius with a chance above 99.8
 percent, closer ones practically always. Everything here is DataFrame functions.
@@ -123,10 +124,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: st
     def total(keys: Column) -> Column:
         return F.aggregate(keys, F.lit(0.0), lambda sum_, h: sum_ + F.element_at("weights", h))
 
-    own = F.array_distinct("own")
-    common = total(F.array_intersect(own, F.map_keys("weights")))
-    union = total(F.map_keys("weights")) + F.size(F.array_except(own, F.map_keys("weights")))
-    best = F.struct((common / union).alias("similarity"), (-F.col("first_word")).alias("place"), (F.size("own") + SHINGLE_WORDS - 1).alias("n_words"), "distance")
+    own, known = F.array_distinct("own"), F.array_distinct("hashes")
+    common = F.array_intersect(own, known)
+    union = F.size(known) + F.size(own) - F.size(common)
+    weighted = total(common) / (total(known) * union / F.size(known))
+    similarity = F.greatest(F.size(common) / union, weighted)
+    best = F.struct(similarity.alias("similarity"), (-F.col("first_word")).alias("place"), (F.size("own") + SHINGLE_WORDS - 1).alias("n_words"), "distance")
     verified = pairs.select("doc_id", "item_id", best.alias("best")).filter(F.col("best.similarity") >= least)
     return verified.groupBy("doc_id", "item_id").agg(F.max("best").alias("best")).select(
         "doc_id", "item_id", "best.similarity", (-F.col("best.place")).alias("first_word"), "best.n_words", "best.distance")

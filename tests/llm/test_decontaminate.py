@@ -40,6 +40,21 @@ def test_edited_passages(spark):
     assert all(r.similarity >= 0.8 for r in found)
 
 
+def test_edited_passages_of_items_that_share_text(spark):
+    # Made-up words stand for the benchmark and the documents around it.
+    rng = random.Random(6)
+    text = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
+    twice, preamble = text(60), text(40)
+    items = [(1, twice), (2, twice), (3, text(60)), (3, text(60))] + [(i, preamble + text(20)) for i in range(10, 15)]
+    held = [(1, twice), (3, items[3][1]), (10, items[4][1])]
+    rows = [(i, " ".join(text(30) + item[:50] + ["changed"] + item[51:] + text(30))) for i, item in held]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in find_benchmark_passages(docs, benchmark).collect()}
+    assert found.keys() == {(1, 1), (1, 2), (3, 3), (10, 10)}
+    assert all(0.8 <= s < 1 for s in found.values())
+
+
 def test_odd_rows(spark):
     passage = "one two three four five six seven eight nine ten"
     rows = [(1, None, "a"), (2, "", "b"), (3, passage, "c"), (3, passage, "c"), (None, passage, "d"), (4, "one two three", None), (5, f"{passage}. " * 4000, "e")]
