@@ -9,6 +9,8 @@ Spark's own forest.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -33,16 +35,35 @@ COMMON_WORD_TEXTS = 3
 FEATURES = ["length", "changes", "distinct", "digits", "dictionary", "path_depth", "harmless_path", "secret_before", "harmless_before", "assigned"]
 
 
+def _places(pattern: str, value: Callable[[Column], Column]) -> Column:
+    """``secret`` and ``start`` (from 0) of every match in ``text``. ``value`` takes the secret
+    from a match, which ends with it."""
+    gaps, matches = F.split("text", pattern, -1), F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    found = F.arrays_zip(F.slice(gaps, 1, F.size(matches)).alias("gap"), matches.alias("match"))
+    empty = F.array().cast("array<struct<secret:string,start:int>>")
+
+    def add(done: Column, next_: Column) -> Column:
+        end = done["end"] + F.length(next_["gap"]) + F.length(next_["match"])
+        secret = value(next_["match"])
+        place = F.struct(secret.alias("secret"), (end - F.length(secret)).alias("start"))
+        return F.struct(end.alias("end"), F.concat(done["places"], F.array(place)).alias("places"))
+
+    # Most texts hold no match: they are not searched again for the gaps.
+    places = F.aggregate(found, F.struct(F.lit(0).alias("end"), empty.alias("places")), add, lambda done: done["places"])
+    return F.when(F.size(matches) > 0, places).otherwise(empty)
+
+
 def candidates(docs: DataFrame, id_column: str, text_column: str, path_column: str | None) -> DataFrame:
-    """Distinct candidates of each row: ``doc_id``, ``path``, ``secret``, ``start`` (its first
-    place, from 0) and the text ``before`` it."""
+    """Every place of a candidate in each row: ``doc_id``, ``path``, ``secret``, ``start`` (from
+    0), the text ``before`` it, and ``value`` (equal for the places of a secret in one text)."""
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     path = F.coalesce(F.col(path_column).cast("string"), F.lit("")) if path_column else F.lit("")
-    found = F.array_distinct(F.concat(F.regexp_extract_all("text", F.lit(LONG_TOKEN), F.lit(0)), F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(1))))
+    found = F.array_union(_places(LONG_TOKEN, lambda match: match), _places(ASSIGNED, lambda match: F.regexp_extract(match, ASSIGNED, 1)))
     rows = docs.select(F.col(id_column).alias("doc_id"), path.alias("path"), text.alias("text"))
-    each = rows.withColumn("secret", F.explode(found)).withColumn("start", F.instr("text", F.col("secret")) - 1)
+    each = rows.withColumn("text_key", F.xxhash64("path", "text")).withColumn("place", F.explode(found)).select("*", "place.*")
     first = F.greatest(F.col("start") - CONTEXT, F.lit(0))
-    return each.select("doc_id", "path", "secret", "start", F.substring("text", first + 1, F.col("start") - first).alias("before"))
+    return each.select("doc_id", "path", "secret", "start", F.substring("text", first + 1, F.col("start") - first).alias("before"),
+                       F.struct("text_key", "secret").alias("value"))
 
 
 def _letters(text: Column) -> Column:
@@ -87,15 +108,17 @@ def fit_forest(findings: DataFrame, dictionary: DataFrame, trees: int = 40, dept
 
 def scan_secrets(docs: DataFrame, findings: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  path_column: str | None = None, least: float = 0.5) -> DataFrame:
-    """Every candidate in ``docs``: ``doc_id``, ``secret``, ``start`` (character of its first
-    place, from 0), ``score`` (0 to 1) and ``is_secret`` (``score`` >= ``least``).
+    """Every place of a candidate in ``docs``: ``doc_id``, ``secret``, ``start`` (its character,
+    from 0), ``score`` of the place (0 to 1) and ``is_secret``.
 
-    A value that stands several times in a text is reported once. Null texts hold nothing;
-    a null path counts as empty; repeated rows give repeated findings.
+    A value is secret at all its places in a text if any of them has a ``score`` of ``least``
+    or more. Null texts hold nothing; a null path counts as empty; repeated rows give
+    repeated findings.
     """
     found = stage(candidates(docs, id_column, text_column, path_column), "secret-candidates")
     both = found.select("secret").unionByName(findings.select("secret"))
     dictionary = stage(corpus_words(docs, text_column, both), "corpus-words")
     scored = fit_forest(findings, dictionary).transform(describe(found, dictionary))
-    score = vector_to_array("probability")[1]
-    return scored.select("doc_id", "secret", "start", score.alias("score"), (score >= least).alias("is_secret"))
+    judged = stage(scored.select("doc_id", "secret", "start", "value", vector_to_array("probability")[1].alias("score")), "secret-scores")
+    highest = judged.groupBy("value").agg(F.max("score").alias("highest"))
+    return join_skewed(judged, highest, "value").select("doc_id", "secret", "start", "score", (F.col("highest") >= least).alias("is_secret"))

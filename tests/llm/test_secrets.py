@@ -27,10 +27,21 @@ def test_false_positives_are_removed(spark):
     assert all(texts[r.doc_id][r.start:].startswith(r.secret) for r in found)
 
 
+def test_every_place_is_judged(spark):
+    # Made-up values: each stands first in a harmless place, then in a telling one.
+    gap = " and then é some more plain words follow until the next place comes "
+    texts = [f'see commit {hexes(3000 + k)}{gap}token = "{hexes(3000 + k)}" then' for k in range(20)]
+    texts += [f"see commit {hexes(4000 + k)}{gap}commit {hexes(4000 + k)}" for k in range(20)] + [f"inabc123in{gap}password=abc123"]
+    found = scan_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), findings(spark)).collect()
+    places = {(r.doc_id, r.start) for r in found}
+    assert len(found) == 81 and places == {(d, i) for d, t in enumerate(texts[:40]) for i in (11, t.rindex(hexes(3000 + d if d < 20 else 3980 + d)))} | {(40, texts[40].rindex("abc123"))}
+    assert all(r.is_secret == (r.doc_id < 20) for r in found if r.doc_id < 40)
+
+
 def test_odd_rows(spark):
     token = f'key: "{hexes(1)}"'
     rows = [(1, None, None), (2, "", "a"), (3, token, "a"), (3, token, "a"), (None, token + " " + token, None), (4, "x" * 300_000 + " " + token, "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, secret string")
     found = scan_secrets(docs, findings(spark), path_column="secret").collect()
-    assert sorted(str(r.doc_id) for r in found) == ["3", "3", "4", "None"]
+    assert sorted(str(r.doc_id) for r in found) == ["3", "3", "4", "None", "None"]
     assert scan_secrets(docs.limit(0), findings(spark)).count() == 0
