@@ -31,7 +31,7 @@ CONTEXT = 48
 SECRET_WORDS = r"(?i)(pass(word|wd)?|secret|token|api.?key|credential|auth|private)"
 HARMLESS_WORDS = r"(?i)(sha\d*|md5|hash|checksum|digest|commit|uuid|version|revision|example|placeholder|isbn|order|invoice)"
 HARMLESS_PATHS = r"(?i)(test|example|sample|fixture|mock|doc|readme|lock)"
-COMMON_WORD_TEXTS = 3
+COMMON_WORD_TEXTS, COMMON_WORD_SHARE = 3, 1e-4
 FEATURES = ["length", "changes", "distinct", "digits", "dictionary", "path_depth", "harmless_path", "secret_before", "harmless_before", "assigned"]
 
 
@@ -71,11 +71,19 @@ def _letters(text: Column) -> Column:
 
 
 def corpus_words(docs: DataFrame, text_column: str, found: DataFrame) -> DataFrame:
-    """Letter runs of the candidates that stand as words in at least three texts (``word``)."""
+    """Letter runs of the candidates that stand as words in enough different texts (``word``):
+    in a share of ``COMMON_WORD_SHARE``, and in ``COMMON_WORD_TEXTS`` at least."""
     wanted = found.select(F.explode(_letters(F.col("secret"))).alias("word")).distinct()
-    used = docs.select(F.explode(F.split(F.lower(F.col(text_column).cast("string")), r"[\s.,;:!?()]+")).alias("word"))
-    counts = used.join(broadcast_if_small(stage(wanted, "letter-runs")), "word", "left_semi").groupBy("word").count()
-    return counts.filter(F.col("count") >= COMMON_WORD_TEXTS).select("word")
+    texts = docs.select(F.col(text_column).cast("string").alias("text")).filter("text is not null").withColumn("text_key", F.xxhash64("text"))
+    copies = stage(texts.groupBy("text_key").count(), "text-copies")
+    least = max(COMMON_WORD_TEXTS, COMMON_WORD_SHARE * copies.count())
+    # Only texts with copies need their key to be counted once.
+    copied = stage(copies.filter("count > 1").select(F.col("text_key").alias("copied")), "copied-texts")
+    keyed = texts.join(broadcast_if_small(copied), F.col("text_key") == F.col("copied"), "left")
+    used = keyed.select("copied", F.explode(F.array_distinct(F.split(F.lower("text"), r"[\s.,;:!?()]+"))).alias("word"))
+    known = used.join(broadcast_if_small(stage(wanted, "letter-runs")), "word", "left_semi")
+    counts = known.groupBy("word").agg((F.count(F.when(F.col("copied").isNull(), 1)) + F.countDistinct("copied")).alias("texts"))
+    return counts.filter(F.col("texts") >= least).select("word")
 
 
 def describe(found: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from liftlens.llm.secrets import scan_secrets
+from liftlens.llm.secrets import corpus_words, scan_secrets
 
 
 def hexes(k):
@@ -38,6 +38,15 @@ def test_every_place_is_judged(spark):
     assert all(r.is_secret == (r.doc_id < 20) for r in found if r.doc_id < 40)
 
 
+def test_corpus_words_stand_in_several_texts(spark):
+    found = spark.createDataFrame([("often-thrice-copied-common",)], "secret string")
+    texts = ["thrice thrice thrice"] + ["copied row"] * 5 + [f"often {k}" for k in range(3)] + [f"common {k}" for k in range(5)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.word for r in corpus_words(docs, "text", found).collect()} == {"often", "common"}
+    many = docs.unionByName(spark.range(40_000).selectExpr("concat('text ', id) as text"))
+    assert {r.word for r in corpus_words(many, "text", found).collect()} == {"common"}
+
+
 def test_odd_rows(spark):
     token = f'key: "{hexes(1)}"'
     rows = [(1, None, None), (2, "", "a"), (3, token, "a"), (3, token, "a"), (None, token + " " + token, None), (4, "x" * 300_000 + " " + token, "a")]
