@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlens.llm import decontaminate, exact_dedup, licenses, near_dedup, packing, pii, quality, url_filter, warc
+from liftlens.llm import decontaminate, exact_dedup, licenses, near_dedup, packing, pii, prefix_tokens, quality, resampling, url_filter, warc
 from liftlens.session import fresh_work_path
 from liftlens.sources.tables import source_path
 
@@ -101,3 +101,20 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *[count(kind) for kind in pii.KINDS], F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, limit: int = 2048) -> DataFrame:
+    """Tokens of every document and whether they exceed ``limit``, read from its prefix counts.
+
+    ``tokenizer_path`` defaults as in ``packed_sequences``.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
+    total = prefix_tokens.total_tokens(F.col("prefix_tokens")).cast("long")
+    counted = prefix_tokens.count_prefixes(docs, path).select("doc_id", "n_bytes", total.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are distributed as in the benchmark."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
