@@ -28,6 +28,7 @@ from liftlens.plans import readout
 from liftlens.session import fresh_work_path
 from liftlens.sources.archives import archive_member_inventory as member_inventory_op
 from liftlens.sources.archives import scan_archive_rows
+from liftlens.sources.exports import write_exports
 from liftlens.sources.feed import parse_feed, quarantine_feed, split_feed
 from liftlens.sources.schemas import ORDER_COLUMNS
 from liftlens.sources.tables import read_source
@@ -328,6 +329,17 @@ def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(result.coalesce(1), fresh_work_path(spark, "experiment_readout"))
 
 
+def exports_to_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readout from compressed export files alone.
+
+    The four sources are written as exports first; everything after that reads only these
+    files. Registers ``order`` (cleaned), ``consumer``, ``restaurant`` and ``ab_test_ref``.
+    """
+    tables = [read_source(spark, data_dir, name) for name in ("order_log", "consumers", "merchants", "assignment_archives")]
+    paths = write_exports(*tables, fresh_work_path(spark, "exports"))
+    return write_table(readout.readout_of_exports(spark, paths).coalesce(1), fresh_work_path(spark, "exports_to_readout"))
+
+
 def result_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     result = segmented_t_test(_gmv(spark, data_dir), metric_names=["gmv_per_user"])
     return lookup_results(result, [("new", "gmv_per_user"), ("active", "gmv_per_user")]).select(

@@ -3,7 +3,8 @@
 Each input row holds one archive (``path, modification_time, length, content``), the
 shape Spark's ``binaryFile`` source produces. Archives are unpacked inside executor tasks
 with ``mapInPandas``; nothing is sent through the Spark driver. Work is parallel across
-archives, and each task emits bounded Arrow batches however large its archive is.
+archives. A task decompresses members line by line and emits bounded Arrow batches, so it
+holds the compressed archive but never an unpacked member, however large.
 
 Member rules:
 
@@ -11,7 +12,9 @@ Member rules:
   zero-byte members and members with a header but no data line add no rows;
 * columns are matched by header name, not by position; a member lacking
   ``customer_id`` or ``is_target`` gives NULL there;
-* values stay text exactly as written; an empty field is NULL; LF and CRLF end lines.
+* values stay text exactly as written; an empty field is NULL; LF and CRLF end lines;
+* a record is one line. Fields may be quoted, but a quote that is not closed on its line is
+  an ordinary character, so it never swallows the lines that follow.
 """
 
 from __future__ import annotations
@@ -40,68 +43,59 @@ def _member_reader(columns: list[str], encoding: str, batch_rows: int, inventory
         import csv
         import io
         import tarfile
-
-        def classify(member, data):
-            name = member.name.rsplit("/", 1)[-1]
+        from itertools import chain
+
+        def fields(line):
+            if '"' in line:
+                try:
+                    return next(csv.reader([line], strict=True))
+                except csv.Error:
+                    pass
+            return line.split(",")
+
+        def text_lines(tar, member):
+            """The non-empty lines after the header line, which comes first in any case."""
+            with io.TextIOWrapper(tar.extractfile(member), encoding, newline="\n") as text:
+                for n, line in enumerate(text):
+                    line = line.removesuffix("\n").removesuffix("\r")
+                    if line or not n:
+                        yield line
+
+        def rows(path, tar, member):
+            base = member.name.rsplit("/", 1)[-1]
+            kind, lines, first = "csv", iter(()), None
             if member.isdir():
-                return "directory"
-            if name.startswith("._"):
-                return "sidecar"
-            if member.size == 0 or not data:
-                return "empty"
-            return "text"
-
-        def data_lines(text):
-            lines = [ln[:-1] if ln.endswith("\r") else ln for ln in text.split("\n")]
-            return lines[1:]
-
-        # The csv module ends a row at any carriage return, so those within a line are
-        # set aside while it parses. Latin-1 text never holds the character that stands in.
-        inner_cr = "\ue00d"
-
-        def text_lines(text):
-            for ln in text.split("\n"):
-                yield ln.removesuffix("\r").replace("\r", inner_cr) + "\n"
+                kind = "directory"
+            elif base.startswith("._"):
+                kind = "sidecar"
+            elif member.size == 0 or not member.isfile():
+                kind = "empty"
+            else:
+                lines = text_lines(tar, member)
+                header = [h.strip() for h in fields(next(lines))]
+                first = next(lines, None)
+                kind = "header_only" if first is None else "csv"
+            if inventory:
+                yield path, member.name, kind, int(member.size), 1 + sum(1 for _ in lines) if kind == "csv" else None
+            elif kind == "csv":
+                index = {h: i for i, h in reversed(list(enumerate(header)))}
+                picks = [index.get(c, len(header)) for c in columns]
+                for line in chain([first], lines):
+                    values = fields(line)
+                    yield tuple((values[i] or None) if i < min(len(values), len(header)) else None for i in picks)
 
         for pdf in batches:
             out = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 if content is None:
                     continue
-                with tarfile.open(fileobj=io.BytesIO(bytes(content)), mode="r:*") as tar:
+                with tarfile.open(fileobj=io.BytesIO(content), mode="r:*") as tar:
                     for member in tar:
-                        data = b""
-                        if member.isfile() and member.size > 0:
-                            handle = tar.extractfile(member)
-                            data = handle.read() if handle is not None else b""
-                        kind = classify(member, data)
-                        text = data.decode(encoding) if kind == "text" else ""
-                        n_lines = sum(1 for ln in data_lines(text) if ln != "") if text else 0
-                        if kind == "text":
-                            kind = "csv" if n_lines > 0 else "header_only"
-                        if inventory:
-                            out.append(
-                                (path, member.name, kind, int(member.size),
-                                 n_lines if kind == "csv" else None)
-                            )
-                        elif kind == "csv":
-                            reader = csv.reader(text_lines(text))
-                            header = [h.strip().lstrip("\ufeff") for h in next(reader, [])]
-                            index = {h: i for i, h in reversed(list(enumerate(header)))}
-                            picks = [index.get(c) for c in columns]
-                            for record in reader:
-                                if not record:
-                                    continue
-                                out.append(
-                                    tuple(
-                                        (record[i].replace(inner_cr, "\r") if i is not None and i < len(record)
-                                         and record[i] != "" else None)
-                                        for i in picks
-                                    )
-                                )
-                        if len(out) >= batch_rows:
-                            yield _frame(out)
-                            out = []
+                        for row in rows(path, tar, member):
+                            out.append(row)
+                            if len(out) >= batch_rows:
+                                yield _frame(out)
+                                out = []
             if out:
                 yield _frame(out)
 

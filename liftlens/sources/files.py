@@ -9,8 +9,10 @@ uses a declared schema instead of an inference pass.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liftlens.sources.archives import read_tar_csv
 from liftlens.sources.schemas import CONSUMER_SCHEMA, MERCHANT_SCHEMA, ORDER_SCHEMA
@@ -21,16 +23,26 @@ def read_json_lines(spark: SparkSession, path: str, schema=ORDER_SCHEMA) -> Data
     return spark.read.schema(schema).json(path)
 
 
+#: How exports write and read CSV: a quote within quotes is doubled, spaces stay, an empty
+#: field is NULL and a quoted empty one is empty text.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "nullValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_csv_text(spark: SparkSession, path: str, schema=None, distinct: bool = True) -> DataFrame:
     """CSV files with a header row, every column read as text, repeated lines removed.
 
-    Two lines are repeats only when every column is equal, NULLs equal to NULLs; no value
-    is trimmed or converted.
+    Values come back as they were written, with quotes, commas, line breaks and spaces. Two
+    lines are repeats only when every column is equal, NULLs equal to NULLs; no value is
+    trimmed or converted. Files may end lines with LF or CRLF.
     """
-    reader = spark.read.option("header", True).option("inferSchema", False)
+    # The parser reports both kinds of empty field with one value unless the quoted one has
+    # a name of its own; a fresh name cannot occur in the data.
+    empty = f"empty-{uuid.uuid4().hex}"
+    reader = spark.read.options(**CSV_FORMAT, multiLine=True, emptyValue=empty, inferSchema=False)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     df = reader.csv(path)
+    df = df.select(*[F.when(df[c] == empty, "").otherwise(df[c]).alias(c) for c in df.columns])
     return df.distinct() if distinct else df
 
 

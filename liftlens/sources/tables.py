@@ -40,25 +40,25 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.select(*cols) if cols else df
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, where = _file_system(spark, path)
+    fs, where = file_system(spark, path)
     return fs.exists(where)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a table is a folder of files rather than one file; it must exist."""
-    fs, where = _file_system(spark, path)
+    fs, where = file_system(spark, path)
     return fs.getFileStatus(where).isDirectory()
 
 
 def table_version(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and times of a table's files."""
-    fs, where = _file_system(spark, path)
+    fs, where = file_system(spark, path)
     files, seen = fs.listFiles(where, True), []
     while files.hasNext():
         status = files.next()

@@ -45,6 +45,12 @@ def test_rows_repeated_across_archives_collapse(spark):
     assert scan_archive_rows(_df(spark, [blob, blob])).count() == 2
 
 
+def test_a_stray_quote_costs_no_other_line(spark):
+    lines = ['customer_id,is_target', '"open,target', 'b,control', 'c"d,target', '"e ""f"" g,h",control', '"i"j,target', "k" * 200_000 + ',"target', 'l\rm,target']
+    rows = {tuple(r) for r in scan_archive_rows(_df(spark, [_archive([("a.csv", "\n".join(lines).encode())])])).collect()}
+    assert rows == {('"open', "target"), ("b", "control"), ('c"d', "target"), ('e "f" g,h', "control"), ('"i"j', "target"), ("k" * 200_000, '"target'), ("l\rm", "target")}
+
+
 def test_inventory_classifies_every_member(spark):
     rows = {r["member"]: (r["kind"], r["size"], r["n_lines"]) for r in archive_member_inventory(_df(spark, [_archive(MEMBERS)])).collect()}
     assert rows["d"] == ("directory", 0, None)
