@@ -9,11 +9,13 @@ as read back, so the returned DataFrame no longer carries the lineage that built
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlens.functions.text import strip_ws
-from liftlens.operators import analysis, cleaning, cohorts, inference, items, lifecycle, quality
+from liftlens.operators import analysis, churn, cleaning, cohorts, inference, items, lifecycle, quality
 from liftlens.operators.density import approx_kernel_density
 from liftlens.operators.enrich import (
     attach_arm,
@@ -237,6 +239,24 @@ def churn_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.churn_watchlist(staged(lifecycle.weekly_activity(_activity_orders(spark, data_dir)), "activity"))
 
 
+def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each current customer is to skip the next week.
+
+    Scores the latest full week and, as a backtest, the week before it. Order versions dated
+    after a scored week are left out before cleaning, so they cannot reach its scores.
+    """
+    segments = staged(_segments(spark, data_dir), "segments")
+    last = churn.last_full_week(segments)
+    scored = segments.filter("false").select(F.col("week").alias("as_of_week"), "customer_id", "customer_categorization", F.lit(0.0).alias("churn_risk"))
+    for week in (last - timedelta(7), last) if last else ():
+        known = churn.orders_until(_log(spark, data_dir), week)
+        activity = staged(lifecycle.weekly_activity(cleaning.clean_orders(known, columns=cleaning.ACTIVITY_COLUMNS)), "activity")
+        current = segments.filter(F.col("week") == F.lit(week))
+        scored = scored.unionByName(current.join(churn.churn_risk(activity, week), "customer_id").select(
+            F.col("week").alias("as_of_week"), "customer_id", "customer_categorization", "churn_risk"))
+    return scored
+
+
 def stratified_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.stratified_assignment(staged(_segments(spark, data_dir), "segments"))
 
