@@ -9,6 +9,7 @@ as read back, so the returned DataFrame no longer carries the lineage that built
 
 from __future__ import annotations
 
+import hashlib
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +28,13 @@ from liftlens.operators.metrics import customer_metrics, metrics_long
 from liftlens.operators.ttest import arm_summary as arm_summary_op
 from liftlens.operators.ttest import flag_lift, lookup_results, segmented_t_test
 from liftlens.plans import readout
-from liftlens.session import fresh_work_path
+from liftlens.session import fresh_work_path, work_path
 from liftlens.sources.archives import archive_member_inventory as member_inventory_op
 from liftlens.sources.archives import scan_archive_rows
 from liftlens.sources.exports import write_exports
 from liftlens.sources.feed import parse_feed, quarantine_feed, split_feed
 from liftlens.sources.schemas import ORDER_COLUMNS
-from liftlens.sources.tables import read_source
+from liftlens.sources.tables import path_exists, publish, read_source, source_path, table_version
 
 
 # --- inputs -----------------------------------------------------------------------------
@@ -493,9 +494,17 @@ def merged_orders(order_log: DataFrame, feed: DataFrame) -> tuple[DataFrame, Dat
 
 
 def order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge valid feed lines into the order log; write the table and the quarantine."""
-    merged, bad = merged_orders(_log(spark, data_dir), read_source(spark, data_dir, "order_feed"))
-    base = fresh_work_path(spark, "order_upsert")
-    write_table(bad, f"{base}/quarantine")
-    return write_table(merged, f"{base}/orders")
+    """Merge valid feed lines into the order log; keep the table and the quarantine.
 
+    Both are named after the state of the log and the feed. A repeated run finds them and
+    leaves them unchanged. They appear under that name only once they are complete.
+    """
+    state = hashlib.sha1("".join(table_version(spark, source_path(data_dir, t)) for t in ("order_log", "order_feed")).encode())
+    lasting = work_path(spark, "tables", f"order_upsert-{state.hexdigest()[:12]}")
+    if not path_exists(spark, lasting):
+        merged, bad = merged_orders(_log(spark, data_dir), read_source(spark, data_dir, "order_feed"))
+        made = fresh_work_path(spark, "order_upsert")
+        write_table(bad, f"{made}/quarantine")
+        write_table(merged, f"{made}/orders")
+        publish(spark, made, lasting)
+    return spark.read.parquet(f"{lasting}/orders")

@@ -56,11 +56,26 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(where).isDirectory()
 
 
-def table_version(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and times of a table's files."""
+def publish(spark: SparkSession, made: str, lasting: str) -> None:
+    """Give a complete folder its lasting name. If another run was first, its folder stays."""
+    fs, where = file_system(spark, made)
+    _, target = file_system(spark, lasting)
+    fs.mkdirs(target.getParent())
+    if not fs.exists(target) and not fs.rename(where, target):
+        raise OSError(f"cannot rename {made} to {lasting}")
+
+
+def table_files(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and time of each of a table's data files."""
     fs, where = file_system(spark, path)
     files, seen = fs.listFiles(where, True), []
     while files.hasNext():
         status = files.next()
-        seen.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()
+        if not status.getPath().getName().startswith(("_", ".")):
+            seen.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    return sorted(seen)
+
+
+def table_version(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of a table's files."""
+    return hashlib.sha1("\n".join(table_files(spark, path)).encode()).hexdigest()

@@ -4,8 +4,8 @@ lines, the order log as the table's starting content.
 Each job keeps its progress in a checkpoint under the session's shared checkpoint folder
 (one stable folder per job and input folder), runs until every available line is
 processed, and returns its final table. Running a job again resumes from its checkpoint:
-lines already processed are not applied twice, and new files are picked up. A table that is
-a single file is processed afresh once it has been replaced, and so are the metrics jobs when
+lines already processed are not applied twice, and new files are picked up. A job starts
+afresh once files that it has processed are gone or replaced, and so do the metrics jobs when
 merchants or assignments change.
 """
 
@@ -19,7 +19,7 @@ from liftlens.operators.metrics import customer_metrics
 from liftlens.plans.readout import distinct_rows, readout_from_metrics
 from liftlens.sources.archives import scan_archive_rows
 from liftlens.sources.schemas import FEED_SCHEMA, ORDER_SCHEMA, PARSED_FEED_SCHEMA, QUARANTINE_SCHEMA
-from liftlens.sources.tables import is_folder, read_source, source_path, table_version
+from liftlens.sources.tables import is_folder, path_exists, read_source, source_path, table_files, table_version
 from liftlens.streaming.orders import (
     current_orders,
     read_batches,
@@ -55,13 +55,26 @@ def log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_dir(spark: SparkSession, data_dir: str, name: str, streamed: tuple[str, ...], looked_up: tuple[str, ...] = ()) -> str:
     """The work folder of a job over ``data_dir``.
 
-    A folder that gains files keeps its job folder, so only the new files are processed. A
-    streamed table that is a single file, or a looked-up table, can only change by being
-    replaced; its version is part of the name, so the job then starts afresh.
+    While a streamed folder only gains files, its job keeps its folder and processes the new
+    ones. If known files are gone or have changed, the folder was rewritten, perhaps with
+    lines that were processed before, so the job starts afresh in a new one. It also does
+    when a streamed table of a single file, or a looked-up table, is replaced: their versions
+    are part of the name.
     """
-    fixed = [t for t in streamed if not is_folder(spark, source_path(data_dir, t))]
-    versions = [table_version(spark, source_path(data_dir, t)) for t in (*fixed, *looked_up)]
-    return stream_dir(spark, name, data_dir, *versions)
+    paths = [source_path(data_dir, t) for t in streamed]
+    fixed = [p for p in paths if not is_folder(spark, p)] + [source_path(data_dir, t) for t in looked_up]
+    base = stream_dir(spark, name, data_dir, *[table_version(spark, p) for p in fixed])
+    files = {f for p in paths if is_folder(spark, p) for f in table_files(spark, p)}
+    start = 0
+    while path_exists(spark, f"{base}/{start}/inputs"):
+        known = {r.value for r in spark.read.text(f"{base}/{start}/inputs").collect()}
+        if known <= files:
+            files -= known
+            break
+        start += 1
+    if files:
+        spark.createDataFrame([(f,) for f in sorted(files)], "value string").coalesce(1).write.mode("append").text(f"{base}/{start}/inputs")
+    return f"{base}/{start}"
 
 
 def _ingest(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:

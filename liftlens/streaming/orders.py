@@ -6,22 +6,21 @@ Two streaming queries, each with its own checkpoint:
   appended to the parsed-feed table and invalid lines to a separate quarantine table,
   both partitioned by batch id. A replayed batch overwrites its own partition, so after a
   stop and restart no line is lost or applied twice.
-* **order upsert** - the order log and the parsed feed are one stream of candidate
-  order versions. A streaming aggregation keyed by ``order_id`` keeps, in the state
-  store, the candidate with the latest order instant (the same total order as batch
-  cleaning, ties broken by a row hash). No watermark is used, so a line is never dropped
-  for arriving late, and because ``max`` is order-independent and idempotent the result
-  does not depend on arrival order or on repeated delivery. In update mode each batch
-  emits only the orders whose current version changed; they are appended to the update
-  table, and the current order table is the latest row per order over all updates.
+* **order upsert** - the order log and the parsed feed are one stream of candidate order
+  versions. The order table is dealt to buckets by order id (see ``buckets``); each batch
+  merges its candidates into the buckets they belong to, keeping the candidate with the
+  latest order instant (the same total order as batch cleaning). No watermark is used, so a
+  line is never dropped for arriving late, and because the latest version does not depend on
+  order or repetition, neither does the table. Orders are kept in files alone: executors
+  hold no state between batches.
 
 Derived tables are maintained per customer. Weekly activity, lifecycle segments and
-customer metrics depend only on one customer's own orders, so after each upsert batch
-only the customers it touches are recomputed: the customers of the changed orders and
-every earlier customer of those orders (an order can move between customers). Their rows
-replace theirs in the previous version of the table; all other rows are carried over
-without a shuffle. Figures over all customers (weekly frequency, the readout) are then
-computed from the maintained customer-grain table, never from the order history.
+customer metrics depend only on one customer's own orders, so a second copy of the orders is
+dealt to buckets by customer. After each upsert batch the buckets of the customers it touches
+are brought up to date: those of the changed orders and those that held these orders before
+(an order can move between customers). The derived rows of these buckets are computed again,
+all others stay as they are. Figures over all customers (weekly frequency, the readout) are
+then computed from the maintained customer-grain table, never from the order history.
 """
 
 from __future__ import annotations
@@ -30,14 +29,13 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from liftlens.operators.cleaning import version_rank_struct, drop_missing, latest_per_key
-from liftlens.operators.joins import broadcast_if_small
+from liftlens.operators.cleaning import drop_missing, latest_per_key
 from liftlens.session import work_path
 from liftlens.sources.feed import parse_feed, split_feed
 from liftlens.sources.schemas import CLEAN_ORDER_COLUMNS, FEED_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
-from liftlens.sources.tables import path_exists
+from liftlens.sources.tables import file_system, path_exists
+from liftlens.streaming.buckets import drop_superseded, read_buckets, touched_buckets, write_buckets
 
 
 def read_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
@@ -54,7 +52,7 @@ def read_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
 # Version of the state and tables the streaming jobs keep. It is part of every job
 # folder's name, so a job never resumes state written by another version; it is raised
 # whenever the folder layout or the content of a derived table changes.
-STATE_LAYOUT = 6
+STATE_LAYOUT = 7
 
 
 def stream_dir(spark: SparkSession, name: str, *inputs: str) -> str:
@@ -101,99 +99,48 @@ def upsert_candidates(log: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def current_orders(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current order table: the latest version per order over all upsert batches."""
-    updates = read_batches(spark, f"{out_dir}/updates", ORDER_SCHEMA)
-    return latest_per_key(updates)
+    """The current order table: the latest version of every order."""
+    return read_buckets(spark, f"{out_dir}/orders", ORDER_SCHEMA)
 
 
 def run_order_upsert(
     log: DataFrame,
     feed: DataFrame,
     out_dir: str,
-    on_update: Callable[[SparkSession, str, int], None] | None = None,
+    on_update: Callable[[DataFrame, DataFrame, int], None] | None = None,
 ) -> str:
-    """Keep the order table current.
+    """Keep the order table current; returns its folder.
 
-    Each batch appends the orders whose current version changed to ``updates/batch=N``;
-    ``on_update(spark, updates_dir, N)`` then runs with that batch already written.
+    ``on_update(before, after, N)`` runs once batch N is merged, with the orders that it
+    names as they were before (those that existed) and as they are now.
     """
-    candidates = drop_missing(upsert_candidates(log, feed))
-    latest = candidates.groupBy("order_id").agg(F.max(version_rank_struct(candidates, "order_id", "order_created_at")).alias("_w"))
-    changed = latest.select("order_id", *[F.col(f"_w.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"])
-    updates_dir = f"{out_dir}/updates"
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*ORDER_COLUMNS).write.mode("overwrite").parquet(f"{updates_dir}/batch={batch_id}")
-        if on_update is not None:
-            on_update(batch.sparkSession, updates_dir, batch_id)
-
-    _run(changed.writeStream.outputMode("update").foreachBatch(write_batch), f"{out_dir}/_checkpoints/upsert")
-    return updates_dir
-
-
-def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
-    """Ids of the ``batch=N`` partitions under ``folder``, ascending."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
-def _drop_versions(spark: SparkSession, folders: list[str], batch_ids: list[int]) -> None:
-    """Delete ``batch=N`` versions this run wrote and no replay can need any more.
-
-    A replayed batch N rebuilds from the version before it, so only versions at or below
-    N - 2 are dropped, and only those written by the same run of the job.
-    """
-    if not batch_ids:
-        return
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for folder in folders:
-        for i in batch_ids:
-            path = jvm.org.apache.hadoop.fs.Path(f"{folder}/batch={i}")
-            fs = path.getFileSystem(conf)
-            if fs.exists(path):
-                fs.delete(path, True)
-
-
-def latest_batch_path(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
-    """Path of the highest ``batch=N`` partition under ``folder`` (with N < ``before``
-    when given), or None."""
-    ids = [i for i in _batch_ids(spark, folder) if before is None or i < before]
-    return f"{folder}/batch={ids[-1]}" if ids else None
-
-
-def _same_order(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Rows of ``left`` whose ``order_id`` occurs in ``right`` (NULL ids match NULL)."""
-    ids = broadcast_if_small(right.select(F.col("order_id").alias("_id")).distinct())
-    return left.join(ids, left["order_id"].eqNullSafe(ids["_id"]), "left_semi")
+    folder = f"{out_dir}/orders"
+    written: list[int] = []
 
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = latest_per_key(batch.select(*ORDER_COLUMNS)).persist()  # read for its buckets, the merge and the changes
+        touched = touched_buckets(new, "order_id")
+        if touched:
+            old = read_buckets(spark, folder, ORDER_SCHEMA, touched, before=batch_id)
+            write_buckets(latest_per_key(old.unionByName(new)), "order_id", folder, batch_id, touched)
+            if on_update is not None:
+                merged = read_buckets(spark, folder, ORDER_SCHEMA, touched, before=batch_id + 1)
+                on_update(_same_order(old, new), _same_order(merged, new), batch_id)
+        new.unpersist()
+        drop_superseded(spark, folder, batch_id, written)
+        written.append(batch_id)
 
-def affected_customers(updates: DataFrame, changes: DataFrame) -> DataFrame:
-    """Customers whose orders a batch changed: the customers of the changed versions and
-    of every earlier version of the same orders."""
-    earlier = _same_order(updates.select("order_id", "customer_id"), changes)
-    return earlier.select("customer_id").unionByName(changes.select("customer_id")).distinct()
+    candidates = drop_missing(upsert_candidates(log, feed))
+    _run(candidates.writeStream.foreachBatch(merge_batch), f"{out_dir}/_checkpoints/upsert")
+    return folder
 
 
-def current_orders_of(updates: DataFrame, customers: DataFrame) -> DataFrame:
-    """Current version of every order that currently belongs to one of ``customers``.
-
-    All versions of any order ever held by those customers compete, so an order that has
-    since moved to another customer is left out rather than shown in its old version.
-    """
-    keys = broadcast_if_small(customers.select(F.col("customer_id").alias("_c")).distinct())
-    touched = updates.join(keys, updates["customer_id"] == keys["_c"], "left_semi")
-    current = latest_per_key(_same_order(updates, touched))
-    return current.join(keys, current["customer_id"] == keys["_c"], "left_semi")
+def _same_order(left: DataFrame, right: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of ``left`` whose ``order_id`` occurs in ``right``, or with ``left_anti`` does not
+    (NULL ids match NULL)."""
+    ids = right.select(right["order_id"].alias("_id"))
+    return left.join(ids, left["order_id"].eqNullSafe(ids["_id"]), how)
 
 
 def run_derived(
@@ -208,45 +155,39 @@ def run_derived(
     """Upsert the feed and keep ``per_customer(current clean orders)`` up to date.
 
     ``per_customer`` must return rows keyed by ``customer_id`` that depend only on that
-    customer's orders. After batch N the table version ``derived/<name>/batch=N`` holds
-    the previous version's rows of untouched customers plus the recomputed rows of the
-    touched ones; with ``summarize`` a summary of that version is written beside it as
-    ``derived/<name>_summary/batch=N``. A replayed batch rewrites its own versions from
-    the version before it, so the two latest versions are kept and older ones written in
-    the same run are deleted. Returns the latest summary, or the latest table version.
+    customer's orders. Each batch recomputes the buckets of the customers it touches; with
+    ``summarize`` a summary of the whole table is then written to
+    ``derived/<name>_summary/batch=N``. Returns the latest summary, or the current table.
     """
-    folder = f"{out_dir}/derived/{name}"
-    summary_folder = f"{out_dir}/derived/{name}_summary"
+    by_customer, folder = f"{out_dir}/orders_by_customer", f"{out_dir}/derived/{name}"
     written: list[int] = []
 
-    def refresh(session: SparkSession, updates_dir: str, batch_id: int) -> None:
-        history = session.read.schema(ORDER_SCHEMA).parquet(updates_dir)
-        updates = history.filter(F.col("batch") <= batch_id).select(*ORDER_COLUMNS)
-        changes = history.filter(F.col("batch") == batch_id).select(*ORDER_COLUMNS)
-        touched = affected_customers(updates, changes)
-        fresh = per_customer(current_orders_of(updates, touched).select(*CLEAN_ORDER_COLUMNS))
-        previous = latest_batch_path(session, folder, before=batch_id)
-        if previous is not None:
-            keys = broadcast_if_small(touched.select(F.col("customer_id").alias("_c")))
-            old = session.read.parquet(previous)
-            kept = old.join(keys, old["customer_id"].eqNullSafe(keys["_c"]), "left_anti")
-            fresh = kept.unionByName(fresh.select(*old.columns))
-        path = f"{folder}/batch={batch_id}"
-        fresh.write.mode("overwrite").parquet(path)
+    def refresh(before: DataFrame, after: DataFrame, batch_id: int) -> None:
+        session = after.sparkSession
+        touched = touched_buckets(before.select("customer_id").unionByName(after.select("customer_id")), "customer_id")
+        old = read_buckets(session, by_customer, ORDER_SCHEMA, touched, before=batch_id)
+        write_buckets(_same_order(old, after, "left_anti").unionByName(after), "customer_id", by_customer, batch_id, touched)
+        orders = read_buckets(session, by_customer, ORDER_SCHEMA, touched, before=batch_id + 1)
+        write_buckets(per_customer(orders.select(*CLEAN_ORDER_COLUMNS)), "customer_id", folder, batch_id, touched)
         if summarize is not None:
-            summarize(session.read.parquet(path)).write.mode("overwrite").parquet(f"{summary_folder}/batch={batch_id}")
+            summarize(table(session)).write.mode("overwrite").parquet(f"{folder}_summary/batch={batch_id}")
+        for kept in (by_customer, folder):
+            drop_superseded(session, kept, batch_id, written)
         written.append(batch_id)
-        _drop_versions(session, [folder, summary_folder], [i for i in written if i <= batch_id - 2])
-        written[:] = [i for i in written if i > batch_id - 2]
+
+    def table(session: SparkSession) -> DataFrame:
+        schema = per_customer(session.createDataFrame([], ORDER_SCHEMA).select(*CLEAN_ORDER_COLUMNS)).schema
+        return read_buckets(session, folder, schema)
 
     run_order_upsert(log, feed, out_dir, on_update=refresh)
-    ids = _batch_ids(spark, folder)
-    if not ids:
-        raise RuntimeError(f"no version of {name} was written under {folder}")
-    table = spark.read.parquet(f"{folder}/batch={ids[-1]}")
     if summarize is None:
-        return table
-    if ids[-1] in _batch_ids(spark, summary_folder):
-        return spark.read.parquet(f"{summary_folder}/batch={ids[-1]}")
-    return summarize(table)
+        return table(spark)
+    latest = latest_batch_path(spark, f"{folder}_summary")
+    return spark.read.parquet(latest) if latest else summarize(table(spark))
+
 
+def latest_batch_path(spark: SparkSession, folder: str) -> str | None:
+    """Path of the highest ``batch=N`` partition under ``folder``, or None."""
+    fs, where = file_system(spark, f"{folder}/batch=*")
+    paths = [status.getPath() for status in fs.globStatus(where) or ()]
+    return max(paths, key=lambda p: int(p.getName().split("=")[1])).toString() if paths else None

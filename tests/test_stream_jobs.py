@@ -63,3 +63,16 @@ def test_derived_tables_follow_changed_inputs(spark, sf0001, scratch, pair):
     merchants = spark.read.parquet(f"{sf0001}/merchants.parquet")
     merchants.replace({"1": "5"}, subset=["price_range"]).write.mode("overwrite").parquet(f"{scratch}/merchants.parquet")
     check(spark, scratch, [pair])
+
+
+def test_a_rewritten_folder_gives_no_line_twice(spark, sf0001, scratch):
+    for table in TABLES[:2]:
+        spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(2).write.parquet(f"{scratch}/{table}.parquet")
+    check(spark, scratch)
+    spark.read.parquet(f"{sf0001}/order_feed.parquet").repartition(3).write.mode("overwrite").parquet(f"{scratch}/order_feed.parquet")
+    check(spark, scratch)
+
+
+def test_a_repeated_merge_leaves_its_table_unchanged(spark, sf0001):
+    first, second = (sorted(batch.order_upsert(spark, sf0001).inputFiles()) for _ in range(2))
+    assert first == second != []

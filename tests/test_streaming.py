@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from liftlens.operators.lifecycle import lifecycle_segments, weekly_activity, weekly_frequency_of_activity
 from liftlens.plans.jobs import merged_orders
 from liftlens.sources.schemas import CLEAN_ORDER_COLUMNS, FEED_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
+from liftlens.streaming.buckets import BUCKETS, bucket_versions
 from liftlens.streaming.orders import current_orders, read_stream, run_derived, run_feed_ingest, run_order_upsert
 
 
@@ -113,7 +114,28 @@ def test_incremental_tables_match_a_full_recompute(spark, sf0001, scratch):
             log_s = read_stream(spark, log_dir, ORDER_SCHEMA, glob="*.parquet")
             feed_s = read_stream(spark, f"{feed_dir}/*", FEED_SCHEMA, glob="*.parquet", max_files_per_trigger=1)
             got = run_derived(spark, log_s, feed_s, f"{scratch}/{name}", per_customer, name, summarize=summarize)
-            assert len(os.listdir(f"{scratch}/{name}/updates")) >= 4, name
+            assert len([v for v in os.listdir(f"{scratch}/{name}/orders") if v.startswith("batch=")]) >= 4, name
             assert _same(got.select(*want.columns), want), name
-            versions = [v for v in os.listdir(f"{scratch}/{name}/derived/{name}") if v.startswith("batch=")]
-            assert 1 <= len(versions) <= 2, (name, versions)
+            for kept in bucket_versions(spark, f"{scratch}/{name}/derived/{name}").values():
+                assert 1 <= len(kept) <= 2, (name, kept)
+
+
+def test_a_small_batch_rewrites_only_its_own_buckets(spark, sf0001, scratch):
+    log = spark.read.parquet(f"{sf0001}/order_log.parquet").select(*ORDER_COLUMNS)
+    log.coalesce(1).write.parquet(f"{scratch}/log")
+    _moved_versions(spark, log, 1).coalesce(1).write.parquet(f"{scratch}/later")
+    spark.createDataFrame([], FEED_SCHEMA).write.parquet(f"{scratch}/feed")
+
+    def run():
+        return run_derived(spark, read_stream(spark, f"{scratch}/log", ORDER_SCHEMA), read_stream(spark, f"{scratch}/feed", FEED_SCHEMA),
+                           f"{scratch}/out", weekly_activity, "activity")
+
+    run()
+    spark.read.parquet(f"{scratch}/later").write.mode("append").parquet(f"{scratch}/feed")
+    got = run()
+    merged, _ = merged_orders(log, spark.read.parquet(f"{scratch}/feed"))
+    assert _same(got, weekly_activity(merged).select(*got.columns))
+    for table, touched in (("orders", 1), ("orders_by_customer", 2), ("derived/activity", 2)):
+        versions = bucket_versions(spark, f"{scratch}/out/{table}").values()
+        latest = max(max(v) for v in versions)
+        assert len(versions) == BUCKETS and 1 <= sum(latest in v for v in versions) <= touched, table
