@@ -10,6 +10,8 @@ This is the exact two-sided tail of Student's t distribution; no normal approxim
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,23 +51,38 @@ def normal_two_sided_p(z: Column) -> Column:
     return F.when(z.isNotNull(), tail.cast("double"))
 
 
-def student_t_quantile(share: float, dof: Column) -> Column:
-    """The value below which ``share`` (above 0.5) of Student's t distribution lies, by
-    halving the interval that holds it; NULL below one degree of freedom."""
-    most = 1.0
-    while 2 * (1 - share) * most < 1:  # the tail is heaviest with one degree of freedom
-        most *= 2
+def kolmogorov_p(reach: Column) -> Column:
+    """The chance that Kolmogorov's limit distribution exceeds ``reach``: the alternating sum of
+    2 exp(-2 j^2 reach^2). Below 1, where that converges slowly, an equal sum is used that
+    converges fast. 1 at 0; NULL in, NULL out."""
+    large, small = F.lit(0.0), F.lit(0.0)
+    for j in range(1, 9):
+        large += 2 * (-1) ** (j - 1) * F.exp(-2 * j * j * reach * reach)
+        small += F.exp(-((2 * j - 1) ** 2) * math.pi ** 2 / (8 * reach * reach))
+    p = F.when(reach <= 0, 1.0).when(reach < 1, 1 - math.sqrt(2 * math.pi) / reach * small).otherwise(large)
+    return F.when(reach.isNotNull(), F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
+
 
+def student_t_critical(tails: Column, dof: Column) -> Column:
+    """The value c for which Student's t lies outside -c to c with probability ``tails``, by
+    halving the interval that holds it; NULL below one degree of freedom."""
     def halve(at: Column, _: Column) -> Column:
         middle = (at["low"] + at["high"]) / 2
-        above = student_t_two_sided_p(middle, dof) < 2 * (1 - share)
+        above = student_t_two_sided_p(middle, dof) < tails
         return F.struct(F.when(above, at["low"]).otherwise(middle).alias("low"), F.when(above, middle).otherwise(at["high"]).alias("high"))
 
-    start = F.struct(F.lit(0.0).alias("low"), F.lit(most).alias("high"))
-    found = F.aggregate(F.sequence(F.lit(1), F.lit(60)), start, halve, lambda at: (at["low"] + at["high"]) / 2)
+    # With one degree of freedom, where the tails are heaviest, c is below 1 / tails.
+    start = F.struct(F.lit(0.0).alias("low"), (1 / tails).alias("high"))
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(90)), start, halve, lambda at: (at["low"] + at["high"]) / 2)
     return F.when(dof >= 1, found)
 
 
+def student_t_quantile(share: float, dof: Column) -> Column:
+    """The value below which ``share`` (above 0.5) of Student's t distribution lies; NULL below
+    one degree of freedom."""
+    return student_t_critical(F.lit(2 * (1 - share)), dof)
+
+
 def pooled_t_columns(
     n1: Column,
     n0: Column,

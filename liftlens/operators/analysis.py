@@ -216,7 +216,12 @@ def feed_arrival_delays(parsed_feed: DataFrame, late_seconds: int = 86_400) -> D
 
 
 def cumulative_weekly_readout(enriched_with_week: DataFrame, weeks: DataFrame) -> DataFrame:
-    """The segmented t-test as of the end of each week W in ``weeks``.
+    """The segmented t-test as of the end of each week in ``weeks``."""
+    return segmented_t_test(cumulative_metrics(enriched_with_week, weeks), ["as_of_week", "customer_categorization"])
+
+
+def cumulative_metrics(enriched_with_week: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Customer metrics as of the end of each week W in ``weeks``, keyed by ``as_of_week`` too.
 
     Orders are rolled up to customer weeks first; each customer week is then copied to its
     own and every later week of ``weeks`` (one per calendar week with orders, held in one
@@ -229,8 +234,7 @@ def cumulative_weekly_readout(enriched_with_week: DataFrame, weeks: DataFrame) -
     all_weeks = weeks.filter(F.col("week").isNotNull()).agg(F.collect_set("week")).scalar()
     expanded = by_week.withColumn("_weeks", all_weeks).withColumn(
         "as_of_week", F.explode(F.filter("_weeks", lambda w: w >= F.col("week"))))
-    metrics = metrics_from_sums(add_up_sums(expanded, ["as_of_week", *by]), ["as_of_week", *by])
-    return segmented_t_test(metrics, ["as_of_week", *by])
+    return metrics_from_sums(add_up_sums(expanded, ["as_of_week", *by]), ["as_of_week", *by])
 
 
 def approx_metric_quantiles(long: DataFrame, accuracy: int = 10_000, arms=ARMS) -> DataFrame:

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftlens.functions.stats import student_t_quantile, student_t_two_sided_p
-from liftlens.operators.ttest import arm_moments, flag_lift, t_test
+from liftlens.functions.stats import student_t_critical, student_t_quantile, student_t_two_sided_p
+from liftlens.operators.ttest import arm_moments, flag_lift, t_test, t_test_of_moments
 
 SEGMENT = ["customer_categorization"]
 
@@ -61,11 +61,11 @@ def adjust_p_values(readout: DataFrame, alpha: float = 0.05) -> DataFrame:
     return adjusted.withColumn("is_lift_adjusted", F.coalesce((F.col("p_adjusted") <= alpha) & (F.col("t_statistic") > 0), F.lit(False)))
 
 
-def _pooled(long: DataFrame) -> DataFrame:
+def _pooled(long: DataFrame, by: list[str] = SEGMENT) -> DataFrame:
     """Arm moments with ``dof`` and the pooled variance ``s2``, null below one degree."""
     (n1, _, ss1), (n0, _, ss0) = _arms()
     dof = F.when((n1 > 0) & (n0 > 0), F.col("n_target") + F.col("n_control") - 2)
-    return arm_moments(long, SEGMENT).withColumn("dof", dof.cast("bigint")).withColumn(
+    return arm_moments(long, by).withColumn("dof", dof.cast("bigint")).withColumn(
         "s2", F.when(F.col("dof") >= 1, (ss1 + ss0) / F.col("dof")))
 
 
@@ -94,3 +94,25 @@ def minimum_detectable_effect(long: DataFrame, alpha: float = 0.05, power: float
     rows = rows.withColumn("mde", F.when(F.col("s2").isNotNull(), quantiles * F.col("pooled_sd") * F.sqrt(1 / n1 + 1 / n0)))
     return rows.select(*SEGMENT, "metric", "n_target", "n_control", "mean_control", "dof", "pooled_sd", "mde",
                        F.when(m0 > 0, F.col("mde") / m0).alias("mde_relative"))
+
+
+def sequential_readout(long: DataFrame, alpha: float = 0.05, least: int = 30) -> DataFrame:
+    """The t-test as of each week, with bounds for the difference that hold at every look.
+
+    ``long`` holds cumulative metrics with ``as_of_week``. A look is a week with at least
+    ``least`` values in each arm. Look k may err with probability alpha / (k (k + 1)); these add
+    up to alpha over all looks there can ever be, so the test can be stopped at any of them.
+    ``first_lift_week`` is the first week whose lower bound was above 0.
+    """
+    by = ["as_of_week", *SEGMENT]
+    moments = _pooled(long, by)
+    tested = t_test_of_moments(moments.select(*[c for c in moments.columns if c not in ("dof", "s2")], "s2"), by)
+    test = Window.partitionBy(*SEGMENT, "metric")
+    so_far = test.orderBy("as_of_week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = (F.col("n_target") >= least) & (F.col("n_control") >= least)
+    looked = tested.withColumn("look", F.when(counts, F.count(F.when(counts, 1)).over(so_far)).cast("int"))
+    reach = student_t_critical(alpha / (F.col("look") * (F.col("look") + 1)), F.col("dof")) * F.sqrt(F.col("s2") * (1 / F.col("n_target") + 1 / F.col("n_control")))
+    difference = F.col("mean_target") - F.col("mean_control")
+    bounded = looked.withColumn("_reach", F.when(counts, reach)).withColumn("lower", difference - F.col("_reach")).withColumn("upper", difference + F.col("_reach"))
+    first = F.min(F.when(F.col("lower") > 0, F.col("as_of_week"))).over(so_far)
+    return bounded.withColumn("first_lift_week", first).drop("s2", "_reach")

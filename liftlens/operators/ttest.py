@@ -69,7 +69,12 @@ def t_test(long: DataFrame, by: list[str] | None = None, arm_col: str = "is_targ
            target: str = TARGET, control: str = CONTROL) -> DataFrame:
     """Pooled two-sample t-test per group and metric of long-form metrics."""
     by = ["customer_categorization"] if by is None else list(by)
-    m = arm_moments(long, by, arm_col, target, control)
+    return t_test_of_moments(arm_moments(long, by, arm_col, target, control), by)
+
+
+def t_test_of_moments(m: DataFrame, by: list[str]) -> DataFrame:
+    """The pooled t-test from :func:`arm_moments`; other columns of ``m`` are kept at the end."""
+    others = m.columns[m.columns.index("_max_c") + 1:]
     n1 = F.col("n_target")
     n0 = F.col("n_control")
     ss = n1.cast("double") * F.col("_vp_t") + n0.cast("double") * F.col("_vp_c")
@@ -84,6 +89,7 @@ def t_test(long: DataFrame, by: list[str] | None = None, arm_col: str = "is_targ
         stats["t_statistic"].alias("t_statistic"),
         stats["dof"].alias("dof"),
         stats["p_value"].alias("p_value"),
+        *others,
     )
 
 

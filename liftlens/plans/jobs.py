@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlens.functions.text import strip_ws
-from liftlens.operators import analysis, churn, cleaning, cohorts, inference, items, lifecycle, quality
+from liftlens.operators import analysis, bootstrap, churn, cleaning, cohorts, distributions, inference, items, lifecycle, quality
 from liftlens.operators.density import approx_kernel_density
 from liftlens.operators.enrich import (
     attach_arm,
@@ -407,19 +407,43 @@ def minimum_detectable_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.minimum_detectable_effect(_long_metrics(spark, data_dir))
 
 
+def rank_sum_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readout by ranks, which a few very large orders cannot move."""
+    return distributions.rank_sum_test(staged(_long_metrics(spark, data_dir), "metrics"), staged)
+
+
+def distribution_gap_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the arms' distributions differ anywhere."""
+    return distributions.distribution_gap_test(staged(_long_metrics(spark, data_dir), "metrics"), staged)
+
+
+def order_ratio_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value, items and share of dear restaurants per order, with intervals over customers."""
+    return bootstrap.order_ratio_intervals(bootstrap.customer_totals(enriched_orders(spark, data_dir)))
+
+
 def t_test_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched = readout.enriched_orders(_log(spark, data_dir), _archives(spark, data_dir), _merchants(spark, data_dir))
     metrics = customer_metrics(enriched.withColumn("_all", F.lit(0)), by=["_all"])
     return flag_lift(segmented_t_test(metrics, by=["_all"])).drop("_all")
 
 
-def cumulative_weekly_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+def _orders_by_week(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Enriched orders with their week, and the lifecycle segments."""
     orders = _clean(spark, data_dir)
     segments = staged(lifecycle.lifecycle_segments(orders), "segments")
-    _, _, assignments, merch = readout.prepared_inputs(_log(spark, data_dir), _archives(spark, data_dir),
-                                                       _merchants(spark, data_dir))
-    enriched = enrich_orders(orders, segments, assignments, merch, keep_week=True)
-    return analysis.cumulative_weekly_readout(enriched, segments)
+    enriched = enrich_orders(orders, segments, _assignments(spark, data_dir), readout.distinct_rows(_merchants(spark, data_dir)), keep_week=True)
+    return enriched, segments
+
+
+def cumulative_weekly_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.cumulative_weekly_readout(*_orders_by_week(spark, data_dir))
+
+
+def sequential_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly readouts with bounds that hold however often the test is looked at."""
+    metrics = analysis.cumulative_metrics(*_orders_by_week(spark, data_dir))
+    return inference.sequential_readout(metrics_long(metrics, ["as_of_week", "customer_categorization"]))
 
 
 def readout_by_first_week_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
