@@ -2,7 +2,7 @@
 
 Each input row holds one archive (``path, modification_time, length, content``), the
 shape Spark's ``binaryFile`` source produces. Archives are unpacked inside executor tasks
-with ``mapInPandas``; nothing is sent through the Spark driver. Work is parallel across
+with ``mapInArrow``; nothing is sent through the Spark driver. Work is parallel across
 archives. A task decompresses members line by line and emits bounded Arrow batches, so it
 holds the compressed archive but never an unpacked member, however large.
 
@@ -19,8 +19,18 @@ Member rules:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import csv
+import io
+import tarfile
+from collections.abc import Callable, Iterator
+from itertools import chain, islice
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from liftlens.sources.schemas import ASSIGNMENT_SCHEMA
 
@@ -35,83 +45,70 @@ MEMBER_INVENTORY_SCHEMA = T.StructType(
 )
 
 
-def _member_reader(columns: list[str], encoding: str, batch_rows: int, inventory: bool):
-    """Build the per-partition function. It is a closure with local imports only, so it
-    is pickled by value and executors do not need this package installed."""
-
-    def run(batches):
-        import csv
-        import io
-        import tarfile
-        from itertools import chain
-
-        def fields(line):
-            if '"' in line:
-                try:
-                    return next(csv.reader([line], strict=True))
-                except csv.Error:
-                    pass
-            return line.split(",")
-
-        def text_lines(tar, member):
-            """The non-empty lines after the header line, which comes first in any case."""
-            with io.TextIOWrapper(tar.extractfile(member), encoding, newline="\n") as text:
-                for n, line in enumerate(text):
-                    line = line.removesuffix("\n").removesuffix("\r")
-                    if line or not n:
-                        yield line
-
-        def rows(path, tar, member):
-            base = member.name.rsplit("/", 1)[-1]
-            kind, lines, first = "csv", iter(()), None
-            if member.isdir():
-                kind = "directory"
-            elif base.startswith("._"):
-                kind = "sidecar"
-            elif member.size == 0 or not member.isfile():
-                kind = "empty"
-            else:
-                lines = text_lines(tar, member)
-                header = [h.strip() for h in fields(next(lines))]
-                first = next(lines, None)
-                kind = "header_only" if first is None else "csv"
-            if inventory:
-                yield path, member.name, kind, int(member.size), 1 + sum(1 for _ in lines) if kind == "csv" else None
-            elif kind == "csv":
-                index = {h: i for i, h in reversed(list(enumerate(header)))}
-                picks = [index.get(c, len(header)) for c in columns]
-                for line in chain([first], lines):
-                    values = fields(line)
-                    yield tuple((values[i] or None) if i < min(len(values), len(header)) else None for i in picks)
-
-        for pdf in batches:
-            out = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                if content is None:
-                    continue
-                with tarfile.open(fileobj=io.BytesIO(content), mode="r:*") as tar:
-                    for member in tar:
-                        for row in rows(path, tar, member):
-                            out.append(row)
-                            if len(out) >= batch_rows:
-                                yield _frame(out)
-                                out = []
-            if out:
-                yield _frame(out)
-
-    def _frame(rows):
-        import pandas as pd
-
-        names = (
-            ["path", "member", "kind", "size", "n_lines"] if inventory else list(columns)
-        )
-        frame = pd.DataFrame.from_records(rows, columns=names)
-        if inventory:
-            frame["size"] = frame["size"].astype("int64")
-            frame["n_lines"] = frame["n_lines"].astype("Int64")
-        return frame
-
-    return run
+def _fields(line: str) -> list[str]:
+    if '"' in line:
+        try:
+            return next(csv.reader([line], strict=True))
+        except csv.Error:
+            pass
+    return line.split(",")
+
+
+def _lines(tar: tarfile.TarFile, member: tarfile.TarInfo, encoding: str) -> Iterator[str]:
+    """The header line and all non-empty lines after it, decompressed as they are read."""
+    with io.TextIOWrapper(tar.extractfile(member), encoding, newline="\n") as text:
+        for n, line in enumerate(text):
+            line = line.removesuffix("\n").removesuffix("\r")
+            if line or not n:
+                yield line
+
+
+def _opened(tar: tarfile.TarFile, member: tarfile.TarInfo, encoding: str) -> tuple[str, list[str], Iterator[str]]:
+    """A member's kind, header and data lines."""
+    if member.isdir():
+        return "directory", [], iter(())
+    if member.name.rsplit("/", 1)[-1].startswith("._"):
+        return "sidecar", [], iter(())
+    if member.size == 0 or not member.isfile():
+        return "empty", [], iter(())
+    lines = _lines(tar, member, encoding)
+    header = [h.strip() for h in _fields(next(lines))]
+    first = next(lines, None)
+    return ("header_only", header, lines) if first is None else ("csv", header, chain([first], lines))
+
+
+def archive_rows(tar: tarfile.TarFile, columns: list[str], encoding: str) -> Iterator[tuple]:
+    """``columns`` of every data line of an open archive's CSV members."""
+    for member in tar:
+        kind, header, lines = _opened(tar, member, encoding)
+        if kind == "csv":
+            picks = [header.index(c) if c in header else len(header) for c in columns]
+            for line in lines:
+                values = _fields(line)
+                yield tuple((values[i] or None) if i < min(len(values), len(header)) else None for i in picks)
+
+
+def archive_members(tar: tarfile.TarFile, path: str, encoding: str) -> Iterator[tuple]:
+    """What ``archive_member_inventory`` tells of every member of an open archive."""
+    for member in tar:
+        kind, _, lines = _opened(tar, member, encoding)
+        yield path, member.name, kind, int(member.size), sum(1 for _ in lines) if kind == "csv" else None
+
+
+def _unpacked(archives: DataFrame, rows: Callable[[tarfile.TarFile, str], Iterator[tuple]], schema: T.StructType, batch_rows: int = 50_000) -> DataFrame:
+    """``rows`` of every archive, in batches of ``batch_rows``."""
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                if content.is_valid:
+                    with tarfile.open(fileobj=pa.BufferReader(content.as_buffer()), mode="r:*") as tar:
+                        found = rows(tar, path)
+                        while part := list(islice(found, batch_rows)):
+                            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), arrow)], schema=arrow)
+
+    return archives.select("path", "content").mapInArrow(run, schema)
 
 
 def scan_archive_rows(
@@ -131,24 +128,62 @@ def scan_archive_rows(
         if tuple(columns) == ("customer_id", "is_target")
         else T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     )
-    rows = archives.select("path", "content").mapInPandas(
-        _member_reader(list(columns), encoding, batch_rows, inventory=False), schema
-    )
+    rows = _unpacked(archives, lambda tar, _: archive_rows(tar, list(columns), encoding), schema, batch_rows)
     return rows.distinct() if distinct else rows
 
 
 def archive_member_inventory(archives: DataFrame, encoding: str = "latin-1") -> DataFrame:
     """One row per archive member: its kind (directory, sidecar, empty, header_only, csv),
     byte size, and for CSV members the number of non-empty data lines."""
-    return archives.select("path", "content").mapInPandas(
-        _member_reader([], encoding, 50_000, inventory=True), MEMBER_INVENTORY_SCHEMA
-    )
+    return _unpacked(archives, lambda tar, path: archive_members(tar, path, encoding), MEMBER_INVENTORY_SCHEMA)
+
+
+def read_tar_csv(spark: SparkSession, path: str, columns=("customer_id", "is_target"), encoding="latin-1", in_pieces: bool = False) -> DataFrame:
+    """Distinct rows of the ``.tar.gz`` archives of CSV members at a path.
+
+    By default Spark reads each archive whole, from any Hadoop path or glob; an archive may
+    then have up to 2 GB. With ``in_pieces`` tasks read the files themselves, a few kilobytes
+    at a time, so archives of any size fit. ``path`` must then be a file or folder that
+    Arrow's file systems reach (local, HDFS, S3 or GCS).
+    """
+    if not in_pieces:
+        return scan_archive_rows(spark.read.format("binaryFile").load(path), columns=columns, encoding=encoding)
+    spark.dataSource.register(ArchiveSource)
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    return spark.read.format(ArchiveSource.name()).schema(schema).option("encoding", encoding).load(path).distinct()
+
+
+class ArchiveSource(DataSource):
+    """Rows of tar archives of CSV members, one partition for each archive."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "tar_csv"
+
+    def schema(self) -> T.StructType:
+        return ASSIGNMENT_SCHEMA
+
+    def reader(self, schema: T.StructType) -> DataSourceReader:
+        return _ArchiveReader(self.options["path"], schema.names, self.options.get("encoding", "latin-1"))
+
+
+class _ArchiveReader(DataSourceReader):
+    def __init__(self, path: str, columns: list[str], encoding: str) -> None:
+        self.path, self.columns, self.encoding = path, columns, encoding
 
+    def partitions(self) -> list[InputPartition]:
+        files, where = FileSystem.from_uri(self.path)
+        found = files.get_file_info(where)
+        if found.type == FileType.Directory:
+            found = [f for f in files.get_file_info(FileSelector(where, recursive=True)) if f.is_file and not f.base_name.startswith(("_", "."))]
+        else:
+            found = [found]
+        return [InputPartition(f.path) for f in found]
 
-def read_tar_csv(spark, path: str, columns=("customer_id", "is_target"), encoding="latin-1"):
-    """Read ``.tar.gz`` archives of CSV members from any Hadoop path or glob."""
-    archives = spark.read.format("binaryFile").load(path)
-    return scan_archive_rows(archives, columns=columns, encoding=encoding)
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        files, _ = FileSystem.from_uri(self.path)
+        with files.open_input_file(partition.value) as file, tarfile.open(fileobj=file, mode="r:*") as tar:
+            yield from archive_rows(tar, self.columns, self.encoding)
 
 
-__all__ = ["scan_archive_rows", "archive_member_inventory", "read_tar_csv"]
+__all__ = ["ArchiveSource", "scan_archive_rows", "archive_member_inventory", "read_tar_csv"]

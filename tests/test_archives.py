@@ -2,8 +2,12 @@
 
 import io
 import tarfile
+import tracemalloc
+from itertools import islice
 
-from liftlens.sources.archives import archive_member_inventory, scan_archive_rows
+from liftlens.sources.archives import ArchiveSource, archive_member_inventory, read_tar_csv, scan_archive_rows
+from liftlens.sources.exports import write_archives
+from liftlens.sources.schemas import ASSIGNMENT_SCHEMA
 
 
 def _archive(members):
@@ -66,3 +70,29 @@ def test_real_archives_give_both_arms(spark, sf0001):
     df = spark.read.parquet(f"{sf0001}/assignment_archives.parquet")
     labels = {r["is_target"] for r in scan_archive_rows(df).collect()}
     assert {"target", "control"} <= labels
+
+
+def test_archives_read_in_pieces(spark, sf0001, scratch):
+    archives = spark.read.parquet(f"{sf0001}/assignment_archives.parquet")
+    write_archives(archives, f"{scratch}/archives")
+    with open(f"{scratch}/archives/more.tar.gz", "wb") as file:
+        file.write(_archive(MEMBERS))
+    whole, pieces = (read_tar_csv(spark, f"{scratch}/archives", in_pieces=p) for p in (False, True))
+    assert set(whole.collect()) == set(pieces.collect()) > set(scan_archive_rows(archives).collect())
+    assert set(map(tuple, read_tar_csv(spark, f"{scratch}/archives/more.tar.gz", ("is_target",), in_pieces=True).collect())) == {("target",), ("control",), ("control ",), (None,)}
+
+
+def test_memory_does_not_grow_with_the_unpacked_size(tmp_path):
+    """300 MB of lines, packed to a few hundred kilobytes, are read with little memory."""
+    info = tarfile.TarInfo("large.csv")
+    lines = b"customer_id,is_target\n" + b"abc,target\n" * 27_000_000
+    info.size = len(lines)
+    with tarfile.open(tmp_path / "large.tar.gz", "w:gz", compresslevel=1) as tar:
+        tar.addfile(info, io.BytesIO(lines))
+    del lines
+    reader = ArchiveSource({"path": str(tmp_path)}).reader(ASSIGNMENT_SCHEMA)
+    tracemalloc.start()
+    rows = reader.read(reader.partitions()[0])
+    assert all(row == ("abc", "target") for row in islice(rows, 1_000_000))
+    assert tracemalloc.get_traced_memory()[1] < 5_000_000
+    tracemalloc.stop()
