@@ -24,6 +24,7 @@ KINDS = ("email", "ip", "card", "phone")
 STATES = 1 + 2 * len(KINDS)  # outside, then begin and inside of each kind
 FEATURES = 1 << 14
 MAX_LABELLED = 3000
+MAX_TEXTS = 20_000
 # Possessive repeats and the look-behinds leave each match as it is and keep long runs linear.
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
@@ -218,10 +219,18 @@ def rule_labels(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return map_texts(text, "raw", label, "spans array<struct<kind: string, first: int, last: int>>")
 
 
+def training_texts(docs: DataFrame, texts: int = MAX_TEXTS) -> DataFrame:
+    """A random sample of about ``texts`` rows, or all if there are no more: enough to learn from,
+    however many rows and tasks a corpus has."""
+    n = docs.count()
+    return docs.sample(texts / n, seed=5) if n > texts else docs
+
+
 def train_tagger(labelled: DataFrame, max_runs: int = MAX_LABELLED) -> Tagger:
     """Train on a labelled table: ``text`` and its ``spans`` (kind, first, last).
 
-    At most ``max_runs`` runs of up to 16 words, chosen by a hash, reach the Spark driver.
+    It learns from at most ``max_runs`` runs of up to 16 words, chosen by a hash. Pass a table of
+    bounded size (see ``training_texts``), since every task sends that many.
     """
     def features(texts: list[bytes]) -> dict[str, list]:
         return {"words": [[{"spans": [{"first": a, "last": b} for a, b in r.spans], "codes": r.features.ravel().tolist()} for r in runs(t.decode("utf-8", "replace"))] for t in texts]}

@@ -92,7 +92,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts and a digest of the rules' spans, and all
     spans as ``kind:first:last``."""
     docs = _table(spark, data_dir, "documents")
-    found = pii.find_personal_data(docs, pii.train_tagger(pii.rule_labels(docs)))
+    found = pii.find_personal_data(docs, pii.train_tagger(pii.rule_labels(pii.training_texts(docs))))
 
     def joined(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["last"])), ",")

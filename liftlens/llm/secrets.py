@@ -16,7 +16,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.pipeline import Pipeline
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftlens.llm.common import stage
@@ -35,35 +35,44 @@ COMMON_WORD_TEXTS, COMMON_WORD_SHARE = 3, 1e-4
 FEATURES = ["length", "changes", "distinct", "digits", "dictionary", "path_depth", "harmless_path", "secret_before", "harmless_before", "assigned"]
 
 
-def _places(pattern: str, value: Callable[[Column], Column]) -> Column:
-    """``secret`` and ``start`` (from 0) of every match in ``text``. ``value`` takes the secret
+def _matches(pattern: str, value: Callable[[Column], Column]) -> Column:
+    """Every match in ``text`` with its ``secret``, the characters from the last match to its end
+    (``span``) and the last of them before the secret (``lead``). ``value`` takes the secret
     from a match, which ends with it."""
     gaps, matches = F.split("text", pattern, -1), F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-    found = F.arrays_zip(F.slice(gaps, 1, F.size(matches)).alias("gap"), matches.alias("match"))
-    empty = F.array().cast("array<struct<secret:string,start:int>>")
 
-    def add(done: Column, next_: Column) -> Column:
-        end = done["end"] + F.length(next_["gap"]) + F.length(next_["match"])
-        secret = value(next_["match"])
-        place = F.struct(secret.alias("secret"), (end - F.length(secret)).alias("start"))
-        return F.struct(end.alias("end"), F.concat(done["places"], F.array(place)).alias("places"))
+    def piece(pair: Column, place: Column) -> Column:
+        gap, match = pair["gap"], pair["match"]
+        secret = value(match)
+        lead = F.concat(F.right(gap, F.lit(CONTEXT)), F.substring(match, F.lit(1), F.length(match) - F.length(secret)))
+        return F.struct(F.lit(pattern == ASSIGNED).alias("assigned"), place.alias("place"), secret.alias("secret"),
+                        (F.length(gap) + F.length(match)).alias("span"), lead.alias("lead"))
 
+    pairs = F.arrays_zip(F.slice(gaps, 1, F.size(matches)).alias("gap"), matches.alias("match"))
     # Most texts hold no match: they are not searched again for the gaps.
-    places = F.aggregate(found, F.struct(F.lit(0).alias("end"), empty.alias("places")), add, lambda done: done["places"])
-    return F.when(F.size(matches) > 0, places).otherwise(empty)
+    return F.when(F.size(matches) > 0, F.transform(pairs, piece))
 
 
 def candidates(docs: DataFrame, id_column: str, text_column: str, path_column: str | None) -> DataFrame:
     """Every place of a candidate in each row: ``doc_id``, ``path``, ``secret``, ``start`` (from
-    0), the text ``before`` it, and ``value`` (equal for the places of a secret in one text)."""
+    0), the text ``before`` it, and ``value`` (equal for the places of a secret in one text).
+
+    Only the matches and what stands just before them leave the texts, and places are running
+    sums, so the work grows with the candidates of a text and not with their square.
+    """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     path = F.coalesce(F.col(path_column).cast("string"), F.lit("")) if path_column else F.lit("")
-    found = F.array_union(_places(LONG_TOKEN, lambda match: match), _places(ASSIGNED, lambda match: F.regexp_extract(match, ASSIGNED, 1)))
+    found = F.array_compact(F.array(_matches(LONG_TOKEN, lambda match: match), _matches(ASSIGNED, lambda match: F.regexp_extract(match, ASSIGNED, 1))))
     rows = docs.select(F.col(id_column).alias("doc_id"), path.alias("path"), text.alias("text"))
-    each = rows.withColumn("text_key", F.xxhash64("path", "text")).withColumn("place", F.explode(found)).select("*", "place.*")
-    first = F.greatest(F.col("start") - CONTEXT, F.lit(0))
-    return each.select("doc_id", "path", "secret", "start", F.substring("text", first + 1, F.col("start") - first).alias("before"),
-                       F.struct("text_key", "secret").alias("value"))
+    each = rows.select("doc_id", "path", F.xxhash64("path", "text").alias("text_key"), F.monotonically_increasing_id().alias("row"), F.flatten(found).alias("found"))
+    each = stage(each.filter(F.size("found") > 0).select("doc_id", "path", "text_key", "row", F.inline("found")), "secret-matches")
+    order = Window.partitionBy("row", "assigned").orderBy("place")
+    end = F.sum("span").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # A match has at least six characters, so a few before it fill the context.
+    earlier = F.collect_list(F.concat("lead", "secret")).over(order.rowsBetween(-CONTEXT // 6, -1))
+    placed = each.select("*", (end - F.length("secret")).alias("start"), F.right(F.concat(F.array_join(earlier, ""), "lead"), F.lit(CONTEXT)).alias("before"))
+    return placed.dropDuplicates(["row", "secret", "start"]).select(
+        "doc_id", "path", "secret", F.col("start").cast("int").alias("start"), "before", F.struct("text_key", "secret").alias("value"))
 
 
 def _letters(text: Column) -> Column:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
-from liftlens.llm.secrets import corpus_words, scan_secrets
+from liftlens.llm.secrets import candidates, corpus_words, scan_secrets
 
 
 def hexes(k):
@@ -38,6 +39,17 @@ def test_every_place_is_judged(spark):
     assert all(r.is_secret == (r.doc_id < 20) for r in found if r.doc_id < 40)
 
 
+def test_places_and_contexts_of_many_candidates(spark):
+    # Made-up values in one text, some with hardly anything between them.
+    text = "".join(f'{"é " * (k % 40)}{"token=" if k % 3 else "x "}{hexes(k)} ' for k in range(30_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    started = time.monotonic()
+    rows = candidates(docs, "doc_id", "text", None).collect()
+    assert time.monotonic() - started < 60
+    assert len(rows) == 30_000 == len({r.start for r in rows})
+    assert all(text.startswith(r.secret, r.start) and r.before == text[max(0, r.start - 48):r.start] for r in rows)
+
+
 def test_corpus_words_stand_in_several_texts(spark):
     found = spark.createDataFrame([("often-thrice-copied-common",)], "secret string")
     texts = ["thrice thrice thrice"] + ["copied row"] * 5 + [f"often {k}" for k in range(3)] + [f"common {k}" for k in range(5)]
