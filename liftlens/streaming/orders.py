@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from liftlens.operators.cleaning import drop_missing, latest_per_key
 from liftlens.session import work_path
 from liftlens.sources.feed import parse_feed, split_feed
-from liftlens.sources.schemas import CLEAN_ORDER_COLUMNS, FEED_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
+from liftlens.sources.schemas import CLEAN_ORDER_COLUMNS, ORDER_COLUMNS, ORDER_SCHEMA
 from liftlens.sources.tables import file_system, path_exists
 from liftlens.streaming.buckets import drop_superseded, read_buckets, touched_buckets, write_buckets
 
