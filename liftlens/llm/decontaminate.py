@@ -6,7 +6,8 @@
    This filter reads every document and loses nothing.
 2. Each window gets a 128-bit SimHash. Items are filed under each 16-bit block of their own
    fingerprint with up to three bits changed: two fingerprints that differ in at most 31
-   bits agree so in at least one of eight blocks.
+   bits agree so in at least one of eight blocks. A window meets only items of the size it
+   was laid for.
 3. Candidates are verified on the shingles themselves by the larger of two Jaccard
    similarities: the plain one, and one in which a shingle that several items share weighs
    less and a shingle foreign to the item weighs as much as the item's average one.
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from liftlens.llm.common import stage
 from liftlens.llm.components import join_skewed
+from liftlens.llm.lookup import join_chosen
 from liftlens.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 5
@@ -100,26 +102,28 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: st
     shared = shingled.join(broadcast_if_small(places), "hash").select("text_key", "size", (F.col("at") - F.col("place")).alias("start"))
     laid = stage(shared.groupBy("text_key").agg(F.collect_set(F.struct("start", "size")).alias("windows")), "windows")
 
-    found = named.join(broadcast_if_small(laid), "text_key").select("doc_id", "windows", shingle_hashes(F.col("text")).alias("all"))
+    n_windows = laid.agg(F.sum(F.size("windows"))).first()[0] or 0
+    found = join_chosen(named, laid, "text_key", values=n_windows).select("doc_id", "windows", shingle_hashes(F.col("text")).alias("all"))
 
     def cut(window: Column) -> Column:
         start = F.greatest(window["start"], F.lit(0))
         own = F.slice("all", start + 1, F.greatest(window["size"] + window["start"] - start, F.lit(0)))
-        return F.struct(start.alias("first_word"), own.alias("own"))
+        return F.struct(start.alias("first_word"), own.alias("own"), window["size"].alias("size"))
 
-    cuts = found.select("doc_id", F.explode(F.array_distinct(F.transform("windows", cut))).alias("w")).select("doc_id", "w.first_word", "w.own")
+    cuts = found.select("doc_id", F.explode(F.array_distinct(F.transform("windows", cut))).alias("w")).select("doc_id", "w.*")
     windows = stage(cuts.filter("size(own) > 0").withColumn("print", simhash(F.col("own"))), "fingerprints")
 
-    prints = windows.select("print").distinct()
+    prints = windows.select("print", "size").distinct()
     changes = F.lit([m for m in range(1 << BLOCK_BITS) if m.bit_count() <= CHANGED_BITS]).cast("array<bigint>")
-    filed = items.select("fingerprint", F.explode(_blocks(F.col("fingerprint"))).alias("block")).distinct()
-    filed = filed.select("fingerprint", F.explode(changes).alias("change"), "block").select("fingerprint", F.col("block").bitwiseXOR(F.col("change")).alias("block"))
+    sized = items.withColumn("size", F.size("hashes"))
+    filed = sized.select("fingerprint", "size", F.explode(_blocks(F.col("fingerprint"))).alias("block")).distinct()
+    filed = filed.select("fingerprint", "size", F.explode(changes).alias("change"), "block").select("fingerprint", "size", F.col("block").bitwiseXOR(F.col("change")).alias("block"))
     # Filing makes thousands of rows of each item, which size estimates do not see: no broadcast.
-    met = prints.select("print", F.explode(_blocks(F.col("print"))).alias("block")).join(filed.hint("merge"), "block")
+    met = prints.select("print", "size", F.explode(_blocks(F.col("print"))).alias("block")).join(filed.hint("merge"), ["block", "size"])
     distance = sum(F.bit_count(F.get("print", F.lit(k)).bitwiseXOR(F.get("fingerprint", F.lit(k)))) for k in (0, 1))
-    near = met.select("print", "fingerprint", distance.alias("distance")).filter(F.col("distance") <= RADIUS).distinct()
+    near = met.select("print", "size", "fingerprint", distance.alias("distance")).filter(F.col("distance") <= RADIUS).distinct()
 
-    pairs = windows.join(near, "print").join(items, "fingerprint")
+    pairs = windows.join(near, ["print", "size"]).join(sized, ["fingerprint", "size"])
 
     def total(keys: Column) -> Column:
         return F.aggregate(keys, F.lit(0.0), lambda sum_, h: sum_ + F.element_at("weights", h))
@@ -141,5 +145,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "d
     Rows with a null id are never dropped.
     """
     found = find_benchmark_passages(docs, benchmark, id_column, text_column, **options)
-    dropped = stage(found.select(F.col("doc_id").alias("_dropped")).distinct(), "contaminated")
-    return docs.join(broadcast_if_small(dropped), F.col(id_column) == F.col("_dropped"), "left_anti")
+    dropped = stage(found.select(F.col("doc_id").alias(id_column)).distinct(), "contaminated")
+    return join_chosen(docs, dropped, id_column, "left_anti")

@@ -44,11 +44,37 @@ def repeated_cells(digests: DataFrame, bits: int) -> DataFrame:
     """The filter: for each block of 32,768 cells, the bitmap of those that two or more
     probes hit. Its size is at most ``bits`` / 8 bytes whatever the number of rows."""
     cells = digests.select(F.explode(F.array(*_cells(F.col("digest"), bits))).alias("cell"))
-    shared = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return shared.groupBy(F.bitmap_bucket_number("cell").alias("block")).agg(
+    return _bitmaps(cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
+
+
+def bit_table(keys: DataFrame, key: str, bits: int) -> DataFrame:
+    """Like ``repeated_cells``, with every cell that any key hits."""
+    return _bitmaps(keys.select(F.explode(F.array(*_cells(F.col(key), bits))).alias("cell")))
+
+
+def _bitmaps(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(F.bitmap_bucket_number("cell").alias("block")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bitmap"))
 
 
+def table_bits(rows: int, most: int = MAX_FILTER_BITS) -> int:
+    """A power of two with room for ``rows`` keys, at most ``most``."""
+    return min(most, 1 << (max(MIN_FILTER_BITS, CELLS_PER_ROW * rows) - 1).bit_length())
+
+
+def flag_hits(rows: DataFrame, table: DataFrame, key: Column, bits: int, flag: str) -> DataFrame:
+    """``rows`` with ``flag``: whether all cells of ``key`` are set in ``table``, which is
+    broadcast."""
+    flagged, hit = rows, F.lit(True)
+    for k, cell in enumerate(_cells(key, bits)):
+        blocks = table.select(F.col("block").alias(f"_block{k}"), F.col("bitmap").alias(f"_bitmap{k}"))
+        flagged = flagged.join(F.broadcast(blocks), F.bitmap_bucket_number(cell) == F.col(f"_block{k}"), "left")
+        place = F.bitmap_bit_position(cell)
+        byte = F.conv(F.hex(F.substring(f"_bitmap{k}", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        hit = hit & F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    return flagged.select(*[F.col(c) for c in rows.columns], hit.alias(flag))
+
+
 def flag_possible_repeats(rows: DataFrame, digests: DataFrame, max_filter_bits: int = MAX_FILTER_BITS) -> DataFrame:
     """``rows`` with ``maybe_repeated``: false only where no other row has the same digest.
 
@@ -57,18 +83,8 @@ def flag_possible_repeats(rows: DataFrame, digests: DataFrame, max_filter_bits:
     which bounds the broadcast. Beyond that size more rows are flagged; raise it where the
     executors have memory to spare.
     """
-    wanted = max(MIN_FILTER_BITS, CELLS_PER_ROW * digests.count())
-    bits = min(max_filter_bits, 1 << (wanted - 1).bit_length())
-    filter_ = stage(repeated_cells(digests, bits), "repeated-cells")
-    flagged = rows
-    hit = F.lit(True)
-    for k, cell in enumerate(_cells(F.col("digest"), bits)):
-        blocks = filter_.select(F.col("block").alias(f"_block{k}"), F.col("bitmap").alias(f"_bitmap{k}"))
-        flagged = flagged.join(F.broadcast(blocks), F.bitmap_bucket_number(cell) == F.col(f"_block{k}"), "left")
-        place = F.bitmap_bit_position(cell)
-        byte = F.conv(F.hex(F.substring(f"_bitmap{k}", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-        hit = hit & F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
-    return flagged.select(*[F.col(c) for c in rows.columns], hit.alias("maybe_repeated"))
+    bits = table_bits(digests.count(), max_filter_bits)
+    return flag_hits(rows, stage(repeated_cells(digests, bits), "repeated-cells"), F.col("digest"), bits, "maybe_repeated")
 
 
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -4,7 +4,7 @@
    hash functions, the smallest exponential variate of the set on a logarithmic scale with
    truncated ends. Sketches of two sets merge by taking the larger register.
 2. Texts with equal sets form a class; only its smallest id goes on.
-3. Bands of five registers file similar classes in common buckets. Each class is compared
+3. Bands of registers (five at a threshold of 70 percent or more) file similar classes in common buckets. Each class is compared
    with the smallest of its bucket: a joint likelihood over all registers estimates their
    similarity, and classes that are not clearly unlike end in one family. The classes of a
    bucket that its smallest one does not closely resemble are compared with each other, so
@@ -28,10 +28,12 @@ from pyspark.sql import functions as F
 
 from liftlens.llm.common import WordMemory, map_texts, stage, utf8
 from liftlens.llm.components import connected_components, join_skewed
-from liftlens.operators.joins import broadcast_if_small
+from liftlens.llm.lookup import join_chosen
 
-BANDS, BAND_REGISTERS = 30, 5
-REGISTERS = BANDS * BAND_REGISTERS
+REGISTERS = 150
+#: Bands hold as many registers as keep the chance of missing a pair at the threshold below this.
+BAND_REGISTERS, MISS_CHANCE = (5, 3, 2, 1), 0.01
+LEAST_PERCENT = 30
 BASE, RATE, TOP = 1.001, 20.0, 65534
 SURELY_UNLIKE = 0.4
 #: Sketches misjudge a similarity by more than this with a chance below 1 in 100 million.
@@ -108,11 +110,22 @@ def sketch(docs: DataFrame, id_column: str, text_column: str, size: int) -> Data
     return map_texts(named, "text", made, "n_shingles long, set_digest binary, sketch binary")
 
 
-def bucket_pairs(classes: DataFrame) -> DataFrame:
+def band_registers(percent: int) -> int:
+    """Registers in a band for a threshold of ``percent``."""
+    return next(n for n in BAND_REGISTERS if (1 - (percent / 100) ** n) ** (REGISTERS // n) < MISS_CHANCE)
+
+
+def unlike(percent: int) -> float:
+    """The estimate below which two sets are surely not linked at a threshold of ``percent``."""
+    return min(SURELY_UNLIKE, percent / 100 - ERROR)
+
+
+def bucket_pairs(classes: DataFrame, percent: int) -> DataFrame:
     """Each class with the smallest one of any of its buckets (``hub``) and the ``keys`` of the
     buckets that this one leads."""
-    width = 2 * BAND_REGISTERS
-    keys = F.array(*[F.xxhash64(F.lit(k), F.substring("sketch", k * width + 1, width)) for k in range(BANDS)])
+    registers_ = band_registers(percent)
+    width = 2 * registers_
+    keys = F.array(*[F.xxhash64(F.lit(k), F.substring("sketch", k * width + 1, width)) for k in range(REGISTERS // registers_)])
     filed = classes.select("rep", F.explode(keys).alias("key"))
     hubs = filed.groupBy("key").agg(F.min("rep").alias("hub"), F.max("rep").alias("other")).filter("hub <> other").drop("other")
     return join_skewed(filed, hubs, "key").filter("rep <> hub").groupBy("rep", "hub").agg(F.collect_list("key").alias("keys"))
@@ -180,7 +193,7 @@ def links_among_rest(met: DataFrame, classes: DataFrame, percent: int) -> DataFr
     A class that it does resemble needs no more: copies of that class are still similar
     enough to the smallest one to be in its family.
     """
-    settled = SURELY_UNLIKE + 1 - percent / 100 + ERROR
+    settled = unlike(percent) + 1 - percent / 100 + ERROR
     rest = met.filter(F.col("alike") < settled).select("rep", F.explode("keys").alias("key"))
     blocks = rest.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key", F.ceil(F.col("n") / BLOCK_SKETCHES).alias("blocks"))
     dealt = stage(join_skewed(rest, blocks, "key").select("rep", "key", "blocks", F.pmod(F.xxhash64("rep", F.lit(1)), F.col("blocks")).alias("block")), "bucket-rest")
@@ -234,9 +247,10 @@ def exact_links(docs: DataFrame, families: DataFrame, classes: DataFrame, size:
     blocks = sized.groupBy("component").agg(
         F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
     dealt = stage(join_skewed(sized, blocks, "component").select(
-        F.col("rep").alias("doc_id"), "component", "blocks", F.pmod(F.xxhash64("rep", F.lit(1)), F.col("blocks")).alias("block")), "families")
-    groups = max(1, dealt.count() // 256)
-    texts = docs.join(broadcast_if_small(dealt.withColumnRenamed("doc_id", "_id")), F.col("doc_id") == F.col("_id")).drop("_id")
+        F.col("rep").alias("doc_id"), "n_shingles", "component", "blocks", F.pmod(F.xxhash64("rep", F.lit(1)), F.col("blocks")).alias("block")), "families")
+    n, n_shingles = dealt.agg(F.count(F.lit(1)), F.sum("n_shingles")).first()
+    groups = max(1, n // 256, (n_shingles or 0) // BLOCK_SHINGLES)
+    texts = join_chosen(docs, dealt.drop("n_shingles"), "doc_id")
     sets = map_texts(texts, "text", lambda batch: {"hashes": [shingles(t, size).tobytes() for t in batch]}, "hashes binary")
     placed = in_block_pairs(sets, "component", groups)
     schema = placed.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).schema
@@ -252,16 +266,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (smallest id reachable over
     links, itself included) and ``kept`` (it is that id).
 
-    Documents are linked if 100 * intersection >= ``percent`` * union of their shingle sets.
+    Documents are linked if 100 * intersection >= ``percent`` * union of their shingle sets;
+    ``percent`` is 30 to 100. Fewer registers to a band find less similar pairs at more work.
     Texts without words are linked with nothing. Rows that share an id count as one
     document; rows with a null id are never linked and always kept.
     """
+    if not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must be {LEAST_PERCENT} to 100, not {percent}")
     sketches = stage(sketch(docs, id_column, text_column, size), "sketches")
     usable = sketches.filter("n_shingles > 0 and doc_id is not null")
     classes = stage(usable.groupBy("set_digest").agg(
         F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "classes")
-    met = stage(estimated(bucket_pairs(classes), classes), "bucket-pairs")
-    likely = met.filter(F.col("alike") >= SURELY_UNLIKE).select(F.col("rep").alias("a"), F.col("hub").alias("b"))
+    met = stage(estimated(bucket_pairs(classes, percent), classes), "bucket-pairs")
+    likely = met.filter(F.col("alike") >= unlike(percent)).select(F.col("rep").alias("a"), F.col("hub").alias("b"))
     families = connected_components(likely.unionByName(links_among_rest(met, classes, percent)))
     named = docs.select(F.col(id_column).alias("doc_id"), utf8(text_column).alias("text"))
     links = connected_components(exact_links(named, families, classes, size, percent))
@@ -277,5 +294,5 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
                          size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates; every column is kept."""
     found = near_duplicates(docs, id_column, text_column, size, percent)
-    dropped = stage(found.filter(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct(), "near-copies")
-    return docs.join(broadcast_if_small(dropped), F.col(id_column) == F.col("_dropped"), "left_anti")
+    dropped = stage(found.filter(~F.col("kept")).select(F.col("doc_id").alias(id_column)).distinct(), "near-copies")
+    return join_chosen(docs, dropped, id_column, "left_anti")

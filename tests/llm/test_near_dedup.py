@@ -68,13 +68,28 @@ def test_copies_whose_buckets_are_led_by_other_texts(spark):
     """For each band, a text with a smaller id holds just the words that fill the band."""
     words = [f"w{k}" for k in range(400)]
     filling = np.array([near_dedup.registers(near_dedup.shingles(w.encode(), 1)) for w in words]).argmax(axis=0)
-    rows = [(k, " ".join(words[w] for w in sorted(set(band)))) for k, band in enumerate(filling.reshape(near_dedup.BANDS, -1))]
+    rows = [(k, " ".join(words[w] for w in sorted(set(band)))) for k, band in enumerate(filling.reshape(-1, near_dedup.band_registers(80)))]
     rows += [(100, " ".join(words)), (101, " ".join(words[30:])), (102, " ".join(words[:350] + ["new"]))]
     got = {tuple(r) for r in near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=1).collect()}
     assert got == brute_force(rows, 1, 80)
     assert {r[2] for r in got if r[0] >= 100} == {100}
 
 
+@pytest.mark.parametrize("percent", [30, 50, 70])
+def test_low_thresholds_find_nine_in_ten_pairs(spark, percent):
+    """Each pair is as alike as the threshold asks, and nothing else is."""
+    rng = random.Random(percent)
+    rows = []
+    for pair in range(200):
+        common, own = 2 * percent + 6, 100 - percent
+        shared = [f"w{rng.randrange(10 ** 9)}" for _ in range(common)]
+        rows += [(2 * pair + k, " ".join(shared + [f"w{rng.randrange(10 ** 9)}" for _ in range(own)])) for k in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs, size=1, percent=percent).collect()}
+    assert set(got.items()) <= {(d, c) for d in got for c in (d, d - d % 2)}
+    assert sum(got[d] == d - 1 for d in got if d % 2) >= 180
+
+
 def test_landed_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.collect()]
