@@ -4,7 +4,8 @@ Every licence template (a short phrase or a notice) is filed under its rarest wo
 with its position in the template. A file's rare licence words look up those postings; two
 words of one template that agree on where the template would start make a candidate, and
 the candidate counts only if the template's mandatory key phrases stand in the file at that
-place. Rarity is measured over all documents.
+place, with at most a few words missing or added between them. Of notices that cover each
+other the longest counts. Rarity is measured over all documents.
 
 Words are runs of digits, a-z and characters beyond ASCII after A-Z are lower-cased. Work
 on UTF-8 bytes gives exactly these words.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -24,6 +26,8 @@ from liftlens.llm.common import map_texts, utf8
 #: Lower-cases A-Z and turns every ASCII character that is not part of a word into a space.
 WORD_TABLE = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 INDEX_WORDS = 3
+#: Words that may be missing or added between two key phrases of a notice.
+GAP = 3
 
 
 @dataclass(frozen=True)
@@ -43,21 +47,45 @@ BASE_TEMPLATES = (
     Template("gpl", "general public license", base=True),
 )
 
+
+def _gnu_notices() -> Iterator[Template]:
+    """The short name and the standard file header of each GNU licence version."""
+    for label, name, versions in (("gpl", "general public license", ("1", "2", "3")), ("lgpl", "lesser general public license", ("2.1", "3")),
+                                  ("lgpl", "library general public license", ("2",)), ("agpl", "affero general public license", ("3",))):
+        for version in versions:
+            full = f"{label}-{version if '.' in version else version + '.0'}"
+            yield Template(full, f"{name} version {version}", (name, f"version {version}"))
+            yield Template(full, f"{name} v{version}")
+            yield Template(full, f"{name} as published by the free software foundation either version {version} of the license",
+                           (f"{name} as published by the free software foundation", f"version {version} of the license"))
+
+
+def _creative_commons_notices() -> Iterator[Template]:
+    """The short name, the full name and the address of each Creative Commons licence."""
+    names = {"by": "attribution", "sa": "sharealike", "nc": "noncommercial", "nd": "noderivatives"}
+    for kind in ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd"):
+        for version in ("2.0", "3.0", "4.0"):
+            for text in (f"cc {kind} {version}", f"creativecommons org licenses {kind} {version}",
+                         f"creative commons {' '.join(names[part] for part in kind.split('-'))} {version}",
+                         f"creative commons {' '.join(names[part] for part in kind.split('-'))} license {version}"):
+                yield Template(f"cc-{kind}-{version}", text)
+
+
 NOTICE_TEMPLATES = (
+    *_gnu_notices(),
+    *_creative_commons_notices(),
     Template("apache-2.0", "apache license version 2 0", ("apache license", "version 2 0")),
-    Template("gpl-2.0", "general public license version 2", ("general public license", "version 2")),
-    Template("gpl-3.0", "general public license version 3", ("general public license", "version 3")),
-    Template("cc-by-4.0", "licensed under cc by 4 0", ("cc by 4 0",)),
-    Template("cc-by-sa-4.0", "licensed under cc by sa 4 0", ("cc by sa 4 0",)),
-    Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", ("cc by nc 4 0",)),
-    Template("all-rights-reserved", "all rights reserved", ("all rights reserved",)),
+    Template("cc0-1.0", "cc0 1 0"),
+    Template("all-rights-reserved", "all rights reserved"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
              ("permission is hereby granted free of charge", "any person obtaining a copy")),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
              ("redistribution and use in source and binary forms",)),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose",
              ("permission to use copy modify", "distribute this software for any purpose")),
-    Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", ("mozilla public license",)),
+    Template("mpl-2.0", "mozilla public license v 2 0", ("mozilla public license", "2 0")),
+    Template("epl-2.0", "eclipse public license v 2 0", ("eclipse public license", "2 0")),
+    Template("bsl-1.0", "boost software license version 1 0", ("boost software license", "1 0")),
     Template("unlicense", "this is free and unencumbered software released into the public domain",
              ("free and unencumbered software",)),
 )
@@ -67,6 +95,17 @@ def words(text: bytes) -> list[bytes]:
     return text.translate(WORD_TABLE).split()
 
 
+@dataclass(frozen=True)
+class Match:
+    """A template's key phrases stand in words ``start`` to ``end`` (exclusive); ``share`` of
+    the template's words stand there too."""
+
+    template: Template
+    start: int
+    end: int
+    share: float
+
+
 @dataclass
 class LicenceIndex:
     """Postings of each template's rarest words: word -> [(template, position)]."""
@@ -76,6 +115,7 @@ class LicenceIndex:
     postings: dict[bytes, list[tuple[int, int]]] = field(default_factory=dict)
     texts: list[list[bytes]] = field(default_factory=list)
     keys: list[list[tuple[int, list[bytes]]]] = field(default_factory=list)
+    least: list[int] = field(default_factory=list)
 
     def __post_init__(self) -> None:
         for number, template in enumerate(self.templates):
@@ -84,26 +124,60 @@ class LicenceIndex:
             phrases = [words(k.encode()) for k in template.keys] or [text]
             self.keys.append([(next(i for i in range(len(text)) if text[i:i + len(p)] == p), p) for p in phrases])
             rare = sorted(set(text), key=lambda w: (-self.idf.get(w, math.inf), w))[:1 if template.base else INDEX_WORDS]
+            self.least.append(min(2, len(rare)))
             for position, word in enumerate(text):
                 if word in rare:
                     self.postings.setdefault(word, []).append((number, position))
 
-    def find(self, text: list[bytes]) -> list[tuple[int, int, float]]:
-        """(template, start, share of the template's words that stand in place)."""
-        postings, votes = self.postings, Counter()
-        for place, word in enumerate(text):
-            if word in postings:
-                for number, position in postings[word]:
-                    votes[number, place - position] += 1
-        found = []
-        for (number, start), count in votes.items():
-            template, own = self.templates[number], self.texts[number]
-            if start < 0 or count < (1 if template.base else min(2, len(own))):
-                continue
-            if all(text[start + at:start + at + len(p)] == p for at, p in self.keys[number]):
-                same = sum(a == b for a, b in zip(own, text[start:start + len(own)], strict=False))
-                found.append((number, start, same / len(own)))
-        return found
+    def find(self, text: list[bytes]) -> list[Match]:
+        """Every base phrase, and the notices that no longer notice covers."""
+        held = self.postings.keys() & set(text)
+        met = Counter(number for word in held for number in {n for n, _ in self.postings[word]})
+        wanted = {number for number, n in met.items() if n >= self.least[number]}
+        starts: dict[int, list[int]] = {}
+        for place, word in enumerate(text) if wanted else ():
+            if word in held:
+                for number, position in self.postings[word]:
+                    if number in wanted:
+                        starts.setdefault(number, []).append(place - position)
+        found = {}
+        for number, own in starts.items():
+            if self.least[number] > 1:  # two rare words must agree on the start
+                own = sorted(own)
+                own = {a for a, b in zip(own, own[1:], strict=False) if b - a <= GAP}
+            for start in own:
+                match = self._verified(number, text, start)
+                if match:
+                    found[number, match.start] = match
+        return _most_specific(list(found.values()))
+
+    def _verified(self, number: int, text: list[bytes], start: int) -> Match | None:
+        """The template at ``start`` if all its key phrases stand there in order, each at most
+        ``GAP`` words from its place after the one before."""
+        gap = GAP if len(self.keys[number]) > 1 else 0
+        places = []
+        for at, phrase in self.keys[number]:
+            near = sorted(range(start + at - gap, start + at + gap + 1), key=lambda p: abs(p - start - at))
+            place = next((p for p in near if p >= 0 and text[p:p + len(phrase)] == phrase), None)
+            if place is None:
+                return None
+            start = place - at
+            places += [place, place + len(phrase)]
+        own = self.texts[number]
+        first = places[0] - self.keys[number][0][0]
+        common = Counter(own) & Counter(text[max(first, 0):max(first + len(own), places[-1])])
+        return Match(self.templates[number], places[0], places[-1], common.total() / len(own))
+
+
+def _most_specific(found: list[Match]) -> list[Match]:
+    """Without the notices that lie within a longer one: "lesser general public license
+    version 3" is no "general public license version 3"."""
+    kept, reach = [m for m in found if m.template.base], -1
+    for match in sorted((m for m in found if not m.template.base), key=lambda m: (m.start, -m.end)):
+        if match.end > reach:
+            kept.append(match)
+            reach = match.end
+    return kept
 
 
 def document_frequencies(docs: DataFrame, text_column: str, vocabulary: set[bytes]) -> dict[bytes, int]:
@@ -140,16 +214,16 @@ def scan_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         for text in texts:
             own = words(text)
             found = index.find(own)
-            base = [(index.templates[n].label, start) for n, start, _ in found if index.templates[n].base]
+            base = [(m.template.label, m.start) for m in found if m.template.base]
             starts = [start for _, start in base]
             out["n_words"].append(len(own))
             out["n_base"].append(len(base))
             out["first_word"].append(min(starts, default=None))
             out["last_word"].append(max(starts, default=None))
             out["base_labels"].append(",".join(sorted({label for label, _ in base})))
-            out["labels"].append(",".join(sorted({index.templates[n].label for n, _, _ in found})))
-            out["score"].append(max((share for _, _, share in found), default=0.0))
-            out["matches"].append([{"label": index.templates[n].label, "first_word": start, "share": share} for n, start, share in sorted(found, key=lambda x: (x[1], x[0]))])
+            out["labels"].append(",".join(sorted({m.template.label for m in found})))
+            out["score"].append(max((m.share for m in found), default=0.0))
+            out["matches"].append([{"label": m.template.label, "first_word": m.start, "share": m.share} for m in sorted(found, key=lambda m: (m.start, m.template.label))])
         return out
 
     return map_texts(docs.select(F.col(id_column).alias("doc_id"), utf8(text_column).alias("text")), "text", scan,

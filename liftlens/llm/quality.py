@@ -110,7 +110,7 @@ def _fit_curve(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     x = margins / scale
     weight = np.where(labels == 1, 0.5 / max(labels.sum(), 1), 0.5 / max((1 - labels).sum(), 1))
     for _ in range(2000):
-        error = (1 / (1 + np.exp(-(slope * x + offset))) - labels) * weight
+        error = (1 / (1 + np.exp(-np.clip(slope * x + offset, -30, 30))) - labels) * weight
         slope, offset = max(slope - 2 * (error @ x) - 0.001 * slope, 0.1), offset - 2 * error.sum()
     return slope / scale, offset
 
@@ -140,7 +140,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text", score_column: str = "quality_score") -> DataFrame:
-    """``docs`` with every whole text replaced by its score; null texts score as empty."""
+    """``docs`` with every whole text replaced by its score; null texts score as empty. A
+    column of ``docs`` named ``score_column`` is replaced."""
     used = np.flatnonzero(model.weights).astype(np.int32)
     packed = docs.sparkSession.sparkContext.broadcast((used, model.weights[used].astype(np.float32), model.slope, model.offset))
 
@@ -151,7 +152,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
         own = QualityModel(weights, slope, offset)
         return {score_column: [own.score(t) for t in batch]}
 
-    named = docs.withColumn(text_column, utf8(text_column))
+    named = docs.select(*[c for c in docs.columns if c not in (text_column, score_column)], utf8(text_column).alias(text_column))
     return map_texts(named, text_column, scores, f"`{score_column}` double")
 
 

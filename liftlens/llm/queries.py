@@ -14,15 +14,19 @@ from liftlens.llm import decontaminate, exact_dedup, licenses, near_dedup, packi
 from liftlens.session import fresh_work_path
 from liftlens.sources.tables import source_path
 
-#: Registry rules first; the patterns are typical names of junk sites.
+#: Words that gambling, adult, drug, piracy and scam sites carry in their addresses.
+JUNK_WORDS = """adult betting bingo blackjack bonuses camgirls casino casinos cialis cracked escort escorts
+gambling hentai jackpot keygen levitra loans malware nude payday phishing pills poker porn porno roulette
+slots spam sportsbook steroids torrent torrents tramadol viagra warez xanax xxx""".split()
+
+#: Registry rules first; the patterns block login and script paths and junk words.
 URL_RULES = [
     url_filter.UrlRule("org/", "allow"),
     url_filter.UrlRule("example.org/es/", "block"),
     url_filter.UrlRule("example.org/en/1", "block"),
     url_filter.UrlRule("com/fr/", "allow"),
     url_filter.UrlRule("com/de/", "block"),
-    *(url_filter.UrlRule(f"*{name}*", "block", glob=True) for name in (
-        "casino-win.", "cheap-pills.", "spam-farm.", "adult-x.", "/wp-login.", "/cgi-bin/")),
+    *(url_filter.UrlRule(f"*{part}*", "block", glob=True) for part in ("/wp-login.", "/cgi-bin/", *(f"^{word}^" for word in JUNK_WORDS))),
 ]
 
 
@@ -71,11 +75,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page written to a web archive and read back from it."""
+    """Every page written to a web archive and read back from it, with the digest of each
+    rebuilt record."""
     path = fresh_work_path(spark, "web-archive")
     warc.write_archive(_table(spark, data_dir, "pages"), path)
     return warc.read_archive(spark, path).select(
-        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "verified")
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "verified",
+        F.sha2("record", 256).alias("record_sha256"))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """URL rules found through an index on their rarest literal word.
 
 A rule is a host with a path prefix (``org/``, ``example.org/es/``) or a pattern in which
-``*`` stands for any text (``*casino*`` has no whole word; ``casino-win.*`` has two). The
-whole words of a rule that every matching URL must hold are its literals. Each rule is filed
+``*`` stands for any text and ``^`` for the edge of a word (``*casino*`` has no whole word;
+``*^casino^*`` has one). Patterns ignore case. The whole words of a rule that every matching URL must hold are its literals. Each rule is filed
 under the literal that the fewest URLs contain; the words of a URL fetch their rules, and
 only those rules run their regular expression on it. Rules without a literal are filed under
 the empty word, which every URL has.
@@ -34,7 +34,8 @@ class UrlRule:
 
     def regex(self) -> str:
         if self.glob:
-            return "^" + ".*".join(re.escape(part) for part in self.pattern.split("*")) + "$"
+            special = {"*": ".*", "^": "(?:(?<![a-z0-9])|(?![a-z0-9]))"}
+            return "(?is)^" + "".join(special.get(c) or re.escape(c) for c in self.pattern) + r"\z"
         return r"^([^/]*\.)?" + re.escape(self.pattern)
 
     def literals(self) -> list[str]:

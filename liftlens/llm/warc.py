@@ -12,6 +12,8 @@ Smaller payloads are always ``response`` records.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from liftlens.llm.common import stage, utf8
 from liftlens.llm.exact_dedup import first_of_equal
 
 MIN_REVISIT_BYTES = 100
-NO_DATE = "1970-01-01T00:00:00Z"
+#: The profile that the format names for records that leave out an equal payload.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CRLF = "\r\n"
 
 
@@ -38,6 +41,7 @@ def _head(date: Column) -> Column:
         F.lit(f"WARC/1.1{CRLF}"), _line("WARC-Type", F.col("record_type")),
         _line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("record_id").cast("string"), F.lit(">"))),
         _line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("refers_to").cast("string"), F.lit(">"))),
+        _line("WARC-Profile", F.when(F.col("record_type") == "revisit", F.lit(REVISIT_PROFILE))),
         _line("WARC-Target-URI", F.col("uri")), _line("WARC-Date", date),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
         F.lit(f"Content-Type: application/http; msgtype=response{CRLF}"),
@@ -45,13 +49,15 @@ def _head(date: Column) -> Column:
 
 
 def write_archive(pages: DataFrame, path: str, id_column: str = "page_id", uri_column: str = "url",
-                  payload_column: str = "html", captured_at: str = NO_DATE,
+                  payload_column: str = "html", captured_at: str | None = None,
                   min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
     """Write one record for each row of ``pages`` to a new archive folder ``path``.
 
     A null payload is empty. A null URI leaves its header line out. Rows that repeat id and
-    payload become equal records. Other columns are ignored.
+    payload become equal records. Other columns are ignored. ``captured_at`` dates all records
+    (like 2024-05-01T12:00:00Z; by default the time of writing).
     """
+    captured_at = captured_at or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     named = pages.select(F.col(id_column).alias("record_id"), F.col(uri_column).alias("uri"), utf8(payload_column).alias("payload"))
     digested = named.withColumn("digest", F.sha2("payload", 256))
     records = stage(digested.select("record_id", "uri", "digest", F.octet_length("payload").cast("long").alias("payload_bytes")), "records")
@@ -69,7 +75,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Every record of an archive: ``record_id``, ``record_type`` and ``refers_to`` as its
     header states them, ``record`` (the original bytes), the full ``payload`` (that of the
     record referred to for a revisit), ``payload_bytes``, ``payload_digest`` (computed from
-    the stored bytes) and ``verified`` (it equals the digest in the header).
+    the stored bytes) and ``verified`` (it equals the digest in the header, and the rebuilt
+    record is as long as its header says).
 
     Select only the columns you need: without ``record`` and ``payload``, no payload is
     shuffled.
@@ -84,12 +91,15 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         return F.nullif(value, F.lit(""))
 
     kind = headers.schema["record_id"].dataType
+    record = F.when(field("WARC-Type") == "revisit", F.col("head")).otherwise(F.concat("head", "payload"))
+    block = F.octet_length(record) - F.octet_length(F.substring_index(F.col("head").cast("string"), CRLF * 2, 1)) - 4
+    whole = (F.col("payload_digest") == field("WARC-Payload-Digest")) & (block == field("Content-Length").cast("long"))
     return headers.join(stored, F.col("digest") == F.col("_digest"), "left").select(
         field("WARC-Record-ID").cast(kind).alias("record_id"), field("WARC-Type").alias("record_type"),
         field("WARC-Refers-To").cast(kind).alias("refers_to"),
-        F.when(field("WARC-Type") == "revisit", F.col("head")).otherwise(F.concat("head", "payload")).alias("record"),
+        record.alias("record"),
         "payload", "payload_bytes", "payload_digest",
-        F.coalesce(F.col("payload_digest") == field("WARC-Payload-Digest"), F.lit(False)).alias("verified"))
+        F.coalesce(whole, F.lit(False)).alias("verified"))
 
 
 def export_warc(archive: DataFrame, path: str) -> None:

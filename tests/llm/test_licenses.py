@@ -40,3 +40,24 @@ def test_odd_texts(spark):
     assert found[8].labels == "cc-by-nc-4.0" and found[9].labels == "apache,apache-2.0"
     assert found[10].labels == "" and found[10].score == 0
     assert scan_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_standard_notices_get_the_most_specific_label(spark):
+    notices = {
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.": "gpl,gpl-3.0",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License": "gpl,gpl-2.0",
+        "GNU Lesser General Public License version 3": "gpl,lgpl-3.0",
+        "the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License": "gpl,lgpl-2.1",
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007": "agpl-3.0,gpl",
+        "GNU General Public License, Version 3": "gpl,gpl-3.0",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee": "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee": "isc",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by-4.0",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 3.0": "cc-by-nc-sa-3.0",
+        "see http://creativecommons.org/licenses/by-nd/4.0/": "cc-by-nd-4.0",
+        "subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2.0",
+        "version 3 of a general plan for public license plates": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in scan_licences(docs).collect()} == dict(enumerate(notices.values()))

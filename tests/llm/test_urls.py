@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from liftlens.llm.queries import URL_RULES
 from liftlens.llm.url_filter import UrlRule, judge_urls
 
@@ -16,6 +18,12 @@ def parts(url):
     return "".join(c.lower() if c.isascii() else c for c in rest[:cut]), tail[:end]
 
 
+def pattern_fits(pattern, target):
+    """The registered patterns are a plain part or a whole word anywhere in the address."""
+    part = pattern.strip("*").lower()
+    return part.strip("^") in re.findall("[a-z0-9]+", target) if part.startswith("^") else part in target
+
+
 def expected(url):
     host, path = parts(url)
     fits = []
@@ -32,7 +40,8 @@ def compare(pages):
     for r in rows:
         host, path, rule, verdict = expected(r.url)
         assert (r.host, r.path, r.rule) == (host, path, rule)
-        assert r.verdict == verdict if rule else r.verdict in ("allow", "block")
+        junk = any(rule_.glob and pattern_fits(rule_.pattern, (host + path).lower()) for rule_ in URL_RULES)
+        assert r.verdict == (verdict if rule else "block" if junk else "allow")
     return {r.page_id: r for r in rows}
 
 
@@ -43,7 +52,8 @@ def test_landed_pages(spark, data_root):
 
 def test_odd_urls(spark):
     urls = [None, "", "no scheme/org/", "http://ORG/", "http://org", "http://notorg/x", "http://a.example.org/en/17", "http://example.org/ES/", "http://example.org/es/?u=://b.com/de/",
-            "https://x.com/de/1#top", "https://x.com\n/de/", "http://a.com?x=/de/", "http://casino-win.example.net/a", "x" * 100_000 + "://y.org/", "http://É.org/ü", "http://example.org/es/?u=://b.com/de/"]
+            "https://x.com/de/1#top", "https://x.com\n/de/", "http://a.com?x=/de/", "http://big-casino.example.net/a", "x" * 100_000 + "://y.org/", "http://É.org/ü", "http://example.org/es/?u=://b.com/de/",
+            "http://a.net/Online/POKER", "http://a.net/pokers", "http://poker", "http://a.net/x\n/cgi-bin/y", "http://a.net/wp-LOGIN.php"]
     found = compare(spark.createDataFrame([(i, u, "x", "y") for i, u in enumerate(urls)], "page_id long, url string, word string, verdict string"))
     assert found[12].verdict == "block" and found[12].pattern and found[0].verdict == "allow"
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), URL_RULES).count() == 0
@@ -53,3 +63,4 @@ def test_literals_stand_whole_in_every_match():
     assert UrlRule("example.org/en/1", "block").literals() == ["en", "example", "org"]
     assert UrlRule("*casino-win.*", "block", glob=True).literals() == ["win"]
     assert UrlRule("*casino*", "block", glob=True).literals() == []
+    assert UrlRule("*^casino^*", "block", glob=True).literals() == ["casino"]

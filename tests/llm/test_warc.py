@@ -28,6 +28,7 @@ def compare(spark, pages, path):
         head, _, body = bytes(r.record).partition(b"\r\n\r\n")
         length = int(head.split(b"\r\nContent-Length: ")[1].split(b"\r\n")[0])
         assert r.verified and len(body) == length
+        assert (b"\r\nWARC-Profile: " in head) == (r.record_type == "revisit")
         assert body.endswith(bytes(r.payload)) if r.record_type == "response" else body.endswith(b"\r\n\r\n")
     assert spark.read.parquet(f"{path}/payloads").count() == len({p for _, p in texts})
 
