@@ -3,12 +3,14 @@
 Rules find e-mail addresses, IP addresses, card and phone numbers that pass their checks.
 The random field reads each run of neighbouring words that hold a digit or ``@``, knows
 them by their shape and context, and adds spans the rules leave out, such as a phone number
-without its country code. It is trained on a small labelled table and decoded by Viterbi
-over whole batches of runs of one length.
+without its country code. It is trained on a small labelled table (``pii_examples``) and
+decoded by Viterbi over whole batches of runs of one length. A span it adds must pass the
+check of its kind, like those of the rules.
 """
 
 from __future__ import annotations
 
+import ipaddress
 import re
 import zlib
 from collections.abc import Iterator
@@ -24,7 +26,6 @@ KINDS = ("email", "ip", "card", "phone")
 STATES = 1 + 2 * len(KINDS)  # outside, then begin and inside of each kind
 FEATURES = 1 << 14
 MAX_LABELLED = 3000
-MAX_TEXTS = 20_000
 # Possessive repeats and the look-behinds leave each match as it is and keep long runs linear.
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
@@ -100,7 +101,11 @@ def runs(text: str) -> list[Run]:
     def close(after: str) -> None:
         shapes = [_shape(w[0][:200].strip(".,;:!?\"'|*%&$#")) for w in words]
         around = ["^" + before.lower()[:20], *shapes, "$" + re.sub(r"\W", "", after.lower())[:20]]
-        rows = [[f"s{around[i]}", f"p{around[i - 1]}|{around[i]}", f"n{around[i]}|{around[i + 1]}", f"b{re.sub('[0-9]+', '9', around[i])}", ""] for i in range(1, len(around) - 1)]
+        forms = [re.sub("[0-9]+", "9", word) for word in around]
+        digits = min(sum(c.isdigit() for w in words for c in w[0]), 20)
+        whole = re.sub("[9a]+", "x", " ".join(forms[1:-1])[:80])
+        rows = [[f"b{forms[i]}", f"p{forms[i - 1]}|{forms[i]}", f"n{forms[i]}|{forms[i + 1]}", f"w{whole}", f"d{digits}|{len(words)}", f"t{digits}", f"c{around[0]}", ""]
+                for i in range(1, len(around) - 1)]
         spans = []
         for w in words:
             lead = len(w[0]) - len(w[0].lstrip(".,;:!?\"'|*%&$#"))
@@ -205,32 +210,19 @@ def fit_tagger(labelled: list[tuple[np.ndarray, np.ndarray]], rounds: int = 60,
 
 
 def rule_labels(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """A labelled table (``text``, ``spans``) made by the rules, for a corpus without one.
-
-    Matches of the right form that fail their check (a card number with a wrong check digit)
-    are labelled too: as far as form goes they are what the random field should learn.
-    """
+    """A labelled table (``text``, ``spans``) of what the rules find in ``docs``."""
     def label(texts: list[bytes]) -> dict[str, list]:
-        spans = [list(matches(t.decode("utf-8", "replace"))) if _DATA.search(t.decode("utf-8", "replace")) else [] for t in texts]
-        own = [[{"kind": k, "first": a, "last": b} for (k, a, b), passes in s if passes or k == "card" and 13 <= b - a <= 23] for s in spans]
-        return {"spans": own}
+        return {"spans": [[{"kind": k, "first": a, "last": b} for k, a, b in base_spans(t.decode("utf-8", "replace"))] for t in texts]}
 
     text = docs.select(utf8(text_column).alias("raw"), F.col(text_column).alias("text"))
     return map_texts(text, "raw", label, "spans array<struct<kind: string, first: int, last: int>>")
 
 
-def training_texts(docs: DataFrame, texts: int = MAX_TEXTS) -> DataFrame:
-    """A random sample of about ``texts`` rows, or all if there are no more: enough to learn from,
-    however many rows and tasks a corpus has."""
-    n = docs.count()
-    return docs.sample(texts / n, seed=5) if n > texts else docs
-
-
 def train_tagger(labelled: DataFrame, max_runs: int = MAX_LABELLED) -> Tagger:
     """Train on a labelled table: ``text`` and its ``spans`` (kind, first, last).
 
     It learns from at most ``max_runs`` runs of up to 16 words, chosen by a hash. Pass a table of
-    bounded size (see ``training_texts``), since every task sends that many.
+    bounded size, since every task sends that many.
     """
     def features(texts: list[bytes]) -> dict[str, list]:
         return {"words": [[{"spans": [{"first": a, "last": b} for a, b in r.spans], "codes": r.features.ravel().tolist()} for r in runs(t.decode("utf-8", "replace"))] for t in texts]}
@@ -247,8 +239,23 @@ def train_tagger(labelled: DataFrame, max_runs: int = MAX_LABELLED) -> Tagger:
     return fit_tagger(table)
 
 
+def plausible(kind: str, value: str) -> bool:
+    """Whether text in a form of its own passes the check of its kind."""
+    digits = re.sub("[^0-9]", "", value)
+    if kind == "card":
+        return 13 <= len(digits) <= 19 and luhn(digits)
+    if kind == "phone":
+        return 7 <= len(digits) <= 15
+    if kind == "email":
+        return 0 < value.find("@") < len(value) - 1
+    try:
+        return bool(ipaddress.ip_address(value))
+    except ValueError:
+        return False
+
+
 def added_spans(text: str, tagger: Tagger, base: list[Span]) -> list[Span]:
-    """Spans of the random field that touch none of the rules' spans."""
+    """Plausible spans of the random field that touch none of the rules' spans."""
     by_length: dict[int, list[Run]] = {}
     for run in runs(text):
         by_length.setdefault(len(run.spans), []).append(run)
@@ -262,7 +269,7 @@ def added_spans(text: str, tagger: Tagger, base: list[Span]) -> list[Span]:
                     spans[-1] = (kind, spans[-1][1], end)
                 else:
                     spans.append((kind, start, end) if state else ("", -1, -1))
-            found += [s for s in spans if s[0] and not any(s[1] < b and a < s[2] for _, a, b in base)]
+            found += [s for s in spans if s[0] and plausible(s[0], text[s[1]:s[2]]) and not any(s[1] < b and a < s[2] for _, a, b in base)]
     return found
 
 

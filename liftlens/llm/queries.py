@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlens.llm import decontaminate, exact_dedup, licenses, near_dedup, packing, pii, prefix_tokens, quality, resampling, url_filter, warc
+from liftlens.llm import decontaminate, exact_dedup, licenses, near_dedup, packing, pii, pii_examples, prefix_tokens, quality, resampling, url_filter, warc
 from liftlens.session import fresh_work_path
 from liftlens.sources.tables import source_path
 
@@ -98,7 +98,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts and a digest of the rules' spans, and all
     spans as ``kind:first:last``."""
     docs = _table(spark, data_dir, "documents")
-    found = pii.find_personal_data(docs, pii.train_tagger(pii.rule_labels(pii.training_texts(docs))))
+    found = pii.find_personal_data(docs, pii.train_tagger(pii_examples.example_table(spark)))
 
     def joined(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["last"])), ",")

@@ -6,7 +6,7 @@ import re
 
 import numpy as np
 
-from liftlens.llm import pii
+from liftlens.llm import pii, pii_examples
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
@@ -59,3 +59,26 @@ def test_tagger_adds_spans_and_keeps_those_of_the_rules(spark):
     assert not rows[2].spans and not rows[3].spans
     assert pii.find_personal_data(docs.limit(0), pii.train_tagger(pii.rule_labels(docs.limit(0)))).count() == 0
     assert [s[0] for s in pii.added_spans("call me at +1 (333) 555-2222 or", tagger, [])] == ["phone"]
+
+
+def test_forms_and_contexts_kept_out_of_training(spark):
+    # All numbers and addresses here are made up.
+    personal = ["(0212) 555 0142", "0171-5550142", "212 555 0142", "06 55 50 14 20", "(0171) 5550142", "555.0142"]
+    other = ["06/11/2023", "11:45", "ISBN 978-3-16-148410-0", "14 of 17", "$1,250.00", "9876 5432 1098 7654", "10 20 30 40", "v3.11.2", "0.25", "#98765", "3,141,592"]
+    contexts = ["ring {} now", "text me on {} tonight", "Fax {}", "you find them at {}, she said", "{} is where they live"]
+    tagger = pii.train_tagger(pii_examples.example_table(spark))
+    assert not set(personal) & set(pii_examples.FORMS["phone"]) and not set(contexts) & set(pii_examples.PERSONAL_CONTEXTS)
+    right = found = 0
+    for form in personal + other:
+        for context in contexts:
+            start = context.index("{}")
+            spans = pii.added_spans(context.format(form), tagger, [])
+            found += len(spans)
+            right += form in personal and ("phone", start, start + len(form)) in spans
+    assert right / (len(personal) * len(contexts)) >= 0.8 and right / found >= 0.9
+
+
+def test_numbers_that_fail_their_check_are_never_added():
+    assert pii.plausible("card", "4111.1111.1111.1111") and not pii.plausible("card", "4111.1111.1111.1112")
+    assert pii.plausible("ip", "2001:db8::1") and not pii.plausible("ip", "12:30:45")
+    assert not pii.plausible("phone", "555") and not pii.plausible("email", "@handle")

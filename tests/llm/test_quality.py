@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from liftlens.llm.quality import drop_low_quality, fit_quality, score_quality
+from liftlens.llm.quality import FEATURES, drop_low_quality, fit_hinge, fit_quality, score_quality
 
 
 def test_held_out_accuracy(spark, data_root):
@@ -27,3 +28,25 @@ def test_odd_inputs(spark):
         scores = score_quality(docs, fit_quality(docs, some)).collect()
         assert len(scores) == 5 and all(0 <= r.quality_score <= 1 for r in scores)
     assert score_quality(docs.limit(0), fit_quality(docs, labels)).count() == 0
+
+
+def test_a_clashing_score_column_is_replaced(spark):
+    docs = spark.createDataFrame([(1, "some words", "old")], "doc_id long, text string, quality_score string")
+    scored = score_quality(docs, fit_quality(docs, spark.createDataFrame([], "doc_id long, quality int")))
+    assert sorted(scored.columns) == ["doc_id", "quality_score"] and scored.first().quality_score == 0.5
+
+
+def test_coordinate_descent_reaches_the_least_hinge_loss():
+    """The objective is convex: where no small step lowers it, it is least."""
+    rng = np.random.default_rng(1)
+    rows = [np.unique(rng.integers(0, 12, 6)) for _ in range(40)]
+    labels = np.array([float(0 in r or rng.random() < 0.2) for r in rows])
+    ratios = np.zeros(FEATURES)
+    ratios[:12] = rng.normal(size=12) + 2
+    x = np.zeros((40, 12))
+    for i, r in enumerate(rows):
+        x[i, r] = ratios[r] / np.sqrt(len(r))
+    sign, cost = np.where(labels == 1, 1, -1), np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
+    loss = lambda w: w @ w / 2 + cost @ np.maximum(0, 1 - sign * (x @ w))
+    best = (fit_hinge(rows, ratios, labels, rounds=2000) / np.where(ratios == 0, 1, ratios))[:12]
+    assert all(loss(best + step) >= loss(best) - 1e-6 for size in (1e-3, 0.1, 1) for step in size * rng.normal(size=(300, 12)))
