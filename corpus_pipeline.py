@@ -2,6 +2,10 @@
 
 ``run`` writes each stage's documents to the shared work folder and reads them back for the
 next one, so a failed or repeated stage starts from its predecessor's table.
+
+A null text counts as empty. Of repeated rows one stays; rows with a null id are dropped only
+for low quality or an equal text. An empty table gives an empty result. Other columns of the
+documents reach the packing stage unchanged.
 """
 
 from __future__ import annotations
