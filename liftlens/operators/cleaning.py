@@ -43,14 +43,17 @@ def version_rank_struct(df: DataFrame, key: str, time_col: str):
     )
 
 
-def latest_per_key(df: DataFrame, key: str = "order_id", time_col: str = "order_created_at") -> DataFrame:
+def latest_per_key(df: DataFrame, key: str = "order_id", time_col: str = "order_created_at",
+                   largest: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``key`` (NULL keys one group): the row with the latest instant.
 
     NULL and unparsable times rank below every instant. Columns and their order are kept.
+    Columns named in ``largest`` take no part in the choice: they are returned last, each with
+    its largest value over all rows of the key.
     """
-    cols = df.columns
-    won = df.groupBy(key).agg(F.max(version_rank_struct(df, key, time_col)).alias("_w"))
-    return won.select(F.col(key), *[F.col(f"_w.{c}").alias(c) for c in cols if c != key]).select(*cols)
+    cols = [c for c in df.columns if c not in largest]
+    won = df.groupBy(key).agg(F.max(version_rank_struct(df.select(*cols), key, time_col)).alias("_w"), *[F.max(c).alias(c) for c in largest])
+    return won.select(F.col(key), *[F.col(f"_w.{c}").alias(c) for c in cols if c != key], *largest).select(*cols, *largest)
 
 
 def superseded_versions(df: DataFrame, key: str = "order_id", time_col: str = "order_created_at") -> DataFrame:

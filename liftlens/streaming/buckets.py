@@ -46,17 +46,18 @@ def read_buckets(spark: SparkSession, folder: str, schema: StructType, buckets:
         past = [b for b in batches if before is None or b < before]
         if past and (buckets is None or bucket in buckets):
             paths.append(f"{folder}/batch={past[-1]}/bucket={bucket}")
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    # The limit tells the optimizer that there are no rows, so joins with them are left out.
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)
 
 
 def write_buckets(rows: DataFrame, key: str, folder: str, batch: int, buckets: list[int]) -> None:
     """Make ``rows`` the content of ``buckets``; their keys must belong to these.
 
     Rows of a bucket are brought together before writing, and a large bucket is split into
-    several files.
+    several files. Ids of random digits take half the space with zstd.
     """
     spark, path = rows.sparkSession, f"{folder}/batch={batch}"
-    rows.withColumn("bucket", bucket_of(key)).hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    rows.withColumn("bucket", bucket_of(key)).hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path, compression="zstd")
     for bucket in buckets:  # one that lost all of its rows has no files, but a folder
         fs, where = file_system(spark, f"{path}/bucket={bucket}")
         fs.mkdirs(where)

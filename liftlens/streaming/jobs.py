@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlens.operators.enrich import enrich_orders
+from liftlens.operators.enrich import attach_arm, attach_merchant, attach_segment
+from liftlens.operators.items import with_items_total
 from liftlens.operators.lifecycle import lifecycle_segments, weekly_activity, weekly_frequency_of_activity
 from liftlens.operators.metrics import customer_metrics
 from liftlens.plans.readout import distinct_rows, readout_from_metrics
@@ -101,10 +102,9 @@ def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_orders(spark, out)
 
 
-def _derived(spark: SparkSession, data_dir: str, name: str, per_customer, summarize=None, looked_up: tuple[str, ...] = ()) -> DataFrame:
+def _derived(spark: SparkSession, data_dir: str, name: str, per_customer, looked_up: tuple[str, ...] = (), **how) -> DataFrame:
     out = job_dir(spark, data_dir, name, ("order_log", "order_feed"), looked_up)
-    return run_derived(spark, log_stream(spark, data_dir), feed_stream(spark, data_dir), out,
-                       per_customer, name, summarize=summarize)
+    return run_derived(spark, log_stream(spark, data_dir), feed_stream(spark, data_dir), out, per_customer, name, **how)
 
 
 def stream_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,21 +120,27 @@ def stream_lifecycle_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _derived(spark, data_dir, "lifecycle_segments", lifecycle_segments)
 
 
-def _metrics_of(spark: SparkSession, data_dir: str):
+def _metrics(spark: SparkSession, data_dir: str, name: str, **how) -> DataFrame:
+    """Customer metrics kept up to date. Item totals and price bands are looked up once for each
+    changed order, segments and arms for the customers that it touches."""
     assignments = scan_archive_rows(read_source(spark, data_dir, "assignment_archives"))
     merchants = distinct_rows(read_source(spark, data_dir, "merchants"))
 
+    def per_order(orders: DataFrame) -> DataFrame:
+        return attach_merchant(with_items_total(orders), merchants).drop("items", "merchant_id")
+
     def per_customer(orders: DataFrame) -> DataFrame:
-        return customer_metrics(enrich_orders(orders, lifecycle_segments(orders), assignments, merchants))
+        # Dealt out by customer once, the orders need no further shuffles for weeks and gaps.
+        segments = lifecycle_segments(orders.repartition("customer_id"))
+        return customer_metrics(attach_arm(attach_segment(orders, segments), assignments))
 
-    return per_customer
+    return _derived(spark, data_dir, name, per_customer, per_order=per_order, looked_up=LOOKED_UP, **how)
 
 
 def stream_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _derived(spark, data_dir, "customer_metrics", _metrics_of(spark, data_dir), looked_up=LOOKED_UP)
+    return _metrics(spark, data_dir, "customer_metrics")
 
 
 def stream_experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readout recomputed after each batch from the maintained customer metrics."""
-    return _derived(spark, data_dir, "experiment_readout", _metrics_of(spark, data_dir),
-                    summarize=lambda metrics: readout_from_metrics(metrics).coalesce(1), looked_up=LOOKED_UP)
+    return _metrics(spark, data_dir, "experiment_readout", summarize=lambda metrics: readout_from_metrics(metrics).coalesce(1))

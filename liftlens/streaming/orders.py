@@ -15,10 +15,11 @@ Two streaming queries, each with its own checkpoint:
   hold no state between batches.
 
 Derived tables are maintained per customer. Weekly activity, lifecycle segments and
-customer metrics depend only on one customer's own orders, so a second copy of the orders is
-dealt to buckets by customer. After each upsert batch the buckets of the customers it touches
-are brought up to date: those of the changed orders and those that held these orders before
-(an order can move between customers). The derived rows of these buckets are computed again,
+customer metrics depend only on one customer's own orders, so a second table of the orders is
+dealt to buckets by customer. It holds only what the derived table needs of an order, such as
+its item total in place of its item list. After each upsert batch the buckets of the customers
+it touches are brought up to date: those of the changed orders and those that held these orders
+before (an order can move between customers); the merge notes both beside each order. The derived rows of these buckets are computed again,
 all others stay as they are. Figures over all customers (weekly frequency, the readout) are
 then computed from the maintained customer-grain table, never from the order history.
 """
@@ -26,9 +27,11 @@ then computed from the maintained customer-grain table, never from the order his
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from liftlens.operators.cleaning import drop_missing, latest_per_key
 from liftlens.session import work_path
@@ -52,7 +55,7 @@ def read_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
 # Version of the state and tables the streaming jobs keep. It is part of every job
 # folder's name, so a job never resumes state written by another version; it is raised
 # whenever the folder layout or the content of a derived table changes.
-STATE_LAYOUT = 7
+STATE_LAYOUT = 8
 
 
 def stream_dir(spark: SparkSession, name: str, *inputs: str) -> str:
@@ -103,44 +106,65 @@ def current_orders(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_buckets(spark, f"{out_dir}/orders", ORDER_SCHEMA)
 
 
+def order_schema(columns: Sequence[str]) -> StructType:
+    return StructType([ORDER_SCHEMA[c] for c in columns])
+
+
 def run_order_upsert(
     log: DataFrame,
     feed: DataFrame,
     out_dir: str,
-    on_update: Callable[[DataFrame, DataFrame, int], None] | None = None,
+    on_update: Callable[[DataFrame, int], None] | None = None,
+    columns: Sequence[str] = ORDER_COLUMNS,
 ) -> str:
     """Keep the order table current; returns its folder.
 
-    ``on_update(before, after, N)`` runs once batch N is merged, with the orders that it
-    names as they were before (those that existed) and as they are now.
+    A table of fewer ``columns`` keeps the same versions if these are ``order_id`` and the first
+    ones of ``TIE_BREAK``. ``on_update(changed, N)`` runs once batch N is merged, with the
+    current version of each order that it names and ``moved_from``: the customer who had the
+    order before, if that was another one.
     """
     folder = f"{out_dir}/orders"
+    schema = order_schema(columns)
     written: list[int] = []
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = latest_per_key(batch.select(*ORDER_COLUMNS)).persist()  # read for its buckets, the merge and the changes
-        touched = touched_buckets(new, "order_id")
+        touched = touched_buckets(batch, "order_id")
         if touched:
-            old = read_buckets(spark, folder, ORDER_SCHEMA, touched, before=batch_id)
-            write_buckets(latest_per_key(old.unionByName(new)), "order_id", folder, batch_id, touched)
+            old = read_buckets(spark, folder, schema, touched, before=batch_id)
+            write_buckets(_merged(old, batch), "order_id", folder, batch_id, touched)
             if on_update is not None:
-                merged = read_buckets(spark, folder, ORDER_SCHEMA, touched, before=batch_id + 1)
-                on_update(_same_order(old, new), _same_order(merged, new), batch_id)
-        new.unpersist()
+                marked = StructType([*schema.fields, *MARKS.fields])
+                merged = read_buckets(spark, folder, marked, touched, before=batch_id + 1)
+                on_update(merged.filter("named").drop("named"), batch_id)
         drop_superseded(spark, folder, batch_id, written)
         written.append(batch_id)
 
-    candidates = drop_missing(upsert_candidates(log, feed))
+    candidates = drop_missing(upsert_candidates(log, feed)).select(*columns)
     _run(candidates.writeStream.foreachBatch(merge_batch), f"{out_dir}/_checkpoints/upsert")
     return folder
 
 
-def _same_order(left: DataFrame, right: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Rows of ``left`` whose ``order_id`` occurs in ``right``, or with ``left_anti`` does not
-    (NULL ids match NULL)."""
-    ids = right.select(right["order_id"].alias("_id"))
-    return left.join(ids, left["order_id"].eqNullSafe(ids["_id"]), how)
+# What a merge notes beside each order: whether its batch named it, and the customer it left.
+MARKS = StructType().add("named", "boolean").add("moved_from", "string")
+
+
+def _merged(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The latest version of every order of both, with :data:`MARKS`.
+
+    Both tables are combined in one aggregation, so each version is shuffled once.
+    """
+    versions = old.withColumns({"named": F.lit(False), "moved_from": F.col("customer_id")}).unionByName(
+        new.withColumns({"named": F.lit(True), "moved_from": F.lit(None).cast("string")}))
+    latest = latest_per_key(versions, largest=("named", "moved_from"))
+    return latest.withColumn("moved_from", F.when(F.col("moved_from") != F.col("customer_id"), F.col("moved_from")))
+
+
+def _other_orders(orders: DataFrame, changed: DataFrame) -> DataFrame:
+    """Rows of ``orders`` whose ``order_id`` does not occur in ``changed`` (NULL ids match NULL)."""
+    ids = changed.select(F.col("order_id").alias("_id"))
+    return orders.join(ids, orders["order_id"].eqNullSafe(ids["_id"]), "left_anti")
 
 
 def run_derived(
@@ -151,35 +175,42 @@ def run_derived(
     per_customer: Callable[[DataFrame], DataFrame],
     name: str,
     summarize: Callable[[DataFrame], DataFrame] | None = None,
+    columns: Sequence[str] = CLEAN_ORDER_COLUMNS,
+    per_order: Callable[[DataFrame], DataFrame] = lambda orders: orders,
 ) -> DataFrame:
-    """Upsert the feed and keep ``per_customer(current clean orders)`` up to date.
-
-    ``per_customer`` must return rows keyed by ``customer_id`` that depend only on that
-    customer's orders. Each batch recomputes the buckets of the customers it touches; with
-    ``summarize`` a summary of the whole table is then written to
-    ``derived/<name>_summary/batch=N``. Returns the latest summary, or the current table.
+    """Upsert the feed and keep ``per_customer(per_order(current clean orders))`` up to date.
+
+    ``per_order`` looks at each order alone and keeps its ``order_id`` and ``customer_id``; it
+    runs once for every changed order, and what it returns is kept by customer. ``per_customer``
+    must return rows keyed by ``customer_id`` that depend only on that customer's orders. Each
+    batch recomputes the buckets of the customers it touches; with ``summarize`` a summary of
+    the whole table is then written to ``derived/<name>_summary/batch=N``. Returns the latest
+    summary, or the current table. Only ``columns`` of the orders are kept (see
+    :func:`run_order_upsert`).
     """
     by_customer, folder = f"{out_dir}/orders_by_customer", f"{out_dir}/derived/{name}"
     written: list[int] = []
-
-    def refresh(before: DataFrame, after: DataFrame, batch_id: int) -> None:
-        session = after.sparkSession
-        touched = touched_buckets(before.select("customer_id").unionByName(after.select("customer_id")), "customer_id")
-        old = read_buckets(session, by_customer, ORDER_SCHEMA, touched, before=batch_id)
-        write_buckets(_same_order(old, after, "left_anti").unionByName(after), "customer_id", by_customer, batch_id, touched)
-        orders = read_buckets(session, by_customer, ORDER_SCHEMA, touched, before=batch_id + 1)
-        write_buckets(per_customer(orders.select(*CLEAN_ORDER_COLUMNS)), "customer_id", folder, batch_id, touched)
+    kept = per_order(spark.createDataFrame([], order_schema(columns))).schema
+
+    def refresh(changed: DataFrame, batch_id: int) -> None:
+        session = changed.sparkSession
+        left = changed.filter("moved_from IS NOT NULL").select(F.col("moved_from").alias("customer_id"))
+        touched = touched_buckets(changed.select("customer_id").unionByName(left), "customer_id")
+        old = read_buckets(session, by_customer, kept, touched, before=batch_id)
+        orders = _other_orders(old, changed).unionByName(per_order(changed.select(*columns)))
+        write_buckets(orders, "customer_id", by_customer, batch_id, touched)
+        orders = read_buckets(session, by_customer, kept, touched, before=batch_id + 1)
+        write_buckets(per_customer(orders), "customer_id", folder, batch_id, touched)
         if summarize is not None:
             summarize(table(session)).write.mode("overwrite").parquet(f"{folder}_summary/batch={batch_id}")
-        for kept in (by_customer, folder):
-            drop_superseded(session, kept, batch_id, written)
+        for bucketed in (by_customer, folder):
+            drop_superseded(session, bucketed, batch_id, written)
         written.append(batch_id)
 
     def table(session: SparkSession) -> DataFrame:
-        schema = per_customer(session.createDataFrame([], ORDER_SCHEMA).select(*CLEAN_ORDER_COLUMNS)).schema
-        return read_buckets(session, folder, schema)
+        return read_buckets(session, folder, per_customer(session.createDataFrame([], kept)).schema)
 
-    run_order_upsert(log, feed, out_dir, on_update=refresh)
+    run_order_upsert(log, feed, out_dir, on_update=refresh, columns=columns)
     if summarize is None:
         return table(spark)
     latest = latest_batch_path(spark, f"{folder}_summary")

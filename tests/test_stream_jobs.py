@@ -76,3 +76,27 @@ def test_a_rewritten_folder_gives_no_line_twice(spark, sf0001, scratch):
 def test_a_repeated_merge_leaves_its_table_unchanged(spark, sf0001):
     first, second = (sorted(batch.order_upsert(spark, sf0001).inputFiles()) for _ in range(2))
     assert first == second != []
+
+
+@pytest.mark.parametrize("pair", [
+    (stream.stream_customer_metrics, batch.customer_metrics_job)], ids=["metrics"])
+def test_metrics_follow_later_versions(spark, sf0001, scratch, pair):
+    feed = spark.read.parquet(f"{sf0001}/order_feed.parquet")
+    for table in TABLES:
+        df = feed.filter("line_no % 2 = 1") if table == "order_feed" else spark.read.parquet(f"{sf0001}/{table}.parquet")
+        df.repartition(1).write.parquet(f"{scratch}/fed/{table}.parquet")
+        if table != "order_log":
+            df.limit(0 if table == "order_feed" else 1_000_000).write.parquet(f"{scratch}/merged/{table}.parquet")
+    streamed, whole = pair
+    streamed(spark, f"{scratch}/fed")
+    feed.filter("line_no % 2 = 0").write.mode("append").parquet(f"{scratch}/fed/order_feed.parquet")
+    batch.order_upsert(spark, f"{scratch}/fed").write.parquet(f"{scratch}/merged/order_log.parquet")
+    want, got = whole(spark, f"{scratch}/merged"), streamed(spark, f"{scratch}/fed")
+
+    def rounded(df):
+        return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.select(*want.columns).collect()), key=repr)
+
+    assert rounded(got) == rounded(want) != []
+    name = streamed.__name__.removeprefix("stream_")
+    out = stream.job_dir(spark, f"{scratch}/fed", name, ("order_log", "order_feed"), stream.LOOKED_UP)
+    assert "items" not in spark.read.parquet(f"{out}/orders_by_customer").columns
