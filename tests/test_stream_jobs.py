@@ -79,7 +79,7 @@ def test_a_repeated_merge_leaves_its_table_unchanged(spark, sf0001):
 
 
 @pytest.mark.parametrize("pair", [
-    (stream.stream_customer_metrics, batch.customer_metrics_job)], ids=["metrics"])
+    (stream.stream_customer_metrics, batch.customer_metrics_job), (stream.stream_experiment_readout, batch.experiment_readout)], ids=["metrics", "readout"])
 def test_metrics_follow_later_versions(spark, sf0001, scratch, pair):
     feed = spark.read.parquet(f"{sf0001}/order_feed.parquet")
     for table in TABLES:
