@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftlens.operators.cleaning import ACTIVITY_COLUMNS
 from liftlens.operators.enrich import attach_arm, attach_merchant, attach_segment
 from liftlens.operators.items import with_items_total
 from liftlens.operators.lifecycle import lifecycle_segments, weekly_activity, weekly_frequency_of_activity
@@ -108,7 +109,7 @@ def _derived(spark: SparkSession, data_dir: str, name: str, per_customer, looked
 
 
 def stream_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _derived(spark, data_dir, "weekly_activity", weekly_activity)
+    return _derived(spark, data_dir, "weekly_activity", weekly_activity, columns=ACTIVITY_COLUMNS)
 
 
 def stream_weekly_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,14 @@ def test_a_repeated_merge_leaves_its_table_unchanged(spark, sf0001):
     assert first == second != []
 
 
+@pytest.mark.parametrize("job", ["stream_weekly_activity"])
+def test_activity_jobs_keep_no_item_lists(spark, sf0001, job):
+    getattr(stream, job)(spark, sf0001)
+    out = stream.job_dir(spark, sf0001, job.removeprefix("stream_"), ("order_log", "order_feed"))
+    for table in ("orders", "orders_by_customer"):
+        assert {"items", "merchant_id", "origin_platform"}.isdisjoint(spark.read.parquet(f"{out}/{table}").columns)
+
+
 @pytest.mark.parametrize("pair", [
     (stream.stream_customer_metrics, batch.customer_metrics_job), (stream.stream_experiment_readout, batch.experiment_readout)], ids=["metrics", "readout"])
 def test_metrics_follow_later_versions(spark, sf0001, scratch, pair):
