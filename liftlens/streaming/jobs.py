@@ -118,7 +118,7 @@ def stream_weekly_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_lifecycle_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _derived(spark, data_dir, "lifecycle_segments", lifecycle_segments)
+    return _derived(spark, data_dir, "lifecycle_segments", lifecycle_segments, columns=ACTIVITY_COLUMNS)
 
 
 def _metrics(spark: SparkSession, data_dir: str, name: str, **how) -> DataFrame:
