@@ -114,7 +114,7 @@ def stream_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weekly_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly frequency recomputed after each batch from the maintained activity table."""
-    return _derived(spark, data_dir, "weekly_frequency", weekly_activity, summarize=weekly_frequency_of_activity)
+    return _derived(spark, data_dir, "weekly_frequency", weekly_activity, summarize=weekly_frequency_of_activity, columns=ACTIVITY_COLUMNS)
 
 
 def stream_lifecycle_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def test_a_repeated_merge_leaves_its_table_unchanged(spark, sf0001):
     assert first == second != []
 
 
-@pytest.mark.parametrize("job", ["stream_weekly_activity", "stream_lifecycle_segments"])
+@pytest.mark.parametrize("job", ["stream_weekly_activity", "stream_weekly_frequency", "stream_lifecycle_segments"])
 def test_activity_jobs_keep_no_item_lists(spark, sf0001, job):
     getattr(stream, job)(spark, sf0001)
     out = stream.job_dir(spark, sf0001, job.removeprefix("stream_"), ("order_log", "order_feed"))
