@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from liftlens.functions.time import instant_micros
 from liftlens.functions.text import int_text
 from liftlens.operators.joins import join_null_safe
-from liftlens.operators.metrics import add_up_sums, customer_sums, metrics_from_sums, order_level
+from liftlens.operators.metrics import customer_sums, metrics_from_sums, order_level, running_sums
 from liftlens.operators.ttest import segmented_t_test
 
 ARMS = ("target", "control")
@@ -223,18 +223,19 @@ def cumulative_weekly_readout(enriched_with_week: DataFrame, weeks: DataFrame) -
 def cumulative_metrics(enriched_with_week: DataFrame, weeks: DataFrame) -> DataFrame:
     """Customer metrics as of the end of each week W in ``weeks``, keyed by ``as_of_week`` too.
 
-    Orders are rolled up to customer weeks first; each customer week is then copied to its
-    own and every later week of ``weeks`` (one per calendar week with orders, held in one
-    array), and the sums are added up per as-of week. However old an order's date is, it
-    is copied only to weeks that have orders.
+    Orders are rolled up to customer weeks first, and each customer week gets the metrics of
+    all orders so far. These hold until the customer's next week with orders, so the row is
+    copied to the weeks of ``weeks`` from its own to before that one (``weeks`` has one per
+    calendar week with orders, held in one array). Copies come last: none is sorted or
+    shuffled, and a test over them needs memory for its groups alone.
     """
     by = ["customer_categorization"]
     orders = order_level(enriched_with_week.filter(F.col("week").isNotNull()), [*by, "week"])
-    by_week = customer_sums(orders, [*by, "week"])
+    sums = running_sums(customer_sums(orders, [*by, "week"]), by, "week")
+    metrics = metrics_from_sums(sums, [*by, "week", "next_week"])
     all_weeks = weeks.filter(F.col("week").isNotNull()).agg(F.collect_set("week")).scalar()
-    expanded = by_week.withColumn("_weeks", all_weeks).withColumn(
-        "as_of_week", F.explode(F.filter("_weeks", lambda w: w >= F.col("week"))))
-    return metrics_from_sums(add_up_sums(expanded, ["as_of_week", *by]), ["as_of_week", *by])
+    holds = F.filter("_weeks", lambda w: (w >= F.col("week")) & F.coalesce(w < F.col("next_week"), F.lit(True)))
+    return metrics.withColumn("_weeks", all_weeks).withColumn("as_of_week", F.explode(holds)).drop("week", "next_week", "_weeks")
 
 
 def approx_metric_quantiles(long: DataFrame, accuracy: int = 10_000, arms=ARMS) -> DataFrame:

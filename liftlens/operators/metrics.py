@@ -19,7 +19,7 @@ then per customer. Both combine on the map side before their shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftlens.functions.stats import half_up
@@ -87,6 +87,17 @@ def add_up_sums(sums: DataFrame, by: list[str], arm_col: str = "is_target") -> D
         *_resummed("_a", "_a"), *_resummed("_i", "_i"), *[F.sum(c).alias(c) for c in counts])
 
 
+def running_sums(sums: DataFrame, by: list[str], order: str, arm_col: str = "is_target") -> DataFrame:
+    """Customer sums of parts that share no order, such as weeks, each with those of the
+    customer's earlier parts added. ``next_<order>`` is where the customer's next part begins."""
+    parts = Window.partitionBy(*by, arm_col, "customer_id").orderBy(order)
+    so_far = parts.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = ["_a", "_a_double", "_i", "_i_double", "freq", "freq_low_price_range", "freq_high_price_range"]
+    return sums.select(
+        *by, arm_col, "customer_id", order, F.lead(order).over(parts).alias(f"next_{order}"),
+        *[F.sum(c).over(so_far).alias(c) for c in added], *[F.max(c).over(so_far).alias(c) for c in ("_a_wide", "_i_wide")])
+
+
 def metrics_from_orders(orders: DataFrame, by: list[str], arm_col: str = "is_target", scale: int = 5) -> DataFrame:
     """Second phase: the six metrics per group key and customer from order-level rows."""
     return metrics_from_sums(customer_sums(orders, by, arm_col), by, arm_col, scale)

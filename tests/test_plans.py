@@ -34,6 +34,15 @@ def test_every_window_has_a_partition_key(spark, sf0001):
                 assert "], [" in line and not line.rstrip().endswith("[], [")
 
 
+def test_weekly_copies_of_customers_are_neither_grouped_nor_shuffled_by_customer(spark, sf0001):
+    for job in (jobs.cumulative_weekly_readout,):
+        above, copies, _ = _plan(job(spark, sf0001)).partition("Generate explode(")
+        assert copies and "Aggregate" in above
+        for line in above.splitlines():
+            if "Aggregate(" in line or "Exchange" in line:
+                keys = line.split("functions=")[0]
+                assert "customer_id" not in keys, (job.__name__, line.strip())
+
 
 def test_per_group_tables_are_broadcast_not_shuffled_by_group(spark, sf0001):
     # With automatic broadcasts off, only explicit ones remain. A shuffle join keyed on a
