@@ -35,7 +35,7 @@ def test_every_window_has_a_partition_key(spark, sf0001):
 
 
 def test_weekly_copies_of_customers_are_neither_grouped_nor_shuffled_by_customer(spark, sf0001):
-    for job in (jobs.cumulative_weekly_readout,):
+    for job in (jobs.cumulative_weekly_readout, jobs.sequential_readout):
         above, copies, _ = _plan(job(spark, sf0001)).partition("Generate explode(")
         assert copies and "Aggregate" in above
         for line in above.splitlines():
