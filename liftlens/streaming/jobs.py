@@ -122,20 +122,24 @@ def stream_lifecycle_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _metrics(spark: SparkSession, data_dir: str, name: str, **how) -> DataFrame:
-    """Customer metrics kept up to date. Item totals and price bands are looked up once for each
-    changed order, segments and arms for the customers that it touches."""
+    """Customer metrics kept up to date. Each order version's item list is added up as it is read,
+    so no list is shuffled or stored. Price bands are looked up once for each changed order,
+    segments and arms for the customers that it touches."""
     assignments = scan_archive_rows(read_source(spark, data_dir, "assignment_archives"))
     merchants = distinct_rows(read_source(spark, data_dir, "merchants"))
 
+    def per_version(versions: DataFrame) -> DataFrame:
+        return with_items_total(versions).drop("items")
+
     def per_order(orders: DataFrame) -> DataFrame:
-        return attach_merchant(with_items_total(orders), merchants).drop("items", "merchant_id")
+        return attach_merchant(orders, merchants).drop("merchant_id")
 
     def per_customer(orders: DataFrame) -> DataFrame:
         # Dealt out by customer once, the orders need no further shuffles for weeks and gaps.
         segments = lifecycle_segments(orders.repartition("customer_id"))
         return customer_metrics(attach_arm(attach_segment(orders, segments), assignments))
 
-    return _derived(spark, data_dir, name, per_customer, per_order=per_order, looked_up=LOOKED_UP, **how)
+    return _derived(spark, data_dir, name, per_customer, per_order=per_order, per_version=per_version, looked_up=LOOKED_UP, **how)
 
 
 def stream_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

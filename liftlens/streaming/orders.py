@@ -55,7 +55,7 @@ def read_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
 # Version of the state and tables the streaming jobs keep. It is part of every job
 # folder's name, so a job never resumes state written by another version; it is raised
 # whenever the folder layout or the content of a derived table changes.
-STATE_LAYOUT = 8
+STATE_LAYOUT = 9
 
 
 def stream_dir(spark: SparkSession, name: str, *inputs: str) -> str:
@@ -106,26 +106,25 @@ def current_orders(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_buckets(spark, f"{out_dir}/orders", ORDER_SCHEMA)
 
 
-def order_schema(columns: Sequence[str]) -> StructType:
-    return StructType([ORDER_SCHEMA[c] for c in columns])
-
-
 def run_order_upsert(
     log: DataFrame,
     feed: DataFrame,
     out_dir: str,
     on_update: Callable[[DataFrame, int], None] | None = None,
     columns: Sequence[str] = ORDER_COLUMNS,
+    per_version: Callable[[DataFrame], DataFrame] = lambda versions: versions,
 ) -> str:
     """Keep the order table current; returns its folder.
 
     A table of fewer ``columns`` keeps the same versions if these are ``order_id`` and the first
-    ones of ``TIE_BREAK``. ``on_update(changed, N)`` runs once batch N is merged, with the
+    ones of ``TIE_BREAK``. ``per_version`` may replace wide columns of a version by what is needed
+    of them, before any version is shuffled or stored. ``on_update(changed, N)`` runs once batch N is merged, with the
     current version of each order that it names and ``moved_from``: the customer who had the
     order before, if that was another one.
     """
     folder = f"{out_dir}/orders"
-    schema = order_schema(columns)
+    candidates = per_version(drop_missing(upsert_candidates(log, feed)).select(*columns))
+    schema = candidates.schema
     written: list[int] = []
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
@@ -141,7 +140,6 @@ def run_order_upsert(
         drop_superseded(spark, folder, batch_id, written)
         written.append(batch_id)
 
-    candidates = drop_missing(upsert_candidates(log, feed)).select(*columns)
     _run(candidates.writeStream.foreachBatch(merge_batch), f"{out_dir}/_checkpoints/upsert")
     return folder
 
@@ -177,6 +175,7 @@ def run_derived(
     summarize: Callable[[DataFrame], DataFrame] | None = None,
     columns: Sequence[str] = CLEAN_ORDER_COLUMNS,
     per_order: Callable[[DataFrame], DataFrame] = lambda orders: orders,
+    per_version: Callable[[DataFrame], DataFrame] = lambda versions: versions,
 ) -> DataFrame:
     """Upsert the feed and keep ``per_customer(per_order(current clean orders))`` up to date.
 
@@ -185,19 +184,19 @@ def run_derived(
     must return rows keyed by ``customer_id`` that depend only on that customer's orders. Each
     batch recomputes the buckets of the customers it touches; with ``summarize`` a summary of
     the whole table is then written to ``derived/<name>_summary/batch=N``. Returns the latest
-    summary, or the current table. Only ``columns`` of the orders are kept (see
-    :func:`run_order_upsert`).
+    summary, or the current table. Only ``columns`` of the orders are kept, as ``per_version``
+    returns them (see :func:`run_order_upsert`).
     """
     by_customer, folder = f"{out_dir}/orders_by_customer", f"{out_dir}/derived/{name}"
     written: list[int] = []
-    kept = per_order(spark.createDataFrame([], order_schema(columns))).schema
+    kept = per_order(per_version(spark.createDataFrame([], ORDER_SCHEMA).select(*columns))).schema
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
         session = changed.sparkSession
         left = changed.filter("moved_from IS NOT NULL").select(F.col("moved_from").alias("customer_id"))
         touched = touched_buckets(changed.select("customer_id").unionByName(left), "customer_id")
         old = read_buckets(session, by_customer, kept, touched, before=batch_id)
-        orders = _other_orders(old, changed).unionByName(per_order(changed.select(*columns)))
+        orders = _other_orders(old, changed).unionByName(per_order(changed.drop("moved_from")))
         write_buckets(orders, "customer_id", by_customer, batch_id, touched)
         orders = read_buckets(session, by_customer, kept, touched, before=batch_id + 1)
         write_buckets(per_customer(orders), "customer_id", folder, batch_id, touched)
@@ -210,7 +209,7 @@ def run_derived(
     def table(session: SparkSession) -> DataFrame:
         return read_buckets(session, folder, per_customer(session.createDataFrame([], kept)).schema)
 
-    run_order_upsert(log, feed, out_dir, on_update=refresh, columns=columns)
+    run_order_upsert(log, feed, out_dir, on_update=refresh, columns=columns, per_version=per_version)
     if summarize is None:
         return table(spark)
     latest = latest_batch_path(spark, f"{folder}_summary")

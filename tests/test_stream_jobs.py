@@ -107,4 +107,5 @@ def test_metrics_follow_later_versions(spark, sf0001, scratch, pair):
     assert rounded(got) == rounded(want) != []
     name = streamed.__name__.removeprefix("stream_")
     out = stream.job_dir(spark, f"{scratch}/fed", name, ("order_log", "order_feed"), stream.LOOKED_UP)
-    assert "items" not in spark.read.parquet(f"{out}/orders_by_customer").columns
+    for table in ("orders", "orders_by_customer"):
+        assert "items" not in spark.read.parquet(f"{out}/{table}").columns
