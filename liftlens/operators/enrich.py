@@ -66,12 +66,15 @@ def enrich_orders(
 ) -> DataFrame:
     """Cleaned orders with segment, arm, item total and price band attached.
 
-    Orders cleaned without their item lists get a null item total.
+    Orders may bring their item totals as ``items_tt``; those without these or item lists get null.
     """
-    with_items = with_items_total(orders) if "items" in orders.columns else orders.withColumn("items_tt", F.lit(None).cast("double"))
+    if "items_tt" in orders.columns:
+        with_items = orders
+    else:
+        with_items = with_items_total(orders) if "items" in orders.columns else orders.withColumn("items_tt", F.lit(None).cast("double"))
     seg = attach_segment(with_items, segments, keep_week=keep_week)
     armed = attach_arm(seg, assignments)
     enriched = attach_merchant(armed, merchants)
-    base = [c for c in orders.columns]
+    base = [c for c in orders.columns if c != "items_tt"]
     extra = ["week"] if keep_week else []
     return enriched.select(*base, "customer_categorization", "is_target", "items_tt", "price_range", *extra)

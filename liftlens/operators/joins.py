@@ -29,6 +29,16 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES)
     return df
 
 
+def dealt_by_size(df: DataFrame, key: str, rows: int, part_rows: int = 50_000) -> DataFrame:
+    """``df``, which has about ``rows`` rows, dealt out by ``key`` to a partition for every
+    ``part_rows`` of them, so that tasks which group it become more and not larger as it grows.
+
+    Where no more of these are needed than tasks run at once, it is left to Spark to deal it out.
+    """
+    parts = -(-rows // part_rows)
+    return df.repartition(parts, key) if parts > df.sparkSession.sparkContext.defaultParallelism else df
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
                    broadcast_right: bool = False) -> DataFrame:
     """Join on ``keys`` treating NULL keys as equal, keeping one copy of each key column.

@@ -1,5 +1,6 @@
 """Physical plans: pruned scans, no Cartesian products, Python only in the archive scan."""
 
+from liftlens.operators.joins import dealt_by_size
 from liftlens.plans import jobs
 
 
@@ -72,3 +73,15 @@ def test_jobs_without_item_metrics_do_not_read_item_lists(spark, sf0001):
     for job in (jobs.join_merchant, jobs.join_segment, jobs.customer_lifetime_summary, jobs.result_lookup,
                 jobs.cohort_slice, jobs.cap_exceedances):
         assert "items:string" not in _plan(job(spark, sf0001)), job.__name__
+
+
+def test_weekly_readouts_sort_order_versions_without_item_lists(spark, sf0001):
+    for job in (jobs.cumulative_weekly_readout, jobs.sequential_readout):
+        sorted_by_order = [line for line in _plan(job(spark, sf0001)).splitlines() if "SortAggregate(" in line]
+        assert sorted_by_order and not any("items#" in line for line in sorted_by_order), job.__name__
+
+
+def test_tasks_become_more_as_the_orders_grow(spark):
+    rows = spark.range(2000)
+    assert dealt_by_size(rows, "id", 2000, part_rows=100).rdd.getNumPartitions() == 20
+    assert dealt_by_size(rows, "id", 2000) is rows
