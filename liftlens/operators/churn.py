@@ -53,9 +53,10 @@ def ordering_history(activity: DataFrame) -> DataFrame:
 
 def _features() -> list[Column]:
     orders, before, active, total, known = map(F.col, HISTORY)
+    # Orders without an id are not counted, so a history can hold none.
     return [
         F.log1p(orders), F.log1p(before), (before > 0).cast("double"),
-        active / known, F.log(total / known), F.log(known.cast("double")), (known == 1).cast("double"),
+        active / known, F.log(F.greatest(total, F.lit(1)) / known), F.log(known.cast("double")), (known == 1).cast("double"),
         F.when(known > 1, (active - 1) / (known - 1)).otherwise(0.0),
         F.log1p(total - orders) - F.log(known.cast("double")),
     ]
